@@ -24,7 +24,16 @@ from finlake.operators import (
     quality,
     reconcile,
 )
-from finlake.sources import read_sources, stamp_lineage
+from finlake.plans import jobs
+from finlake.sources import (
+    Lakehouse,
+    lakehouse_folder,
+    new_run_folder,
+    read_sources,
+    source_path,
+    stamp_lineage,
+)
+from finlake.streaming import mismatch_trend
 
 SUITE = finance_suite()
 
@@ -378,4 +387,67 @@ def alert_drill(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.alert_drill(s["orders"], s["lineitem"])
 
 
-ENTITY_NAMES = [c.entity for c in ENTITIES]
+# ------------------------------------------------------------------ jobs
+
+def _lake(spark: SparkSession, source_dir: str) -> Lakehouse:
+    return Lakehouse(lakehouse_folder(spark, source_dir))
+
+
+def _bronze_in_memory(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {e: stamp_lineage(df, SUITE.entity(e).source_table) for e, df in sources.items()}
+
+
+def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Lands the eight source tables as bronze; returns source vs written counts."""
+    return jobs.ingest_bronze(_src(spark, source_dir), _lake(spark, source_dir), SUITE).report
+
+
+def reconcile_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
+    """After landing, each bronze table must have the source columns plus lineage."""
+    sources = _src(spark, source_dir)
+    lake = _lake(spark, source_dir)
+    jobs.ingest_bronze(sources, lake, SUITE)
+    landed = lake.read_layer(spark, jobs.BRONZE, sources.keys())
+    return reconcile.reconcile_schemas(spark, sources, landed)
+
+
+def promote_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 50-check validation report; silver is written only when every gate passes."""
+    bronze = _bronze_in_memory(_src(spark, source_dir))
+    return jobs.promote_silver(bronze, _lake(spark, source_dir), SUITE).report
+
+
+def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Built vs written rows of the four marts; nothing is written unless layers reconcile."""
+    sources = _src(spark, source_dir)
+    silver = conform.conform_layer(sources, SUITE)
+    bronze_lines = stamp_lineage(sources["lineitem"], SUITE.entity("lineitem").source_table)
+    return jobs.publish_gold(silver, bronze_lines, _lake(spark, source_dir)).report
+
+
+def monitor_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Publishes the monthly mismatch series and returns it as written."""
+    sources = _src(spark, source_dir)
+    silver = conform.conform_layer({e: sources[e] for e in ("orders", "lineitem")}, SUITE)
+    result = jobs.monitor_order_totals(silver["orders"], silver["lineitem"], _lake(spark, source_dir))
+    return result.report
+
+
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Runs profile, land, promote, publish and monitor in order; one row per stage."""
+    return jobs.nightly_refresh(spark, _src(spark, source_dir), _lake(spark, source_dir), SUITE).report
+
+
+# ------------------------------------------------------------------ streaming
+
+def stream_mismatch_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Streams the order and line feeds to the end and returns the published series."""
+    root = new_run_folder(spark, "stream_mismatch_trend")
+    orders, lines = mismatch_trend.stream_sources(
+        spark,
+        mismatch_trend.file_pattern(source_path(source_dir, "order_src")),
+        mismatch_trend.file_pattern(source_path(source_dir, "lineitem_src")),
+    )
+    query = mismatch_trend.start_mismatch_trend(orders, lines, root, trigger={"availableNow": True})
+    query.awaitTermination()
+    return mismatch_trend.read_trend(spark, root)

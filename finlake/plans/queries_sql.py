@@ -475,14 +475,12 @@ _ORDER_TOTAL_ROW = (
     "order-total reconciliation",
     "orders + lineitem",
     f"(SELECT count(*) FROM ({RECONCILE_ORDER_TOTALS}) WHERE difference > 0.01)",
-    "",
+    "|o_totalprice - rebuilt total| > 0.01",
 )
 
-PROMOTE_SILVER_REPORT = (
-    "SELECT check_name, table_name, failed_rows, failed_rows = 0 AS passed FROM ("
-    + _check_rows(_UNIQUE_ROWS + _NOT_NULL_ROWS + list(_VALUE_ROWS.values()) + _REFERENCE_ROWS
-                  + [_ORDER_TOTAL_ROW])
-    + ") ORDER BY table_name, check_name"
+PROMOTE_SILVER = _report(
+    _check_rows(_UNIQUE_ROWS + _NOT_NULL_ROWS + list(_VALUE_ROWS.values()) + _REFERENCE_ROWS
+                + [_ORDER_TOTAL_ROW])
 )
 
 _PROFILE_REFERENCES = [r for r in REFERENCES if r.child != "partsupp"]

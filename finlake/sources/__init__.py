@@ -3,6 +3,7 @@
 from finlake.sources.lakehouse import (
     LINEAGE_COLUMNS,
     Lakehouse,
+    lakehouse_folder,
     new_run_folder,
     shared_folder,
     stamp_lineage,
@@ -12,6 +13,7 @@ from finlake.sources.tables import read_catalog_sources, read_sources, scan_tabl
 __all__ = [
     "LINEAGE_COLUMNS",
     "Lakehouse",
+    "lakehouse_folder",
     "new_run_folder",
     "read_catalog_sources",
     "read_sources",

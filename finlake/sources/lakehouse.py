@@ -14,6 +14,7 @@ Lake package is on the classpath) each overwrite is one transaction.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import uuid
 from dataclasses import dataclass
 
@@ -60,6 +61,16 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/finlake/{purpose}/{uuid.uuid4().hex}"
 
 
+def lakehouse_folder(spark: SparkSession, source: str) -> str:
+    """A stable shared folder for the layers built from ``source``.
+
+    Reruns over the same source write to the same folder and replace its
+    tables; different sources never share tables.
+    """
+    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_folder(spark)}/finlake/lakehouse/{digest}"
+
+
 @dataclass(frozen=True)
 class Lakehouse:
     """Where and how layered tables are written."""
