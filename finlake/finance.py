@@ -9,8 +9,6 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from finlake.model import EntityContract, Reference, RowRule, Suite
 
 # Allowed customer market segments, compared exactly (case and spaces matter).
@@ -171,54 +169,25 @@ REGION = EntityContract(
 ENTITIES = (CUSTOMER, ORDERS, LINEITEM, SUPPLIER, PART, PARTSUPP, NATION, REGION)
 
 
-def _between(column: str, bounds: tuple[Decimal, Decimal]):
-    low, high = bounds
-    return lambda: F.col(column).between(F.lit(low), F.lit(high))
-
-
-def _positive(column: str):
-    return lambda: F.col(column) > F.lit(0)
-
-
 def value_rules(
     market_segments=MARKET_SEGMENTS,
     discount_bounds=DISCOUNT_BOUNDS,
     tax_bounds=TAX_BOUNDS,
 ) -> tuple[RowRule, ...]:
-    """Domain, range and positivity rules of the finance tables."""
-    segments = tuple(market_segments)
+    """Domain, range and positivity rules of the finance tables, as SQL conditions."""
+    segments = ", ".join(f"'{s}'" for s in market_segments)
+    discount = f"l_discount BETWEEN {discount_bounds[0]} AND {discount_bounds[1]}"
+    tax = f"l_tax BETWEEN {tax_bounds[0]} AND {tax_bounds[1]}"
     return (
-        RowRule(
-            "market segment allowed",
-            "customer",
-            lambda: F.col("c_mktsegment").isin(*segments),
-            "c_mktsegment in " + ", ".join(segments),
-        ),
-        RowRule(
-            "order total positive", "orders", _positive("o_totalprice"), "o_totalprice > 0"
-        ),
-        RowRule(
-            "discount range",
-            "lineitem",
-            _between("l_discount", discount_bounds),
-            f"l_discount between {discount_bounds[0]} and {discount_bounds[1]}",
-        ),
-        RowRule(
-            "tax range",
-            "lineitem",
-            _between("l_tax", tax_bounds),
-            f"l_tax between {tax_bounds[0]} and {tax_bounds[1]}",
-        ),
-        RowRule("quantity positive", "lineitem", _positive("l_quantity"), "l_quantity > 0"),
-        RowRule(
-            "extended price positive",
-            "lineitem",
-            _positive("l_extendedprice"),
-            "l_extendedprice > 0",
-        ),
-        RowRule(
-            "retail price positive", "part", _positive("p_retailprice"), "p_retailprice > 0"
-        ),
+        RowRule("market segment allowed", "customer", f"c_mktsegment IN ({segments})",
+                "c_mktsegment in " + ", ".join(market_segments)),
+        RowRule("order total positive", "orders", "o_totalprice > 0", "o_totalprice > 0"),
+        RowRule("discount range", "lineitem", discount, discount),
+        RowRule("tax range", "lineitem", tax, tax),
+        RowRule("quantity positive", "lineitem", "l_quantity > 0", "l_quantity > 0"),
+        RowRule("extended price positive", "lineitem", "l_extendedprice > 0",
+                "l_extendedprice > 0"),
+        RowRule("retail price positive", "part", "p_retailprice > 0", "p_retailprice > 0"),
     )
 
 

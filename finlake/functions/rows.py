@@ -1,8 +1,13 @@
-"""Helpers for counting rule failures and reshaping wide aggregates."""
+"""Helpers for counting rule failures and reshaping wide aggregates.
+
+Wide reports are built from SQL expression text: one ``selectExpr`` call
+carries dozens of aggregates or report rows, where composing ``Column``
+objects one by one would cost a driver round trip per function call.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,17 +18,45 @@ def fails(condition: Column) -> Column:
     return F.count_if(~F.coalesce(condition, F.lit(False)))
 
 
+def fails_sql(condition: str) -> str:
+    """SQL for the number of rows where ``condition`` is false or NULL."""
+    return f"count_if(NOT coalesce(({condition}), false))"
+
+
+def quote(name: str) -> str:
+    """A column name as a SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(text: str) -> str:
+    """A Python string as a SQL string literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def rows_from_columns(
-    df: DataFrame, rows: Sequence[dict[str, Column]], schema: Sequence[tuple[str, str]]
+    df: DataFrame, rows: Sequence[Mapping[str, str]], schema: Sequence[tuple[str, str]]
 ) -> DataFrame:
     """Turns each input row into ``len(rows)`` output rows.
 
-    Every element of ``rows`` maps output column name -> expression over
-    ``df``. It is an unpivot done with ``inline`` so that one scan feeds many
-    report rows (an ``Expand``-free ``Generate`` over a handful of values).
+    Every element of ``rows`` maps output column name -> SQL expression over
+    ``df``; the result has the columns of ``schema`` with those types. It is
+    an unpivot done with ``inline`` over an array of structs, so one scan
+    feeds many report rows.
     """
     structs = [
-        F.struct(*[spec[name].cast(dtype).alias(name) for name, dtype in schema])
+        "named_struct("
+        + ", ".join(f"{literal(name)}, CAST({spec[name]} AS {dtype})" for name, dtype in schema)
+        + ")"
         for spec in rows
     ]
-    return df.select(F.inline(F.array(*structs)))
+    return df.selectExpr(f"inline(array({', '.join(structs)}))")
+
+
+def present(report: DataFrame, *columns: str) -> DataFrame:
+    """Sorts a small report (one row per check, table or month) for presentation.
+
+    The report is gathered into one partition behind a shuffle and sorted
+    there, which avoids the sampling job of a global range sort; the work
+    before the shuffle keeps its parallelism.
+    """
+    return report.repartition(1).sortWithinPartitions(*columns)

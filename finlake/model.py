@@ -8,10 +8,10 @@ of fused aggregations, so adding a rule never adds a scan.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 
 Layer = Mapping[str, DataFrame]
 """Entity name -> DataFrame, e.g. the eight tables of one layer."""
@@ -38,11 +38,11 @@ class EntityContract:
 
 @dataclass(frozen=True)
 class RowRule:
-    """A row passes when ``condition`` is true; false or NULL fails."""
+    """A row passes when the SQL ``condition`` is true; false or NULL fails."""
 
     check_name: str
     entity: str
-    condition: Callable[[], Column]
+    condition: str
     details: str = ""
 
 
@@ -93,20 +93,12 @@ class Suite:
         return [c.entity for c in self.entities]
 
     def not_null_rules(self) -> list[RowRule]:
-        from pyspark.sql import functions as F
-
-        rules = []
-        for contract in self.entities:
-            for column in contract.required:
-                rules.append(
-                    RowRule(
-                        f"{column} non-null",
-                        contract.entity,
-                        (lambda c=column: F.col(c).isNotNull()),
-                        f"{column} IS NOT NULL",
-                    )
-                )
-        return rules
+        return [
+            RowRule(f"{column} non-null", contract.entity, f"{column} IS NOT NULL",
+                    f"{column} IS NOT NULL")
+            for contract in self.entities
+            for column in contract.required
+        ]
 
     def key_sets(self) -> list[KeySet]:
         return [KeySet(c.unique_check_name, c.entity, c.key) for c in self.entities]

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from finlake.functions.money import ratio
+from finlake.functions.rows import present
 from finlake.operators import marts
 
 
@@ -28,9 +29,8 @@ def top_customers(customer_mart: DataFrame, n: int = 10) -> DataFrame:
         F.asc_nulls_first("c_mktsegment"),
     ).limit(n)
     with_total = top.withColumn("total_revenue", total.scalar())
-    return with_total.withColumn(
-        "revenue_share", ratio("total_net_revenue", "total_revenue")
-    ).orderBy(
+    return present(
+        with_total.withColumn("revenue_share", ratio("total_net_revenue", "total_revenue")),
         F.desc("total_net_revenue"),
         F.asc_nulls_first("c_custkey"),
         F.asc_nulls_first("c_name"),
@@ -108,4 +108,4 @@ def mart_preview(customer_mart: DataFrame, supplier_mart: DataFrame, n: int = 10
         "entity_key",
         "entity_name",
         F.col("net_revenue").cast(marts.NET).alias("net_revenue"),
-    ).orderBy("mart", "position")
+    ).transform(lambda df: present(df, "mart", "position"))

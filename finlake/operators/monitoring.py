@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from finlake.finance import ORDER_TOTAL_TOLERANCE
+from finlake.functions.rows import present
 from finlake.operators import marts
 from finlake.operators.reconcile import rebuild_order_totals
 
@@ -99,7 +100,7 @@ def evaluate_alert(summary: DataFrame) -> DataFrame:
 
 
 def mismatched_months(trend: DataFrame) -> DataFrame:
-    return trend.where(F.col("mismatched_orders_count") > 0).orderBy("order_year_month")
+    return present(trend.where(F.col("mismatched_orders_count") > 0), "order_year_month")
 
 
 def mismatched_orders(flags: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finlake.functions.rows import rows_from_columns
+from finlake.functions.rows import literal, present, quote, rows_from_columns
 from finlake.model import KeySet, Reference, Suite
 from finlake.operators import quality
 from finlake.operators.reconcile import order_total_check, reconcile_order_totals, row_counts
@@ -36,15 +36,17 @@ def profile_schema(spark: SparkSession, layer: Mapping[str, DataFrame]) -> DataF
 
 
 def profile_row_counts(layer: Mapping[str, DataFrame]) -> DataFrame:
-    return row_counts(layer).orderBy("table_name")
+    return present(row_counts(layer), "table_name")
 
 
 def _null_rows(df: DataFrame, table: str) -> DataFrame:
-    counts = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_n{i}") for i, c in enumerate(df.columns)])
+    counts = df.selectExpr(
+        *[f"count_if({quote(c)} IS NULL) AS _n{i}" for i, c in enumerate(df.columns)]
+    )
     return rows_from_columns(
         counts,
         [
-            {"table_name": F.lit(table), "column_name": F.lit(c), "null_count": F.col(f"_n{i}")}
+            {"table_name": literal(table), "column_name": literal(c), "null_count": f"_n{i}"}
             for i, c in enumerate(df.columns)
         ],
         [("table_name", "string"), ("column_name", "string"), ("null_count", "bigint")],
@@ -90,32 +92,31 @@ def value_frequencies(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     Values are rendered as strings (decimals in plain notation); NULL is its
     own value. Partial aggregation keeps the shuffle at distinct values.
     """
-    structs = [
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
-        for c in columns
-    ]
     return (
-        df.select(F.inline(F.array(*structs)))
+        rows_from_columns(
+            df,
+            [{"column_name": literal(c), "value": quote(c)} for c in columns],
+            [("column_name", "string"), ("value", "string")],
+        )
         .groupBy("column_name", "value")
         .agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
     )
 
 
 def profile_distribution(lineitem: DataFrame, customer: DataFrame) -> DataFrame:
-    return (
-        value_frequencies(lineitem, ["l_discount", "l_tax"])
-        .unionByName(value_frequencies(customer, ["c_mktsegment"]))
-        .orderBy("column_name", "value")
+    frequencies = value_frequencies(lineitem, ["l_discount", "l_tax"]).unionByName(
+        value_frequencies(customer, ["c_mktsegment"])
     )
+    return present(frequencies, "column_name", "value")
 
 
-def blank(column: str):
-    """NULL, or empty after removing leading and trailing U+0020 spaces only."""
-    return F.col(column).isNull() | (F.btrim(F.col(column), F.lit(" ")) == F.lit(""))
+def blank(column: str) -> str:
+    """SQL: NULL, or empty after removing leading and trailing U+0020 spaces only."""
+    return f"({quote(column)} IS NULL OR btrim({quote(column)}, ' ') = '')"
 
 
 def profile_blanks(customer: DataFrame) -> DataFrame:
-    return customer.agg(F.count_if(blank("c_mktsegment")).cast("bigint").alias("blank_segments"))
+    return customer.selectExpr(f"CAST(count_if({blank('c_mktsegment')}) AS bigint) AS blank_segments")
 
 
 def duplicate_keys(df: DataFrame, *keys: str) -> DataFrame:
@@ -146,11 +147,10 @@ def profile_date_range(orders: DataFrame) -> DataFrame:
 
 
 def profile_rows_per_year(orders: DataFrame) -> DataFrame:
-    return (
-        orders.groupBy(F.year("o_orderdate").cast("int").alias("order_year"))
-        .agg(F.count(F.lit(1)).cast("bigint").alias("order_count"))
-        .orderBy("order_year")
+    per_year = orders.groupBy(F.year("o_orderdate").cast("int").alias("order_year")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("order_count")
     )
+    return present(per_year, "order_year")
 
 
 def _column_metrics(
@@ -159,20 +159,20 @@ def _column_metrics(
     non_positive: Sequence[str],
     blanks: Sequence[str],
 ) -> DataFrame:
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    specs = [{"metric": F.lit("row_count"), "column_name": F.lit("*"), "value": F.col("_rows")}]
+    aggs = ["count(1) AS _rows"]
+    specs = [{"metric": "'row_count'", "column_name": "'*'", "value": "_rows"}]
     for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
-        specs.append({"metric": F.lit("null_count"), "column_name": F.lit(c), "value": F.col(f"_n{i}")})
+        aggs.append(f"count_if({quote(c)} IS NULL) AS _n{i}")
+        specs.append({"metric": "'null_count'", "column_name": literal(c), "value": f"_n{i}"})
     for i, c in enumerate(non_positive):
-        aggs.append(F.count_if(F.col(c) <= 0).alias(f"_p{i}"))
-        specs.append({"metric": F.lit("non_positive"), "column_name": F.lit(c), "value": F.col(f"_p{i}")})
+        aggs.append(f"count_if({quote(c)} <= 0) AS _p{i}")
+        specs.append({"metric": "'non_positive'", "column_name": literal(c), "value": f"_p{i}"})
     for i, c in enumerate(blanks):
-        aggs.append(F.count_if(blank(c)).alias(f"_b{i}"))
-        specs.append({"metric": F.lit("blank_segment"), "column_name": F.lit(c), "value": F.col(f"_b{i}")})
+        aggs.append(f"count_if({blank(c)}) AS _b{i}")
+        specs.append({"metric": "'blank_segment'", "column_name": literal(c), "value": f"_b{i}"})
     for spec in specs:
-        spec["table_name"] = F.lit(table)
-    return rows_from_columns(df.agg(*aggs), specs, PROFILE_COLUMNS)
+        spec["table_name"] = literal(table)
+    return rows_from_columns(df.selectExpr(*aggs), specs, PROFILE_COLUMNS)
 
 
 def _name_map(names: Mapping[str, str]):
@@ -235,11 +235,11 @@ def profile_sources(
 _SKETCHABLE = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
 
 
-def _sketch_input(df: DataFrame, column: str):
+def _sketch_input(df: DataFrame, column: str) -> str:
     """hll_sketch_agg takes int, bigint, string or binary; other types go as text."""
     if isinstance(df.schema[column].dataType, _SKETCHABLE):
-        return F.col(column)
-    return F.col(column).cast("string")
+        return quote(column)
+    return f"CAST({quote(column)} AS string)"
 
 
 def approx_column_profile(layer: Mapping[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
@@ -252,27 +252,25 @@ def approx_column_profile(layer: Mapping[str, DataFrame], lg_config_k: int = 14)
     """
     parts = []
     for table, df in layer.items():
-        aggs = [F.count(F.lit(1)).alias("_rows")]
+        aggs = ["count(1) AS _rows"]
         specs = []
         for i, c in enumerate(df.columns):
-            aggs.append(F.count_if(F.col(c).isNull()).alias(f"_n{i}"))
+            aggs.append(f"count_if({quote(c)} IS NULL) AS _n{i}")
             aggs.append(
-                F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(df, c), lg_config_k)).alias(
-                    f"_d{i}"
-                )
+                f"hll_sketch_estimate(hll_sketch_agg({_sketch_input(df, c)}, {lg_config_k})) AS _d{i}"
             )
             specs.append(
                 {
-                    "table_name": F.lit(table),
-                    "column_name": F.lit(c),
-                    "row_count": F.col("_rows"),
-                    "null_count": F.col(f"_n{i}"),
-                    "approx_distinct": F.col(f"_d{i}"),
+                    "table_name": literal(table),
+                    "column_name": literal(c),
+                    "row_count": "_rows",
+                    "null_count": f"_n{i}",
+                    "approx_distinct": f"_d{i}",
                 }
             )
         parts.append(
             rows_from_columns(
-                df.agg(*aggs),
+                df.selectExpr(*aggs),
                 specs,
                 [("table_name", "string"), ("column_name", "string"), ("row_count", "bigint"),
                  ("null_count", "bigint"), ("approx_distinct", "bigint")],

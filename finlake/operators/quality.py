@@ -24,11 +24,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finlake.functions.rows import fails, rows_from_columns
+from finlake.functions.rows import fails, fails_sql, literal, present, quote, rows_from_columns
 from finlake.model import KeySet, Reference, RowRule, Suite
 
 REPORT_SCHEMA = (
@@ -51,11 +51,6 @@ def _union(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def _spec(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A small DataFrame describing checks; its size is the number of checks."""
-    return spark.createDataFrame(list(rows), schema)
-
-
 def as_report(checks: DataFrame) -> DataFrame:
     """Adds ``passed`` and orders the columns of a validation report."""
     return checks.select(
@@ -81,18 +76,18 @@ def row_rule_counts(layer: Mapping[str, DataFrame], rules: Sequence[RowRule]) ->
         by_entity.setdefault(rule.entity, []).append(rule)
     parts = []
     for entity, entity_rules in by_entity.items():
-        counts = layer[entity].agg(
-            *[fails(rule.condition()).alias(f"_r{i}") for i, rule in enumerate(entity_rules)]
+        counts = layer[entity].selectExpr(
+            *[f"{fails_sql(rule.condition)} AS _r{i}" for i, rule in enumerate(entity_rules)]
         )
         parts.append(
             rows_from_columns(
                 counts,
                 [
                     {
-                        "check_name": F.lit(rule.check_name),
-                        "table_name": F.lit(entity),
-                        "failed_rows": F.col(f"_r{i}"),
-                        "details": F.lit(rule.details),
+                        "check_name": literal(rule.check_name),
+                        "table_name": literal(entity),
+                        "failed_rows": f"_r{i}",
+                        "details": literal(rule.details),
                     }
                     for i, rule in enumerate(entity_rules)
                 ],
@@ -122,15 +117,16 @@ def _part_types(layer: Mapping[str, DataFrame], sets: Sequence[tuple[str, Sequen
     return types
 
 
-def _key_struct(name: str, columns: Sequence[str], types: Sequence[str]) -> Column:
-    parts = []
+def _key_struct(name: str, columns: Sequence[str], types: Sequence[str]) -> str:
+    """SQL struct (key_set, k0, k1, ...) of one key set; narrower sets are padded."""
+    parts = [f"'key_set', {literal(name)}"]
     for i, dtype in enumerate(types):
         if i < len(columns):
-            parts.append(F.col(columns[i]).cast(dtype).alias(f"k{i}"))
+            parts.append(f"'k{i}', CAST({quote(columns[i])} AS {dtype})")
         else:
-            filler = F.lit(0) if dtype == "bigint" else F.lit("")
-            parts.append(filler.cast(dtype).alias(f"k{i}"))
-    return F.struct(F.lit(name).alias("key_set"), *parts)
+            filler = "0" if dtype == "bigint" else "''"
+            parts.append(f"'k{i}', CAST({filler} AS {dtype})")
+    return f"named_struct({', '.join(parts)})"
 
 
 def _stack_keys(
@@ -141,8 +137,8 @@ def _stack_keys(
         by_entity.setdefault(ks.entity, []).append(ks)
     parts = []
     for entity, sets in by_entity.items():
-        structs = [_key_struct(ks.name, ks.columns, types) for ks in sets]
-        parts.append(layer[entity].select(F.inline(F.array(*structs))))
+        structs = ", ".join(_key_struct(ks.name, ks.columns, types) for ks in sets)
+        parts.append(layer[entity].selectExpr(f"inline(array({structs}))"))
     return _union(parts)
 
 
@@ -163,21 +159,39 @@ def key_census(
     return stacked.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows"))
 
 
+def _per_set(summary: DataFrame, names: Sequence[str], tables: Sequence[str],
+             details: Sequence[str], value: str) -> DataFrame:
+    """One global aggregate with one conditional count per key set, then one row per set.
+
+    ``value`` is SQL over the census columns, evaluated for rows of that set.
+    A global aggregate always yields a row, so empty tables report 0.
+    """
+    counts = summary.selectExpr(
+        *[
+            f"coalesce(sum(CASE WHEN key_set = {literal(name)} THEN {value} END), 0) AS _c{i}"
+            for i, name in enumerate(names)
+        ]
+    )
+    return rows_from_columns(
+        counts,
+        [
+            {"check_name": literal(name), "table_name": literal(table),
+             "failed_rows": f"_c{i}", "details": literal(detail)}
+            for i, (name, table, detail) in enumerate(zip(names, tables, details))
+        ],
+        CHECK_COLUMNS,
+    )
+
+
 def duplicate_key_counts(layer: Mapping[str, DataFrame], key_sets: Sequence[KeySet]) -> DataFrame:
     """Per key set: the number of key values seen in more than one row."""
-    spark = next(iter(layer.values())).sparkSession
     census = key_census(layer, key_sets)
-    dups = census.groupBy("key_set").agg(F.count_if(F.col("rows") > 1).alias("dups"))
-    spec = _spec(
-        spark,
-        [(ks.name, ks.entity, "key: " + ", ".join(ks.columns)) for ks in key_sets],
-        "key_set string, table_name string, details string",
-    )
-    return spec.join(dups, "key_set", "left").select(
-        F.col("key_set").alias("check_name"),
-        "table_name",
-        F.coalesce("dups", F.lit(0)).cast("bigint").alias("failed_rows"),
-        "details",
+    return _per_set(
+        census,
+        [ks.name for ks in key_sets],
+        [ks.entity for ks in key_sets],
+        ["key: " + ", ".join(ks.columns) for ks in key_sets],
+        "CASE WHEN rows > 1 THEN 1 ELSE 0 END",
     )
 
 
@@ -187,7 +201,6 @@ def orphan_counts(layer: Mapping[str, DataFrame], references: Sequence[Reference
     Repeated child rows count each time; repeated parent keys never multiply
     counts because the parents are used in a left-anti join.
     """
-    spark = next(iter(layer.values())).sparkSession
     sets = [(r.child, r.child_columns) for r in references] + [
         (r.parent, r.parent_columns) for r in references
     ]
@@ -196,26 +209,17 @@ def orphan_counts(layer: Mapping[str, DataFrame], references: Sequence[Reference
         layer, [KeySet(r.check_name, r.child, r.child_columns) for r in references], types
     )
     parents = _union(
-        layer[r.parent].select(_key_struct(r.check_name, r.parent_columns, types).alias("_k"))
-        .select("_k.*")
+        layer[r.parent].selectExpr(f"inline(array({_key_struct(r.check_name, r.parent_columns, types)}))")
         for r in references
     )
     keys = ["key_set"] + [f"k{i}" for i in range(len(types))]
-    orphans = (
-        children.join(parents, keys, "left_anti")
-        .groupBy("key_set")
-        .agg(F.sum("rows").alias("orphans"))
-    )
-    spec = _spec(
-        spark,
-        [(r.check_name, r.child, r.details) for r in references],
-        "key_set string, table_name string, details string",
-    )
-    return spec.join(orphans, "key_set", "left").select(
-        F.col("key_set").alias("check_name"),
-        "table_name",
-        F.coalesce("orphans", F.lit(0)).cast("bigint").alias("failed_rows"),
-        "details",
+    orphans = children.join(parents, keys, "left_anti")
+    return _per_set(
+        orphans,
+        [r.check_name for r in references],
+        [r.child for r in references],
+        [r.details for r in references],
+        "rows",
     )
 
 
@@ -242,7 +246,7 @@ def validate_tables(layer: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     checks = duplicate_key_counts(layer, suite.key_sets()).unionByName(
         row_rule_counts(layer, suite.not_null_rules() + list(suite.row_rules))
     )
-    return as_report(checks).orderBy("table_name", "check_name")
+    return present(as_report(checks), "table_name", "check_name")
 
 
 def validate_references(
@@ -250,7 +254,7 @@ def validate_references(
 ) -> DataFrame:
     """Phase two: every foreign key as one report."""
     checks = orphan_counts(layer, list(references or suite.references))
-    return as_report(checks).orderBy("table_name", "check_name")
+    return present(as_report(checks), "table_name", "check_name")
 
 
 def quality_gate(report: DataFrame) -> None:
@@ -261,7 +265,6 @@ def quality_gate(report: DataFrame) -> None:
     failed = (
         report.where(~F.col("passed"))
         .select("check_name", "table_name", "failed_rows")
-        .orderBy("table_name", "check_name")
         .collect()
     )
     if failed:

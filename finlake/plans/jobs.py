@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.finance import ORDER_TOTAL_TOLERANCE
+from finlake.functions.rows import present
 from finlake.model import Suite
 from finlake.operators import conform, marts, monitoring, profiling, quality, reconcile
 from finlake.sources.lakehouse import Lakehouse, stamp_lineage
@@ -105,7 +106,7 @@ def promote_silver(
         ).withColumn("details", F.lit(f"|o_totalprice - rebuilt total| > {tolerance}"))
     ).withColumn("_phase", F.lit(2))
     checked = _frozen(local.unionByName(refs).unionByName(totals))
-    report = checked.drop("_phase").orderBy("table_name", "check_name")
+    report = present(checked.drop("_phase"), "table_name", "check_name")
     failed = checked.where(~F.col("passed")).orderBy("_phase", "table_name", "check_name").collect()
     failures = [(r.check_name, r.table_name, r.failed_rows) for r in failed]
     extras: dict[str, object] = {}
@@ -212,7 +213,7 @@ def monitor_order_totals(
     published = lake.read(spark, MONITORING, TREND_TABLE)
     summary = _frozen(monitoring.monitoring_summary(published))
     alert = monitoring.evaluate_alert(summary).first()
-    report = published.orderBy("order_year_month")
+    report = present(published, "order_year_month")
     return JobResult(
         "monitor_order_totals",
         alert.alert_status == "OK",

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from finlake.finance import ENTITIES, finance_suite
 from finlake.functions.money import gross_revenue, net_revenue, tax_inclusive_revenue
+from finlake.functions.rows import present
 from finlake.operators import (
     conform,
     insights,
@@ -75,7 +76,7 @@ def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
-    return marts.yearly_revenue(s["orders"], s["lineitem"]).orderBy("year")
+    return present(marts.yearly_revenue(s["orders"], s["lineitem"]), "year")
 
 
 def supplier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -85,9 +86,8 @@ def supplier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def segment_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
-    return marts.segment_order_value(s["customer"], s["orders"], s["lineitem"]).orderBy(
-        "year", "c_mktsegment"
-    )
+    mart = marts.segment_order_value(s["customer"], s["orders"], s["lineitem"])
+    return present(mart, "year", "c_mktsegment")
 
 
 # ------------------------------------------------------------------ questions
@@ -112,14 +112,14 @@ def revenue_bridge(spark: SparkSession, source_dir: str, year: int = 1997) -> Da
 def segment_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     mart = marts.segment_order_value(s["customer"], s["orders"], s["lineitem"])
-    return insights.segment_ranking(mart).orderBy("year", "segment_rank", "c_mktsegment")
+    return present(insights.segment_ranking(mart), "year", "segment_rank", "c_mktsegment")
 
 
 def segment_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
     s = _src(spark, source_dir)
     mart = marts.segment_order_value(s["customer"], s["orders"], s["lineitem"])
     ranked = insights.segment_ranking(mart)
-    return insights.segment_leaders(ranked).orderBy("year", "c_mktsegment")
+    return present(insights.segment_leaders(ranked), "year", "c_mktsegment")
 
 
 def top_suppliers(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
@@ -352,9 +352,8 @@ def flag_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monthly_mismatch_trend(spark: SparkSession, source_dir: str) -> DataFrame:
-    return monitoring.monthly_mismatch_trend(flag_orders(spark, source_dir)).orderBy(
-        "order_year_month"
-    )
+    trend = monitoring.monthly_mismatch_trend(flag_orders(spark, source_dir))
+    return present(trend, "order_year_month")
 
 
 def monitoring_summary(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -388,7 +388,7 @@ def _orphans(ref) -> str:
 def _check_rows(rows) -> str:
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS check_name, '{table}' AS table_name, "
-        f"CAST({count} AS BIGINT) AS failed_rows, '{details}' AS details"
+        f"CAST({count} AS BIGINT) AS failed_rows, '{details.replace(chr(39), chr(39) * 2)}' AS details"
         for name, table, count, details in rows
     )
 
@@ -405,21 +405,12 @@ _NOT_NULL_ROWS = [
     for c in ENTITIES
     for col in c.required
 ]
-_VALUE_CONDITIONS = {
-    "market segment allowed": "c_mktsegment IN ('AUTOMOBILE', 'BUILDING', 'FURNITURE', 'HOUSEHOLD', 'MACHINERY')",
-    "order total positive": "o_totalprice > 0",
-    "discount range": "l_discount BETWEEN 0.00 AND 0.10",
-    "tax range": "l_tax BETWEEN 0.00 AND 0.08",
-    "quantity positive": "l_quantity > 0",
-    "extended price positive": "l_extendedprice > 0",
-    "retail price positive": "p_retailprice > 0",
-}
 _VALUE_ROWS = {
     r.check_name: (
         r.check_name,
         r.entity,
         f"(SELECT count(*) FROM {_TABLE_OF[r.entity]} "
-        f"WHERE NOT coalesce({_VALUE_CONDITIONS[r.check_name]}, false))",
+        f"WHERE NOT coalesce({r.condition}, false))",
         r.details,
     )
     for r in _SUITE.row_rules

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,15 +22,68 @@ def source_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
+def source_namespace(source_dir: str) -> str:
+    """Catalog namespace under which the tables of ``source_dir`` are registered."""
+    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"finlake_src_{digest}"
+
+
+_REGISTERED: set[tuple[int, str]] = set()
+
+
+def register_source(spark: SparkSession, source_dir: str, table: str) -> str:
+    """Registers ``source_dir/table.parquet`` as an external catalog table; returns its name.
+
+    The catalog keeps the table's own schema and file listing, so later
+    reads by name skip schema inference. Like any catalog table it reflects
+    replaced files after ``REFRESH TABLE``.
+    """
+    namespace = source_namespace(source_dir)
+    name = f"{namespace}.{table}"
+    key = (id(spark.sparkContext), name)
+    if key not in _REGISTERED:
+        if not spark.catalog.tableExists(name):
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
+            path = source_path(source_dir, table).replace("'", "\\'")
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+        _REGISTERED.add(key)
+    return name
+
+
+class SourceLayer(Mapping[str, DataFrame]):
+    """Entity name -> raw source DataFrame, each read with its own schema on first use.
+
+    Only the tables a query touches are opened, so a query over three
+    tables never lists or reads the footers of the other five. Tables are
+    read by name through the session catalog (see :func:`register_source`).
+    """
+
+    def __init__(self, spark: SparkSession, source_dir: str, entities: Iterable[EntityContract]):
+        self._spark = spark
+        self._dir = source_dir
+        self._tables = {c.entity: c.source_table for c in entities}
+        self._opened: dict[str, DataFrame] = {}
+
+    def __getitem__(self, entity: str) -> DataFrame:
+        if entity not in self._opened:
+            name = register_source(self._spark, self._dir, self._tables[entity])
+            self._opened[entity] = self._spark.table(name)
+        return self._opened[entity]
+
+    def __iter__(self):
+        return iter(self._tables)
+
+    def __len__(self) -> int:
+        return len(self._tables)
+
+
 def read_sources(
     spark: SparkSession,
     source_dir: str,
     entities: Iterable[EntityContract] = ENTITIES,
-) -> dict[str, DataFrame]:
-    """Entity name -> raw source DataFrame read from ``source_dir``, each with its own schema."""
-    return {
-        c.entity: spark.read.parquet(source_path(source_dir, c.source_table)) for c in entities
-    }
+) -> SourceLayer:
+    """Entity name -> raw source DataFrame read from ``source_dir`` (lazily)."""
+    return SourceLayer(spark, source_dir, entities)
 
 
 def read_catalog_sources(
