@@ -213,7 +213,7 @@ def monitor_order_totals(
     published = lake.read(spark, MONITORING, TREND_TABLE)
     summary = _frozen(monitoring.monitoring_summary(published))
     alert = monitoring.evaluate_alert(summary).first()
-    report = present(published, "order_year_month")
+    report = _frozen(present(published, "order_year_month"))
     return JobResult(
         "monitor_order_totals",
         alert.alert_status == "OK",
