@@ -52,7 +52,9 @@ def line_order_total(
 
 
 def ratio(numerator: str | Column, denominator: str | Column) -> Column:
-    """numerator / denominator as a double; NULL when the denominator is 0 or NULL."""
-    num = _col(numerator).cast("double")
-    den = _col(denominator).cast("double")
-    return F.when(den != 0, num / den)
+    """numerator / denominator as a double; NULL when the denominator is 0 or NULL.
+
+    Each input is referenced once, so projections around a top-k can be
+    collapsed and the top-k stays a bounded heap.
+    """
+    return F.try_divide(_col(numerator).cast("double"), _col(denominator).cast("double"))

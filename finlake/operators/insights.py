@@ -19,23 +19,22 @@ from finlake.operators import marts
 def top_customers(customer_mart: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` customers with the highest net revenue and their share of the total.
 
-    Ties break by key, name and segment ascending, NULL first.
+    Ties break by key, name and segment ascending, NULL first. The grand
+    total is attached after the top rows are gathered into one partition, so
+    the top-k itself stays a bounded heap over the mart.
     """
-    total = customer_mart.agg(F.sum("total_net_revenue").cast(marts.NET).alias("total_revenue"))
-    top = customer_mart.orderBy(
+    order = [
         F.desc("total_net_revenue"),
         F.asc_nulls_first("c_custkey"),
         F.asc_nulls_first("c_name"),
         F.asc_nulls_first("c_mktsegment"),
-    ).limit(n)
+    ]
+    total = customer_mart.agg(F.sum("total_net_revenue").cast(marts.NET).alias("total_revenue"))
+    top = customer_mart.orderBy(*order).limit(n).repartition(1)
     with_total = top.withColumn("total_revenue", total.scalar())
-    return present(
-        with_total.withColumn("revenue_share", ratio("total_net_revenue", "total_revenue")),
-        F.desc("total_net_revenue"),
-        F.asc_nulls_first("c_custkey"),
-        F.asc_nulls_first("c_name"),
-        F.asc_nulls_first("c_mktsegment"),
-    )
+    return with_total.withColumn(
+        "revenue_share", ratio("total_net_revenue", "total_revenue")
+    ).sortWithinPartitions(*order)
 
 
 def revenue_concentration(top: DataFrame, n: int = 10) -> DataFrame:

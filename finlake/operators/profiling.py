@@ -232,14 +232,18 @@ def profile_sources(
     return columns.unionByName(dups).unionByName(orphans).unionByName(mismatches)
 
 
-_SKETCHABLE = (T.IntegerType, T.LongType, T.StringType, T.BinaryType)
-
-
 def _sketch_input(df: DataFrame, column: str) -> str:
-    """hll_sketch_agg takes int, bigint, string or binary; other types go as text."""
-    if isinstance(df.schema[column].dataType, _SKETCHABLE):
+    """hll_sketch_agg takes int, bigint, string or binary; other types go as text.
+
+    Text gets a constant one-character prefix: the sketch ignores empty
+    strings, and the prefix keeps '' a value of its own without merging
+    any two values.
+    """
+    dtype = df.schema[column].dataType
+    if isinstance(dtype, (T.IntegerType, T.LongType)):
         return quote(column)
-    return f"CAST({quote(column)} AS string)"
+    text = quote(column) if isinstance(dtype, T.StringType) else f"CAST({quote(column)} AS string)"
+    return f"concat('~', {text})"
 
 
 def approx_column_profile(layer: Mapping[str, DataFrame], lg_config_k: int = 14) -> DataFrame:
