@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from finlake.functions.rows import literal, quote, rows_from_columns
 from finlake.model import Suite
 
 
@@ -29,11 +31,34 @@ def conform_layer(layer: Mapping[str, DataFrame], suite: Suite) -> dict[str, Dat
     return {entity: conform_table(df, entity, suite) for entity, df in layer.items()}
 
 
-def lossy_casts(df: DataFrame, entity: str, suite: Suite) -> DataFrame:
-    """Per contract column, how many non-NULL values would become NULL in silver."""
-    contract = suite.entity(entity)
-    counts = [
-        F.count_if(F.col(name).isNotNull() & F.col(name).try_cast(dtype).isNull()).alias(name)
-        for name, dtype in contract.columns
-    ]
-    return df.agg(*counts)
+def lossy_casts(layer: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
+    """Per contract column: non-NULL values that would become NULL in silver.
+
+    Conforming never fails on a value that does not fit its declared type;
+    it turns it into NULL. This report counts such values so that a gate can
+    refuse them instead of letting the cast hide them. One aggregate per
+    table.
+    """
+    parts = []
+    for entity, df in layer.items():
+        columns = suite.entity(entity).columns
+        counts = df.selectExpr(
+            *[
+                f"count_if({quote(name)} IS NOT NULL AND try_cast({quote(name)} AS {dtype}) IS NULL)"
+                f" AS _l{i}"
+                for i, (name, dtype) in enumerate(columns)
+            ]
+        )
+        parts.append(
+            rows_from_columns(
+                counts,
+                [
+                    {"table_name": literal(entity), "column_name": literal(name),
+                     "declared_type": literal(dtype), "lossy_values": f"_l{i}"}
+                    for i, (name, dtype) in enumerate(columns)
+                ],
+                [("table_name", "string"), ("column_name", "string"),
+                 ("declared_type", "string"), ("lossy_values", "bigint")],
+            )
+        )
+    return reduce(lambda a, b: a.unionByName(b), parts)

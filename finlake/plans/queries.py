@@ -230,6 +230,11 @@ def conform_table(spark: SparkSession, source_dir: str) -> DataFrame:
     return conform.conform_table(_one(spark, source_dir, "lineitem"), "lineitem", SUITE)
 
 
+def lossy_casts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Values of the eight tables that conforming to silver types would turn into NULL."""
+    return conform.lossy_casts(_src(spark, source_dir), SUITE)
+
+
 # ------------------------------------------------------------------ profiling
 
 def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:

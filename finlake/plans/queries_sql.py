@@ -503,3 +503,11 @@ INGEST_BRONZE = " UNION ALL ".join(
 )
 
 MONITOR_ORDER_TOTALS = MONTHLY_MISMATCH_TREND
+
+LOSSY_CASTS = " UNION ALL ".join(
+    f"SELECT '{c.entity}' AS table_name, '{name}' AS column_name, '{dtype}' AS declared_type, "
+    f"count(*) FILTER (WHERE {name} IS NOT NULL AND TRY_CAST({name} AS {dtype.upper()}) IS NULL) "
+    f"AS lossy_values FROM {c.source_table}"
+    for c in ENTITIES
+    for name, dtype in c.columns
+)

@@ -41,6 +41,7 @@ CASES = {
     "reconcile_exact": (q.reconcile_exact, sql.RECONCILE_EXACT),
     "reconcile_layers": (q.reconcile_layers, sql.RECONCILE_LAYERS),
     "conform_table": (q.conform_table, sql.CONFORM_TABLE),
+    "lossy_casts": (q.lossy_casts, sql.LOSSY_CASTS),
     "flag_orders": (q.flag_orders, sql.FLAG_ORDERS),
     "monthly_mismatch_trend": (q.monthly_mismatch_trend, sql.MONTHLY_MISMATCH_TREND),
     "monitoring_summary": (q.monitoring_summary, sql.MONITORING_SUMMARY),
