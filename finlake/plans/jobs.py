@@ -68,14 +68,13 @@ def ingest_bronze(
     difference is 0.
     """
     stamp = ingested_at or dt.datetime.now(dt.timezone.utc)
-    for entity, df in sources.items():
-        bronze = stamp_lineage(df, suite.entity(entity).source_table, stamp)
-        lake.overwrite(bronze, BRONZE, entity)
-    spark = next(iter(sources.values())).sparkSession
-    landed = lake.read_layer(spark, BRONZE, sources.keys())
-    counts = _frozen(
-        reconcile.reconcile_row_counts(sources, landed, "source_count", "bronze_count")
-    )
+    bronze = {
+        entity: stamp_lineage(df, suite.entity(entity).source_table, stamp)
+        for entity, df in sources.items()
+    }
+    written = lake.write_layer(bronze, BRONZE)
+    spark = SparkSession.active()
+    counts = _frozen(lake.written_counts(spark, BRONZE, written, "source_count", "bronze_count"))
     passed = counts.where(F.col("difference") != 0).isEmpty()
     return JobResult("ingest_bronze", passed, counts, extras={"ingested_at": stamp})
 
@@ -122,13 +121,8 @@ def promote_silver(
         failures = [("net revenue equal", "lineitem", 1)]
         return JobResult("promote_silver", False, report, failures, extras)
 
-    for entity, df in silver.items():
-        lake.overwrite(df, SILVER, entity)
-    spark = report.sparkSession
-    written = lake.read_layer(spark, SILVER, silver.keys())
-    counts = _frozen(
-        reconcile.reconcile_row_counts(silver, written, "expected_count", "written_count")
-    )
+    written = lake.write_layer(silver, SILVER)
+    counts = _frozen(lake.written_counts(report.sparkSession, SILVER, written))
     extras["counts"] = counts
     passed = counts.where(F.col("difference") != 0).isEmpty()
     return JobResult("promote_silver", passed, report, failures, extras)

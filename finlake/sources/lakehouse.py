@@ -16,9 +16,10 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import uuid
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 LINEAGE_COLUMNS = ("_ingested_at", "_source_table")
@@ -89,11 +90,38 @@ class Lakehouse:
     def table_name(self, layer: str, name: str) -> str:
         return f"{self.namespace(layer)}.{name}"
 
-    def overwrite(self, df: DataFrame, layer: str, name: str) -> None:
-        """Replaces the table's contents completely."""
-        df.write.format(self.fmt).mode("overwrite").save(self.path(layer, name))
+    def overwrite(self, df: DataFrame, layer: str, name: str) -> int:
+        """Replaces the table's contents completely; returns the rows written.
+
+        The count is observed while the rows are written (``Observation``),
+        so it costs no extra pass over the input.
+        """
+        observation = Observation(f"{layer}.{name}")
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
+        observed.write.format(self.fmt).mode("overwrite").save(self.path(layer, name))
         if self.register:
             self._register(df.sparkSession, layer, name)
+        return int(observation.get["rows"])
+
+    def write_layer(self, tables: Mapping[str, DataFrame], layer: str) -> dict[str, int]:
+        """Overwrites every table of ``tables`` in ``layer``; returns rows written per table."""
+        return {name: self.overwrite(df, layer, name) for name, df in tables.items()}
+
+    def written_counts(self, spark: SparkSession, layer: str, written: Mapping[str, int],
+                       expected: str = "expected_count", actual: str = "written_count") -> DataFrame:
+        """Rows written (observed) vs rows read back, per table, in one job."""
+        parts = [
+            self.read(spark, layer, name).agg(F.count(F.lit(1)).alias(actual)).select(
+                F.lit(name).alias("table_name"),
+                F.lit(count).cast("bigint").alias(expected),
+                F.col(actual).cast("bigint"),
+            )
+            for name, count in written.items()
+        ]
+        counts = parts[0]
+        for part in parts[1:]:
+            counts = counts.unionByName(part)
+        return counts.withColumn("difference", F.col(expected) - F.col(actual))
 
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
         return spark.read.format(self.fmt).load(self.path(layer, name))
