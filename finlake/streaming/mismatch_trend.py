@@ -4,8 +4,8 @@ Orders and lines arrive as two unbounded streams, in any order: a line may
 come before its order or long after it. The job keeps, per order key, the
 order rows seen so far and the running rebuilt total of its lines in
 Spark's state store (``applyInPandasWithState``). Whenever an order's state
-changes it emits *deltas*: its previous flag rows with sign -1 and its new
-ones with sign +1, each as (month, difference).
+changes it emits *deltas*: for each (month, difference) the change in the
+number of its flag rows (its old rows count -1, its new rows +1).
 
 The sink folds the deltas into a compact table of
 ``(month, difference) -> rows`` and republishes the monthly series from
@@ -44,7 +44,8 @@ EVENT_SCHEMA = (
     "line_total decimal(38,2)"
 )
 DELTA_SCHEMA = (
-    "order_year_month string, order_year int, order_month int, difference decimal(38,2), sign int"
+    "order_year_month string, order_year int, order_month int, difference decimal(38,2), "
+    "delta bigint"
 )
 HISTOGRAM_KEYS = ["order_year_month", "order_year", "order_month", "difference"]
 
@@ -74,7 +75,7 @@ def line_events(lineitem: DataFrame) -> DataFrame:
 # ------------------------------------------------------------------ per-order state
 
 def flag_deltas(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
-    """Signed (month, difference) changes of per-order flags, driven by the state store."""
+    """Changes in (month, difference) row counts of per-order flags, from the state store."""
     events = order_events(orders).unionByName(line_events(lineitem))
     return events.groupBy("order_key").applyInPandasWithState(
         order_state.update_order,
@@ -126,7 +127,7 @@ class TrendSink:
 
     def __call__(self, deltas: DataFrame, batch_id: int) -> None:
         spark = deltas.sparkSession
-        changes = deltas.groupBy(*HISTOGRAM_KEYS).agg(F.sum("sign").cast("bigint").alias("rows"))
+        changes = deltas.groupBy(*HISTOGRAM_KEYS).agg(F.sum("delta").cast("bigint").alias("rows"))
         if batch_id > 0:
             previous = spark.read.parquet(self.slot(batch_id - 1))
             changes = previous.unionByName(changes)

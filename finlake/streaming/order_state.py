@@ -2,9 +2,10 @@
 
 State per order key: the running sum of its lines' truncated totals, the
 number of lines that added to it, the number of lines seen and the order
-rows seen (stated total and date). Whenever new rows of the order arrive,
-the order's flag rows before and after are compared and only the change is
-emitted, as signed (month, difference) rows.
+rows seen, as (stated total, date) with their number of copies. Whenever
+new rows of the order arrive, the order's flag rows before and after are
+compared and only the change is emitted, as (month, difference, change in
+row count).
 
 This module imports nothing from its package so that it can be shipped to
 executors by value.
@@ -20,35 +21,47 @@ from decimal import Decimal
 import pandas as pd
 
 STATE_SCHEMA = "line_sum string, adding_lines long, lines long, orders string"
-DELTA_COLUMNS = ["order_year_month", "order_year", "order_month", "difference", "sign"]
+DELTA_COLUMNS = ["order_year_month", "order_year", "order_month", "difference", "delta"]
 CENT = Decimal("0.01")
 
 
-def _flag_rows(line_sum, adding, lines, orders):
-    """(year_month, year, month, difference) for each order row, if the order has lines."""
+def _flag_rows(line_sum, adding, lines, orders) -> Counter:
+    """(year_month, year, month, difference) -> rows, over the order's rows, if it has lines."""
+    flags: Counter = Counter()
     if lines == 0:
-        return []
+        return flags
     rebuilt = line_sum if adding > 0 else None
-    rows = []
-    for price, date in orders:
+    for (price, date), copies in orders.items():
         difference = None
         if price is not None and rebuilt is not None:
             difference = abs(Decimal(price) - rebuilt).quantize(CENT)
         if date is None:
-            rows.append((None, None, None, difference))
+            flags[(None, None, None, difference)] += copies
         else:
-            rows.append((date[:7], int(date[:4]), int(date[5:7]), difference))
-    return rows
+            flags[(date[:7], int(date[:4]), int(date[5:7]), difference)] += copies
+    return flags
+
+
+def _load_orders(saved: str) -> Counter:
+    return Counter({(price, date): copies for price, date, copies in json.loads(saved)})
+
+
+def _dump_orders(orders: Counter) -> str:
+    return json.dumps([[price, date, copies] for (price, date), copies in orders.items()])
 
 
 def update_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """applyInPandasWithState function: folds new rows of one order into its state."""
+    """applyInPandasWithState function: folds new rows of one order into its state.
+
+    Order rows are kept as a multiset of (stated total, date) with their
+    number of copies, so repeated rows do not grow the state.
+    """
     if state.exists:
         saved_sum, adding, lines, saved_orders = state.get
         line_sum = Decimal(saved_sum) if saved_sum is not None else Decimal(0)
-        orders = [tuple(o) for o in json.loads(saved_orders)]
+        orders = _load_orders(saved_orders)
     else:
-        line_sum, adding, lines, orders = Decimal(0), 0, 0, []
+        line_sum, adding, lines, orders = Decimal(0), 0, 0, Counter()
     before = _flag_rows(line_sum, adding, lines, orders)
 
     for pdf in batches:
@@ -58,18 +71,16 @@ def update_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator
             if is_order:
                 price = None if price is None or pd.isna(price) else str(price)
                 date = None if date is None or pd.isna(date) else pd.Timestamp(date).date().isoformat()
-                orders.append((price, date))
+                orders[(price, date)] += 1
             else:
                 lines += 1
                 if part is not None and not pd.isna(part):
                     line_sum += Decimal(part)
                     adding += 1
 
-    state.update((str(line_sum), adding, lines, json.dumps(orders)))
-    after = _flag_rows(line_sum, adding, lines, orders)
-    delta = Counter(after)
-    delta.subtract(Counter(before))
-    rows = [(*flag, sign) for flag, sign in delta.items() if sign != 0]
-    yield pd.DataFrame(rows, columns=DELTA_COLUMNS)
-
-
+    state.update((str(line_sum), adding, lines, _dump_orders(orders)))
+    delta = _flag_rows(line_sum, adding, lines, orders)
+    delta.subtract(before)
+    rows = [(*flag, change) for flag, change in delta.items() if change != 0]
+    if rows:
+        yield pd.DataFrame(rows, columns=DELTA_COLUMNS)
