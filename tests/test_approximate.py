@@ -5,6 +5,7 @@ from __future__ import annotations
 import pytest
 
 from conftest import data_root, duck_for
+from finlake.finance import ENTITIES
 from finlake.plans import queries as q
 from finlake.plans import queries_sql as sql
 
@@ -15,9 +16,9 @@ FRACTIONS = {"p50": 0.5, "p90": 0.9, "p99": 0.99, "p999": 0.999}
 def test_distinct_counts_within_five_percent(spark, folder):
     path = f"{data_root()}/{folder}"
     con = duck_for(path)
-    tables = {c.entity: c.source_table for c in q.ENTITIES}
+    tables = {c.entity: c.source_table for c in ENTITIES}
     rows = q.approx_column_profile(spark, path).collect()
-    assert len(rows) == sum(len(c.columns) for c in q.ENTITIES)
+    assert len(rows) == sum(len(c.columns) for c in ENTITIES)
     for r in rows:
         exact_distinct, exact_rows, exact_nulls = con.execute(
             f'SELECT count(DISTINCT "{r.column_name}"), count(*), '

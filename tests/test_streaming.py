@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
@@ -28,8 +29,9 @@ def _run(spark, orders_dir, lines_dir, root):
     query.awaitTermination()
 
 
-def test_stream_matches_batch_with_late_lines_and_a_restart(spark):
-    source = f"{data_root()}/sf0.001"
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_stream_matches_batch_with_late_lines_and_a_restart(spark, folder):
+    source = f"{data_root()}/{folder}"
     orders = spark.read.parquet(f"{source}/order_src.parquet")
     lines = spark.read.parquet(f"{source}/lineitem_src.parquet")
     expected = monitoring.monthly_mismatch_trend(monitoring.flag_orders(orders, lines)).collect()
