@@ -62,29 +62,35 @@ def line_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def order_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue per order key, summed from its lines (orders need not exist)."""
     return marts.order_revenue(_one(spark, source_dir, "lineitem"))
 
 
 def net_revenue_total(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Control total of net revenue over all order lines; NULL when nothing adds."""
     return reconcile.net_revenue_total(_one(spark, source_dir, "lineitem"))
 
 
 def customer_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer mart: net revenue, order count and average order value per customer."""
     s = _src(spark, source_dir)
     return marts.customer_revenue(s["customer"], s["orders"], s["lineitem"])
 
 
 def yearly_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Yearly mart: gross, net and tax-inclusive revenue per order year."""
     s = _src(spark, source_dir)
     return present(marts.yearly_revenue(s["orders"], s["lineitem"]), "year")
 
 
 def supplier_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Supplier mart: net revenue and mean line discount per supplier."""
     s = _src(spark, source_dir)
     return marts.supplier_performance(s["supplier"], s["lineitem"])
 
 
 def segment_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Segment mart: average order value and order count per year and segment."""
     s = _src(spark, source_dir)
     mart = marts.segment_order_value(s["customer"], s["orders"], s["lineitem"])
     return present(mart, "year", "c_mktsegment")
@@ -93,29 +99,35 @@ def segment_order_value(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ questions
 
 def top_customers(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The n customers with the most net revenue and their share of all revenue."""
     return insights.top_customers(customer_revenue(spark, source_dir), n)
 
 
 def revenue_concentration(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """Combined revenue share of the n largest customers."""
     return insights.revenue_concentration(top_customers(spark, source_dir, n), n)
 
 
 def revenue_for_year(spark: SparkSession, source_dir: str, year: int = 1997) -> DataFrame:
+    """The gross, net and tax-inclusive revenue of one order year."""
     s = _src(spark, source_dir)
     return insights.revenue_for_year(marts.yearly_revenue(s["orders"], s["lineitem"], year), year)
 
 
 def revenue_bridge(spark: SparkSession, source_dir: str, year: int = 1997) -> DataFrame:
+    """Amount removed by discount and amount added by tax in one year."""
     return insights.revenue_bridge(revenue_for_year(spark, source_dir, year))
 
 
 def segment_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dense rank of segments by average order value within each year."""
     s = _src(spark, source_dir)
     mart = marts.segment_order_value(s["customer"], s["orders"], s["lineitem"])
     return present(insights.segment_ranking(mart), "year", "segment_rank", "c_mktsegment")
 
 
 def segment_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The leading segment(s) of each year by average order value, ties kept."""
     s = _src(spark, source_dir)
     mart = marts.segment_order_value(s["customer"], s["orders"], s["lineitem"])
     ranked = insights.segment_ranking(mart)
@@ -123,10 +135,12 @@ def segment_leaders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def top_suppliers(spark: SparkSession, source_dir: str, n: int = 5) -> DataFrame:
+    """The n suppliers with the most net revenue, with their mean discount."""
     return insights.top_suppliers(supplier_performance(spark, source_dir), n)
 
 
 def mart_preview(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The n largest rows of the customer and the supplier marts."""
     return insights.mart_preview(
         customer_revenue(spark, source_dir), supplier_performance(spark, source_dir), n
     )
@@ -135,26 +149,31 @@ def mart_preview(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame
 # ------------------------------------------------------------------ dashboard
 
 def dashboard_top_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard dataset: top customers merged by name, with revenue share."""
     return measures.dashboard_top_customers(top_customers(spark, source_dir, 10))
 
 
 def dashboard_revenue_methods(spark: SparkSession, source_dir: str, year: int = 1997) -> DataFrame:
+    """Dashboard dataset: one year's revenue by the three methods, as rows."""
     return measures.dashboard_revenue_methods(revenue_for_year(spark, source_dir, year))
 
 
 def dashboard_segment_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard dataset: average order value per segment and year."""
     s = _src(spark, source_dir)
     mart = marts.segment_order_value(s["customer"], s["orders"], s["lineitem"])
     return measures.dashboard_segment_trend(mart)
 
 
 def dashboard_top_suppliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Dashboard dataset: top suppliers merged by name, revenue and discount."""
     return measures.dashboard_top_suppliers(top_suppliers(spark, source_dir, 5))
 
 
 # ------------------------------------------------------------------ reconciliation
 
 def rebuild_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order's total rebuilt from its lines, cut to the cent twice per line."""
     return reconcile.rebuild_order_totals(_one(spark, source_dir, "lineitem"))
 
 
@@ -164,23 +183,28 @@ def _detail(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reconcile_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stated vs rebuilt total for every order row that has lines."""
     return _detail(spark, source_dir)
 
 
 def order_totals_with_unlined(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order reconciliation that keeps orders without lines, flagged."""
     s = _src(spark, source_dir)
     return reconcile.order_totals_with_unlined(s["orders"], s["lineitem"])
 
 
 def largest_discrepancies(spark: SparkSession, source_dir: str, n: int = 20) -> DataFrame:
+    """The n order reconciliation rows with the largest gaps."""
     return reconcile.largest_discrepancies(_detail(spark, source_dir), n)
 
 
 def discrepancy_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Largest and mean order-total gap and the count above one cent."""
     return reconcile.discrepancy_stats(_detail(spark, source_dir))
 
 
 def discrepancy_percentiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate percentiles of order-total gaps, for very large order sets."""
     return reconcile.discrepancy_percentiles(_detail(spark, source_dir))
 
 
@@ -192,11 +216,13 @@ def _bronze_and_silver_lines(spark: SparkSession, source_dir: str):
 
 
 def reconcile_exact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze and silver net revenue control totals must be exactly equal."""
     bronze, silver = _bronze_and_silver_lines(spark, source_dir)
     return reconcile.reconcile_exact(bronze, silver)
 
 
 def reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Net revenue of bronze, silver and the customer mart, each against the last."""
     s = _src(spark, source_dir)
     bronze, silver = _bronze_and_silver_lines(spark, source_dir)
     silver_layer = conform.conform_layer(
@@ -217,6 +243,7 @@ def stamp_lineage_query(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def lineage_sample(spark: SparkSession, source_dir: str, n: int = 10) -> DataFrame:
+    """The ten smallest bronze order keys with their load time and source."""
     contract = SUITE.entity("orders")
     bronze = stamp_lineage(_one(spark, source_dir, "orders"), contract.source_table)
     return (
@@ -227,6 +254,7 @@ def lineage_sample(spark: SparkSession, source_dir: str, n: int = 10) -> DataFra
 
 
 def conform_table(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order-line feed in silver form: contract columns, declared types."""
     return conform.conform_table(_one(spark, source_dir, "lineitem"), "lineitem", SUITE)
 
 
@@ -238,60 +266,73 @@ def lossy_casts(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ profiling
 
 def profile_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every source column with position, type and nullability; reads no rows."""
     return profiling.profile_schema(spark, _src(spark, source_dir))
 
 
 def profile_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row count of each source table."""
     return profiling.profile_row_counts(_src(spark, source_dir))
 
 
 def profile_nulls(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL count of every column of every source table."""
     return profiling.profile_nulls(_src(spark, source_dir))
 
 
 def profile_ranges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Observed min and max of the rate, quantity and price columns."""
     s = _src(spark, source_dir)
     return profiling.profile_ranges(s["lineitem"], s["part"])
 
 
 def profile_non_positive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts of zero or negative quantities and prices."""
     s = _src(spark, source_dir)
     return profiling.profile_non_positive(s["lineitem"], s["part"])
 
 
 def profile_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact frequency of each discount, tax and market segment value."""
     s = _src(spark, source_dir)
     return profiling.profile_distribution(s["lineitem"], s["customer"])
 
 
 def profile_blanks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose market segment is missing or blank."""
     return profiling.profile_blanks(_one(spark, source_dir, "customer"))
 
 
 def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order-line keys that occur more than once, with their counts."""
     return profiling.duplicate_keys(
         _one(spark, source_dir, "lineitem"), "l_orderkey", "l_linenumber"
     )
 
 
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows whose customer key finds no customer."""
     s = _src(spark, source_dir)
     return profiling.orphan_rows(s["orders"], s["customer"], ["o_custkey"], ["c_custkey"])
 
 
 def profile_date_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """First and last order date."""
     return profiling.profile_date_range(_one(spark, source_dir, "orders"))
 
 
 def profile_rows_per_year(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order rows per calendar year, exposing partial years."""
     return profiling.profile_rows_per_year(_one(spark, source_dir, "orders"))
 
 
 def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Read-only profile of the eight feeds: counts, NULLs, keys, orphans, totals."""
     return profiling.profile_sources(_src(spark, source_dir), SUITE)
 
 
 def approx_column_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row, NULL and approximate distinct counts of every column, cheaply."""
     return profiling.approx_column_profile(_src(spark, source_dir))
 
 
@@ -306,22 +347,27 @@ def check_predicate(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_unique(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicated key groups for the eight entity keys."""
     return quality.check_unique(_src(spark, source_dir), SUITE)
 
 
 def check_not_null(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULLs in each of the 24 required columns."""
     return quality.check_not_null(_src(spark, source_dir), SUITE)
 
 
 def check_domain(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers whose market segment is not an allowed value."""
     return quality.check_rules(_src(spark, source_dir), SUITE, ["market segment allowed"])
 
 
 def check_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose discount or tax lies outside its bounds."""
     return quality.check_rules(_src(spark, source_dir), SUITE, ["discount range", "tax range"])
 
 
 def check_positive(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows whose order total, quantity or price is not strictly positive."""
     names = [
         "order total positive",
         "quantity positive",
@@ -332,61 +378,73 @@ def check_positive(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Child rows whose single-column foreign key finds no parent."""
     refs = [r for r in SUITE.references if len(r.child_columns) == 1]
     return quality.orphan_counts(_src(spark, source_dir), refs).drop("details")
 
 
 def check_composite_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order lines whose (part, supplier) pair is not listed."""
     refs = [r for r in SUITE.references if len(r.child_columns) > 1]
     return quality.orphan_counts(_src(spark, source_dir), refs).drop("details")
 
 
 def validate_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phase one of validation: the 39 table-local checks as one report."""
     return quality.validate_tables(_src(spark, source_dir), SUITE)
 
 
 def validate_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Phase two of validation: the ten foreign-key checks as one report."""
     return quality.validate_references(_src(spark, source_dir), SUITE)
 
 
 # ------------------------------------------------------------------ monitoring
 
 def flag_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order reconciliation with a mismatch flag and the order's month."""
     s = _src(spark, source_dir)
     return monitoring.flag_orders(s["orders"], s["lineitem"])
 
 
 def monthly_mismatch_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders, mismatches, amounts, largest gap and rate per order month."""
     trend = monitoring.monthly_mismatch_trend(flag_orders(spark, source_dir))
     return present(trend, "order_year_month")
 
 
 def monitoring_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row summary of the monthly mismatch series."""
     return monitoring.monitoring_summary(
         monitoring.monthly_mismatch_trend(flag_orders(spark, source_dir))
     )
 
 
 def evaluate_alert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """OK, or ALERT with the number of mismatched order totals."""
     return monitoring.evaluate_alert(monitoring_summary(spark, source_dir))
 
 
 def inject_discrepancies(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orders with a known offset added to a few reconciling totals, in memory."""
     s = _src(spark, source_dir)
     return monitoring.inject_discrepancies(s["orders"], s["lineitem"])
 
 
 def mismatched_months(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order months with at least one mismatched order total."""
     return monitoring.mismatched_months(
         monitoring.monthly_mismatch_trend(flag_orders(spark, source_dir))
     )
 
 
 def mismatched_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every mismatched order, biggest gap first."""
     return monitoring.mismatched_orders(flag_orders(spark, source_dir))
 
 
 def alert_drill(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Injects known errors and checks that exactly those are detected."""
     s = _src(spark, source_dir)
     return monitoring.alert_drill(s["orders"], s["lineitem"])
 

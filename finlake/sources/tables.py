@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterable, Mapping
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.finance import ENTITIES
@@ -28,7 +29,7 @@ def source_namespace(source_dir: str) -> str:
     return f"finlake_src_{digest}"
 
 
-_REGISTERED: set[tuple[int, str]] = set()
+_REGISTERED: set[tuple[str, str]] = set()
 
 
 def register_source(spark: SparkSession, source_dir: str, table: str) -> str:
@@ -40,7 +41,7 @@ def register_source(spark: SparkSession, source_dir: str, table: str) -> str:
     """
     namespace = source_namespace(source_dir)
     name = f"{namespace}.{table}"
-    key = (id(spark.sparkContext), name)
+    key = (spark.sparkContext.applicationId, name)
     if key not in _REGISTERED:
         if not spark.catalog.tableExists(name):
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
@@ -66,8 +67,13 @@ class SourceLayer(Mapping[str, DataFrame]):
 
     def __getitem__(self, entity: str) -> DataFrame:
         if entity not in self._opened:
-            name = register_source(self._spark, self._dir, self._tables[entity])
-            self._opened[entity] = self._spark.table(name)
+            table = self._tables[entity]
+            name = register_source(self._spark, self._dir, table)
+            try:
+                self._opened[entity] = self._spark.table(name)
+            except AnalysisException:
+                _REGISTERED.discard((self._spark.sparkContext.applicationId, name))
+                self._opened[entity] = self._spark.table(register_source(self._spark, self._dir, table))
         return self._opened[entity]
 
     def __iter__(self):
