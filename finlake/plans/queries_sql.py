@@ -1,4 +1,4 @@
-"""Reference SQL for the named queries, written as plain row-level SQL.
+"""SQL statements of the named queries, written as plain row-level SQL.
 
 Each constant states, in DuckDB's dialect, what the query of the same name
 in :mod:`finlake.plans.queries` returns, over views named after the source

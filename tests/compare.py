@@ -1,4 +1,4 @@
-"""Row-set comparison between Spark results and reference SQL results."""
+"""Row-set comparison between Spark results and SQL results."""
 
 from __future__ import annotations
 

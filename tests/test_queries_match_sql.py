@@ -1,4 +1,4 @@
-"""Every named query with reference SQL returns the same rows as that SQL.
+"""Every named query with an SQL statement returns the same rows as that SQL.
 
 Run on the regular tables and on the odd copy, which carries NULLs,
 repeated rows and repeated keys.
