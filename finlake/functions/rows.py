@@ -7,7 +7,8 @@ objects one by one would cost a driver round trip per function call.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -60,3 +61,8 @@ def present(report: DataFrame, *columns: str) -> DataFrame:
     before the shuffle keeps its parallelism.
     """
     return report.repartition(1).sortWithinPartitions(*columns)
+
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
+    """Union by column name of one or more DataFrames (one plan, one job)."""
+    return reduce(lambda a, b: a.unionByName(b), frames)

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from finlake.functions.rows import literal, quote, rows_from_columns
+from finlake.functions.rows import literal, quote, rows_from_columns, union_all
 from finlake.model import Suite
 
 
@@ -61,4 +60,4 @@ def lossy_casts(layer: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
                  ("declared_type", "string"), ("lossy_values", "bigint")],
             )
         )
-    return reduce(lambda a, b: a.unionByName(b), parts)
+    return union_all(parts)

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finlake.functions.rows import literal, present, quote, rows_from_columns
+from finlake.functions.rows import literal, present, quote, rows_from_columns, union_all
 from finlake.model import KeySet, Reference, Suite
 from finlake.operators import quality
 from finlake.operators.reconcile import order_total_check, reconcile_order_totals, row_counts
@@ -55,7 +55,7 @@ def _null_rows(df: DataFrame, table: str) -> DataFrame:
 
 def profile_nulls(layer: Mapping[str, DataFrame]) -> DataFrame:
     """NULL count of every column; 0 (never NULL) for an empty table."""
-    return quality._union(_null_rows(df, table) for table, df in layer.items())
+    return union_all(_null_rows(df, table) for table, df in layer.items())
 
 
 def profile_ranges(lineitem: DataFrame, part: DataFrame) -> DataFrame:
@@ -200,7 +200,7 @@ def profile_sources(
         if orphan_references is not None
         else [r for r in suite.references if r.child != "partsupp"]
     )
-    columns = quality._union(
+    columns = union_all(
         _column_metrics(
             df, table, NON_POSITIVE_COLUMNS.get(table, ()), BLANK_COLUMNS.get(table, ())
         )
@@ -280,4 +280,4 @@ def approx_column_profile(layer: Mapping[str, DataFrame], lg_config_k: int = 14)
                  ("null_count", "bigint"), ("approx_distinct", "bigint")],
             )
         )
-    return quality._union(parts)
+    return union_all(parts)

@@ -21,14 +21,21 @@ Plan shape:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from finlake.functions.rows import fails, fails_sql, literal, present, quote, rows_from_columns
+from finlake.functions.rows import (
+    fails,
+    fails_sql,
+    literal,
+    present,
+    quote,
+    rows_from_columns,
+    union_all,
+)
 from finlake.model import KeySet, Reference, RowRule, Suite
 
 REPORT_SCHEMA = (
@@ -47,10 +54,6 @@ class QualityGateError(RuntimeError):
         super().__init__(f"{len(self.failures)} quality checks failed: {listed}")
 
 
-def _union(frames: Iterable[DataFrame]) -> DataFrame:
-    return reduce(lambda a, b: a.unionByName(b), frames)
-
-
 def as_report(checks: DataFrame) -> DataFrame:
     """Adds ``passed`` and orders the columns of a validation report."""
     return checks.select(
@@ -94,7 +97,7 @@ def row_rule_counts(layer: Mapping[str, DataFrame], rules: Sequence[RowRule]) ->
                 CHECK_COLUMNS,
             )
         )
-    return _union(parts)
+    return union_all(parts)
 
 
 # ---------------------------------------------------------------- key census
@@ -139,7 +142,7 @@ def _stack_keys(
     for entity, sets in by_entity.items():
         structs = ", ".join(_key_struct(ks.name, ks.columns, types) for ks in sets)
         parts.append(layer[entity].selectExpr(f"inline(array({structs}))"))
-    return _union(parts)
+    return union_all(parts)
 
 
 def key_census(
@@ -208,7 +211,7 @@ def orphan_counts(layer: Mapping[str, DataFrame], references: Sequence[Reference
     children = key_census(
         layer, [KeySet(r.check_name, r.child, r.child_columns) for r in references], types
     )
-    parents = _union(
+    parents = union_all(
         layer[r.parent].selectExpr(f"inline(array({_key_struct(r.check_name, r.parent_columns, types)}))")
         for r in references
     )

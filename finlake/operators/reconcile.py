@@ -16,10 +16,9 @@ from pyspark.sql import functions as F
 
 from finlake.finance import ORDER_TOTAL_CHECK, ORDER_TOTAL_TABLE, ORDER_TOTAL_TOLERANCE
 from finlake.functions.money import net_revenue
+from finlake.functions.rows import union_all
 from finlake.operators import marts
 
-CHECK_SCHEMA = "check_name string, table_name string, failed_rows bigint"
-
 
 def rebuild_order_totals(lineitem: DataFrame) -> DataFrame:
     """Per order key: the sum of each line's net cut to the cent, taxed, cut again."""
@@ -193,16 +192,12 @@ def reconcile_layers(
 
 def row_counts(tables: Mapping[str, DataFrame], column: str = "row_count") -> DataFrame:
     """One row per named table with its row count, all in one job."""
-    parts = [
+    return union_all(
         df.agg(F.count(F.lit(1)).cast("bigint").alias(column)).select(
             F.lit(name).alias("table_name"), column
         )
         for name, df in tables.items()
-    ]
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+    )
 
 
 def reconcile_row_counts(

@@ -22,6 +22,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from finlake.functions.rows import union_all
+
 LINEAGE_COLUMNS = ("_ingested_at", "_source_table")
 
 
@@ -110,17 +112,14 @@ class Lakehouse:
     def written_counts(self, spark: SparkSession, layer: str, written: Mapping[str, int],
                        expected: str = "expected_count", actual: str = "written_count") -> DataFrame:
         """Rows written (observed) vs rows read back, per table, in one job."""
-        parts = [
+        counts = union_all(
             self.read(spark, layer, name).agg(F.count(F.lit(1)).alias(actual)).select(
                 F.lit(name).alias("table_name"),
                 F.lit(count).cast("bigint").alias(expected),
                 F.col(actual).cast("bigint"),
             )
             for name, count in written.items()
-        ]
-        counts = parts[0]
-        for part in parts[1:]:
-            counts = counts.unionByName(part)
+        )
         return counts.withColumn("difference", F.col(expected) - F.col(actual))
 
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
