@@ -4,9 +4,11 @@ Plan shape: lines are aggregated once by order key, carrying every
 order-level measure; facts are aggregated by their dimension key *before*
 the join to the dimension, so a hot customer or supplier (one key holding a
 large share of rows) is collapsed by map-side partial aggregation instead of
-landing in a single join task. Dimensions are collapsed to
-``(key, attributes, copies)`` so that repeated dimension rows multiply their
-matches exactly as a row-level join would.
+landing in a single join task. Dimension rows are then joined to that one
+pre-aggregated row per key and grouped by (key, attributes): repeated
+dimension rows count their matches once per copy, exactly as a row-level
+join would, and the join's partitioning by key already clusters the
+grouping, so each dimension is shuffled once.
 """
 
 from __future__ import annotations
@@ -52,10 +54,6 @@ def order_revenue(lineitem: DataFrame) -> DataFrame:
     )
 
 
-def _copies(dimension: DataFrame, *columns: str) -> DataFrame:
-    return dimension.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
-
-
 def customer_revenue(customer: DataFrame, orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Net revenue, order count and average order value per customer.
 
@@ -77,18 +75,21 @@ def customer_revenue(customer: DataFrame, orders: DataFrame, lineitem: DataFrame
             F.count(F.lit(1)).alias("_orders"),
         )
     )
-    groups = _copies(customer, "c_custkey", "c_name", "c_mktsegment")
-    joined = groups.join(per_customer, F.col("c_custkey") == F.col("o_custkey"), "left")
-    return joined.select(
+    matched = customer.select("c_custkey", "c_name", "c_mktsegment").join(
+        per_customer, F.col("c_custkey") == F.col("o_custkey"), "left"
+    )
+    # The join output is hash-partitioned by the key, which already clusters
+    # the groups below: the customer table is shuffled once.
+    grouped = matched.groupBy("c_custkey", "c_name", "c_mktsegment").agg(
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("_orders").alias("_orders"),
+    )
+    return grouped.select(
         "c_custkey",
         "c_name",
         "c_mktsegment",
-        F.coalesce(F.col("_revenue") * F.col("_copies"), F.lit(0)).cast(NET).alias(
-            "total_net_revenue"
-        ),
-        F.coalesce(F.col("_orders") * F.col("_copies"), F.lit(0)).cast("bigint").alias(
-            "total_orders"
-        ),
+        F.coalesce("_revenue", F.lit(0)).cast(NET).alias("total_net_revenue"),
+        F.coalesce("_orders", F.lit(0)).cast("bigint").alias("total_orders"),
         F.coalesce(
             F.col("_revenue").cast("double") / F.col("_orders").cast("double"), F.lit(0.0)
         ).alias("avg_order_value"),
@@ -129,14 +130,18 @@ def supplier_performance(supplier: DataFrame, lineitem: DataFrame) -> DataFrame:
         F.sum("l_discount").alias("_discount_sum"),
         F.count("l_discount").alias("_discount_count"),
     )
-    groups = _copies(supplier, "s_suppkey", "s_name")
-    joined = groups.join(per_supplier, F.col("s_suppkey") == F.col("l_suppkey"), "left")
-    return joined.select(
+    matched = supplier.select("s_suppkey", "s_name").join(
+        per_supplier, F.col("s_suppkey") == F.col("l_suppkey"), "left"
+    )
+    grouped = matched.groupBy("s_suppkey", "s_name").agg(
+        F.sum("_revenue").alias("_revenue"),
+        F.sum("_discount_sum").alias("_discount_sum"),
+        F.sum("_discount_count").alias("_discount_count"),
+    )
+    return grouped.select(
         "s_suppkey",
         "s_name",
-        F.coalesce(F.col("_revenue") * F.col("_copies"), F.lit(0)).cast(NET).alias(
-            "supplier_net_revenue"
-        ),
+        F.coalesce("_revenue", F.lit(0)).cast(NET).alias("supplier_net_revenue"),
         F.coalesce(
             F.col("_discount_sum").cast("double") / F.col("_discount_count").cast("double"),
             F.lit(0.0),
@@ -156,12 +161,11 @@ def segment_order_value(
     lined = orders.select(
         "o_orderkey", "o_custkey", F.year("o_orderdate").alias("year")
     ).join(revenue, F.col("o_orderkey") == F.col("l_orderkey"))
-    segments = _copies(customer, "c_custkey", "c_mktsegment")
+    segments = customer.select("c_custkey", "c_mktsegment")
     joined = lined.join(segments, F.col("o_custkey") == F.col("c_custkey"))
-    weight = F.when(F.col("order_net_revenue").isNotNull(), F.col("_copies"))
     grouped = joined.groupBy("year", "c_mktsegment").agg(
-        F.sum(F.col("order_net_revenue") * F.col("_copies")).alias("_revenue"),
-        F.sum(weight).alias("_weight"),
+        F.sum("order_net_revenue").alias("_revenue"),
+        F.count("order_net_revenue").alias("_weight"),
         F.count_distinct("o_orderkey").alias("order_count"),
     )
     return grouped.select(
