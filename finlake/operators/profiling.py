@@ -206,21 +206,18 @@ def profile_sources(
         )
         for table, df in layer.items()
     )
-    key_sets = [suite.entity(e) for e in duplicate_entities]
-    key_columns = _name_map({c.unique_check_name: ",".join(c.key) for c in key_sets})
-    dups = quality.duplicate_key_counts(
-        layer, [KeySet(c.unique_check_name, c.entity, c.key) for c in key_sets]
+    contracts = [suite.entity(e) for e in duplicate_entities]
+    column_names = {c.unique_check_name: ",".join(c.key) for c in contracts}
+    column_names.update({r.check_name: ",".join(r.child_columns) for r in refs})
+    dup_names = [c.unique_check_name for c in contracts]
+    keys = quality.key_checks(
+        layer, [KeySet(c.unique_check_name, c.entity, c.key) for c in contracts], refs
     ).select(
         "table_name",
-        F.lit("duplicate_keys").alias("metric"),
-        key_columns[F.col("check_name")].alias("column_name"),
-        F.col("failed_rows").alias("value"),
-    )
-    child_columns = _name_map({r.check_name: ",".join(r.child_columns) for r in refs})
-    orphans = quality.orphan_counts(layer, refs).select(
-        "table_name",
-        F.lit("orphan_rows").alias("metric"),
-        child_columns[F.col("check_name")].alias("column_name"),
+        F.when(F.col("check_name").isin(*dup_names), F.lit("duplicate_keys"))
+        .otherwise(F.lit("orphan_rows"))
+        .alias("metric"),
+        _name_map(column_names)[F.col("check_name")].alias("column_name"),
         F.col("failed_rows").alias("value"),
     )
     mismatches = order_total_check(reconcile_order_totals(layer["orders"], layer["lineitem"])).select(
@@ -229,7 +226,7 @@ def profile_sources(
         F.lit("o_totalprice").alias("column_name"),
         F.col("failed_rows").alias("value"),
     )
-    return columns.unionByName(dups).unionByName(orphans).unionByName(mismatches)
+    return columns.unionByName(keys).unionByName(mismatches)
 
 
 def _sketch_input(df: DataFrame, column: str) -> str:

@@ -226,6 +226,65 @@ def orphan_counts(layer: Mapping[str, DataFrame], references: Sequence[Reference
     )
 
 
+def key_checks(
+    layer: Mapping[str, DataFrame], key_sets: Sequence[KeySet], references: Sequence[Reference]
+) -> DataFrame:
+    """Duplicate-key and foreign-key checks together, from one census.
+
+    Every table's key columns are read once for both kinds of check: one
+    aggregation counts rows per value of every key set and every child key,
+    and one left join attaches the parents' distinct keys. Both sides of the
+    join are partitioned by the same columns by their own aggregations, so
+    the join adds no shuffle. Counts equal those of
+    :func:`duplicate_key_counts` and :func:`orphan_counts`.
+    """
+    child_sets = [KeySet(r.check_name, r.child, r.child_columns) for r in references]
+    sets = [(ks.entity, ks.columns) for ks in key_sets] + [
+        (r.child, r.child_columns) for r in references
+    ] + [(r.parent, r.parent_columns) for r in references]
+    types = _part_types(layer, sets)
+    census = key_census(layer, list(key_sets) + child_sets, types)
+    keys = ["key_set"] + [f"k{i}" for i in range(len(types))]
+    if references:
+        parents = (
+            union_all(
+                layer[r.parent].selectExpr(
+                    f"inline(array({_key_struct(r.check_name, r.parent_columns, types)}))"
+                )
+                for r in references
+            )
+            .groupBy(*keys)
+            .agg(F.max(F.lit(True)).alias("_found"))
+        )
+        census = census.join(parents, keys, "left")
+    else:
+        census = census.withColumn("_found", F.lit(None).cast("boolean"))
+    names = [ks.name for ks in key_sets] + [r.check_name for r in references]
+    tables = [ks.entity for ks in key_sets] + [r.child for r in references]
+    details = ["key: " + ", ".join(ks.columns) for ks in key_sets] + [r.details for r in references]
+    dup_names = {ks.name for ks in key_sets}
+    values = [
+        "CASE WHEN rows > 1 THEN 1 ELSE 0 END" if name in dup_names
+        else "CASE WHEN _found IS NULL THEN rows ELSE 0 END"
+        for name in names
+    ]
+    counts = census.selectExpr(
+        *[
+            f"coalesce(sum(CASE WHEN key_set = {literal(name)} THEN {value} END), 0) AS _c{i}"
+            for i, (name, value) in enumerate(zip(names, values))
+        ]
+    )
+    return rows_from_columns(
+        counts,
+        [
+            {"check_name": literal(name), "table_name": literal(table),
+             "failed_rows": f"_c{i}", "details": literal(detail)}
+            for i, (name, table, detail) in enumerate(zip(names, tables, details))
+        ],
+        CHECK_COLUMNS,
+    )
+
+
 # ---------------------------------------------------------------- phases
 
 def check_unique(layer: Mapping[str, DataFrame], suite: Suite) -> DataFrame:

@@ -97,14 +97,19 @@ def promote_silver(
     holds every check whether or not a gate failed.
     """
     silver = conform.conform_layer(bronze, suite)
-    local = quality.validate_tables(silver, suite).withColumn("_phase", F.lit(1))
-    refs = quality.validate_references(silver, suite).withColumn("_phase", F.lit(2))
-    totals = quality.as_report(
-        reconcile.order_total_check(
-            reconcile.reconcile_order_totals(silver["orders"], silver["lineitem"]), tolerance
-        ).withColumn("details", F.lit(f"|o_totalprice - rebuilt total| > {tolerance}"))
-    ).withColumn("_phase", F.lit(2))
-    checked = _frozen(local.unionByName(refs).unionByName(totals))
+    # One census serves the key checks of both phases; the phase of each
+    # check is known from its name.
+    local_names = {ks.name for ks in suite.key_sets()} | {
+        r.check_name for r in suite.not_null_rules() + list(suite.row_rules)
+    }
+    rules = quality.row_rule_counts(silver, suite.not_null_rules() + list(suite.row_rules))
+    keys = quality.key_checks(silver, suite.key_sets(), suite.references)
+    totals = reconcile.order_total_check(
+        reconcile.reconcile_order_totals(silver["orders"], silver["lineitem"]), tolerance
+    ).withColumn("details", F.lit(f"|o_totalprice - rebuilt total| > {tolerance}"))
+    phase = F.when(F.col("check_name").isin(*sorted(local_names)), F.lit(1)).otherwise(F.lit(2))
+    checks = quality.as_report(rules.unionByName(keys).unionByName(totals))
+    checked = _frozen(checks.withColumn("_phase", phase))
     report = present(checked.drop("_phase"), "table_name", "check_name")
     failed = checked.where(~F.col("passed")).orderBy("_phase", "table_name", "check_name").collect()
     failures = [(r.check_name, r.table_name, r.failed_rows) for r in failed]

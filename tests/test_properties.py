@@ -78,6 +78,12 @@ def test_fused_checks_equal_single_checks(spark, customer_rows, order_rows, line
     for contract in SUITE.entities:
         dups = t[contract.entity].groupBy(*contract.key).count().where("count > 1").count()
         assert fused[(contract.entity, contract.unique_check_name)] == dups
+    separate = sorted(
+        quality.duplicate_key_counts(t, SUITE.key_sets())
+        .unionByName(quality.orphan_counts(t, SUITE.references)).collect()
+    )
+    combined = sorted(quality.key_checks(t, SUITE.key_sets(), SUITE.references).collect())
+    assert combined == separate
 
 
 @SETTINGS
