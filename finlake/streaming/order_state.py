@@ -16,13 +16,15 @@ from __future__ import annotations
 import json
 from collections import Counter
 from collections.abc import Iterator
-from decimal import Decimal
+from decimal import Decimal, localcontext
 
 import pandas as pd
 
 STATE_SCHEMA = "line_sum string, adding_lines long, lines long, orders string"
 DELTA_COLUMNS = ["order_year_month", "order_year", "order_month", "difference", "delta"]
 CENT = Decimal("0.01")
+# Digits kept by running sums; decimal(38,2) values need 38, with room to spare.
+PRECISION = 76
 
 
 def _flag_rows(line_sum, adding, lines, orders) -> Counter:
@@ -56,6 +58,15 @@ def update_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator
     Order rows are kept as a multiset of (stated total, date) with their
     number of copies, so repeated rows do not grow the state.
     """
+    with localcontext() as context:
+        context.prec = PRECISION
+        rows = _fold(batches, state)
+    if rows:
+        yield pd.DataFrame(rows, columns=DELTA_COLUMNS)
+
+
+def _fold(batches: Iterator[pd.DataFrame], state) -> list[tuple]:
+    """Updates the state with the new rows and returns the changed flag counts."""
     if state.exists:
         saved_sum, adding, lines, saved_orders = state.get
         line_sum = Decimal(saved_sum) if saved_sum is not None else Decimal(0)
@@ -81,6 +92,4 @@ def update_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator
     state.update((str(line_sum), adding, lines, _dump_orders(orders)))
     delta = _flag_rows(line_sum, adding, lines, orders)
     delta.subtract(before)
-    rows = [(*flag, change) for flag, change in delta.items() if change != 0]
-    if rows:
-        yield pd.DataFrame(rows, columns=DELTA_COLUMNS)
+    return [(*flag, change) for flag, change in delta.items() if change != 0]
