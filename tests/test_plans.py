@@ -54,3 +54,51 @@ def test_lineitem_scanned_twice_for_all_table_local_checks(spark):
 def test_order_measures_share_one_lineitem_aggregate(spark):
     plan = _plan(q.segment_ranking(spark, _source("seg")))
     assert plan.count("HashAggregate(keys=[l_orderkey") <= 2
+
+
+SKEW_SETTINGS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+def test_a_customer_with_a_third_of_all_orders_is_split_across_tasks(spark):
+    import tempfile
+
+    from pyspark.sql import functions as F
+
+    from finlake.operators import marts, profiling
+
+    source = f"{data_root()}/sf0.01"
+    orders = spark.read.parquet(f"{source}/order_src.parquet")
+    hot_orders = orders.withColumn(
+        "o_custkey", F.when(F.col("o_orderkey") % 3 == 0, F.lit(42)).otherwise(F.col("o_custkey"))
+    )
+    folder = tempfile.mkdtemp(prefix="finlake-skew-")
+    hot_orders.repartition(8).write.mode("overwrite").parquet(folder)
+    orders = spark.read.parquet(folder)
+    customer = spark.read.parquet(f"{source}/customer_src.parquet")
+    lines = spark.read.parquet(f"{source}/lineitem_src.parquet")
+
+    def build():
+        return {
+            "segment_order_value": marts.segment_order_value(customer, orders, lines),
+            "orphan_rows": profiling.orphan_rows(orders, customer, ["o_custkey"], ["c_custkey"]),
+        }
+
+    plain = {name: sorted(df.collect(), key=repr) for name, df in build().items()}
+    before = {key: spark.conf.get(key) for key in SKEW_SETTINGS}
+    try:
+        for key, value in SKEW_SETTINGS.items():
+            spark.conf.set(key, value)
+        for name, df in build().items():
+            rows = sorted(df.collect(), key=repr)
+            final = df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+            assert "skew=true" in final or "isSkewJoin=true" in final, name
+            assert rows == plain[name], name
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
