@@ -76,18 +76,19 @@ def _fold(batches: Iterator[pd.DataFrame], state) -> list[tuple]:
     before = _flag_rows(line_sum, adding, lines, orders)
 
     for pdf in batches:
-        for is_order, price, date, part in zip(
-            pdf["is_order"], pdf["total_price"], pdf["order_date"], pdf["line_total"]
-        ):
-            if is_order:
-                price = None if price is None or pd.isna(price) else str(price)
-                date = None if date is None or pd.isna(date) else pd.Timestamp(date).date().isoformat()
-                orders[(price, date)] += 1
-            else:
-                lines += 1
-                if part is not None and not pd.isna(part):
-                    line_sum += Decimal(part)
-                    adding += 1
+        is_order = pdf["is_order"].astype(bool)
+        placed = pdf[is_order]
+        if len(placed):
+            prices = placed["total_price"].map(lambda v: None if v is None or pd.isna(v) else str(v))
+            dates = placed["order_date"].map(
+                lambda v: None if v is None or pd.isna(v) else pd.Timestamp(v).date().isoformat()
+            )
+            orders.update(Counter(zip(prices, dates)))
+        parts = pdf.loc[~is_order, "line_total"]
+        lines += len(parts)
+        adding_parts = parts.dropna()
+        adding += len(adding_parts)
+        line_sum += sum((Decimal(v) for v in adding_parts), Decimal(0))
 
     state.update((str(line_sum), adding, lines, _dump_orders(orders)))
     delta = _flag_rows(line_sum, adding, lines, orders)
