@@ -506,7 +506,7 @@ def stream_mismatch_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the order and line feeds to the end and returns the published series."""
     root = new_run_folder(spark, "stream_mismatch_trend")
     orders, lines = mismatch_trend.stream_sources(
-        spark,
+        mismatch_trend.stream_session(spark),
         mismatch_trend.file_pattern(source_path(source_dir, "order_src")),
         mismatch_trend.file_pattern(source_path(source_dir, "lineitem_src")),
     )

@@ -47,14 +47,13 @@ def stamp_lineage(
 def shared_folder(spark: SparkSession) -> str:
     """The cluster's shared folder for job state, from ``spark.checkpoint.dir``.
 
-    When the session names none, one is chosen under the SQL warehouse and
-    set as the session's checkpoint folder.
+    When the cluster names none (and no checkpoint folder was set on the
+    context), one is chosen under the SQL warehouse and set on the context.
     """
-    folder = spark.conf.get("spark.checkpoint.dir", None)
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         folder = f"{warehouse.rstrip('/')}/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", folder)
         spark.sparkContext.setCheckpointDir(folder)
     return folder.rstrip("/")
 

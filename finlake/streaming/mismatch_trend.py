@@ -190,6 +190,21 @@ def file_pattern(path: str) -> str:
     return f"{path[:-1]}[{path[-1]}]"
 
 
+def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
+    """A session for the stream with its own number of state partitions.
+
+    The per-order state is split into ``spark.sql.shuffle.partitions``
+    partitions, fixed when the stream first starts. This returns a new
+    session (same cluster and catalog, separate SQL settings) with that
+    number set, by default to the cluster's parallelism, leaving the
+    caller's session unchanged.
+    """
+    session = spark.newSession()
+    partitions = state_partitions or spark.sparkContext.defaultParallelism
+    session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    return session
+
+
 def stream_sources(spark: SparkSession, orders_path: str, lines_path: str, files_per_batch: int | None = None):
     """Streams over order and line files (folders or patterns), with their stored schemas."""
     def read(path: str) -> DataFrame:
