@@ -9,6 +9,8 @@ their writes and return their report.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -39,7 +41,7 @@ from finlake.streaming import mismatch_trend
 SUITE = finance_suite()
 
 
-def _src(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
+def _src(spark: SparkSession, source_dir: str) -> Mapping[str, DataFrame]:
     return read_sources(spark, source_dir)
 
 
@@ -455,7 +457,7 @@ def _lake(spark: SparkSession, source_dir: str) -> Lakehouse:
     return Lakehouse(lakehouse_folder(spark, source_dir))
 
 
-def _bronze_in_memory(sources: dict[str, DataFrame]) -> dict[str, DataFrame]:
+def _bronze_in_memory(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {e: stamp_lineage(df, SUITE.entity(e).source_table) for e, df in sources.items()}
 
 
