@@ -25,6 +25,9 @@ DELTA_COLUMNS = ["order_year_month", "order_year", "order_month", "difference",
 CENT = Decimal("0.01")
 # Digits kept by running sums; decimal(38,2) values need 38, with room to spare.
 PRECISION = 76
+# Batches of one order up to this many rows are folded row by row; larger
+# ones (a hot order key) with pandas operations.
+SMALL_BATCH = 64
 
 
 def _flag_rows(line_sum, adding, lines, orders) -> Counter:
@@ -44,6 +47,14 @@ def _flag_rows(line_sum, adding, lines, orders) -> Counter:
     return flags
 
 
+def _price(value) -> str | None:
+    return None if value is None or pd.isna(value) else str(value)
+
+
+def _date(value) -> str | None:
+    return None if value is None or pd.isna(value) else pd.Timestamp(value).date().isoformat()
+
+
 def _load_orders(saved: str) -> Counter:
     return Counter({(price, date): copies for price, date, copies in json.loads(saved)})
 
@@ -76,14 +87,21 @@ def _fold(batches: Iterator[pd.DataFrame], state) -> list[tuple]:
     before = _flag_rows(line_sum, adding, lines, orders)
 
     for pdf in batches:
+        if len(pdf) <= SMALL_BATCH:
+            for is_order, price, date, part in zip(
+                pdf["is_order"], pdf["total_price"], pdf["order_date"], pdf["line_total"]
+            ):
+                if is_order:
+                    orders[(_price(price), _date(date))] += 1
+                else:
+                    lines += 1
+                    if part is not None and not pd.isna(part):
+                        line_sum += Decimal(part)
+                        adding += 1
+            continue
         is_order = pdf["is_order"].astype(bool)
         placed = pdf[is_order]
-        if len(placed):
-            prices = placed["total_price"].map(lambda v: None if v is None or pd.isna(v) else str(v))
-            dates = placed["order_date"].map(
-                lambda v: None if v is None or pd.isna(v) else pd.Timestamp(v).date().isoformat()
-            )
-            orders.update(Counter(zip(prices, dates)))
+        orders.update(Counter(zip(placed["total_price"].map(_price), placed["order_date"].map(_date))))
         parts = pdf.loc[~is_order, "line_total"]
         lines += len(parts)
         adding_parts = parts.dropna()

@@ -88,3 +88,18 @@ def test_emitted_changes_add_up_to_the_whole_order(events, data):
                 total[(row.order_year_month, year, month, row.difference)] += row.delta
     total = Counter({k: v for k, v in total.items() if v != 0})
     assert total == _expected(events)
+
+
+@settings(max_examples=30, deadline=None)
+@given(st.lists(st.one_of(order_event, line_event), min_size=1, max_size=6),
+       st.integers(min_value=order_state.SMALL_BATCH + 1, max_value=400))
+def test_large_batches_of_one_order_fold_like_small_ones(pattern, copies):
+    events = (pattern * (copies // len(pattern) + 1))[:copies]
+    state = MemoryState()
+    total = Counter()
+    for frame in order_state.update_order((1,), iter([_batch(events)]), state):
+        for row in frame.itertuples(index=False):
+            year = None if pd.isna(row.order_year) else int(row.order_year)
+            month = None if pd.isna(row.order_month) else int(row.order_month)
+            total[(row.order_year_month, year, month, row.difference)] += row.delta
+    assert Counter({k: v for k, v in total.items() if v != 0}) == _expected(events)
