@@ -47,14 +47,23 @@ def order_line_measures(lineitem: DataFrame) -> DataFrame:
     )
 
 
-def order_revenue(lineitem: DataFrame) -> DataFrame:
-    """Net revenue per order key, whether or not the order exists."""
-    return order_line_measures(lineitem).select(
+def order_revenue(lineitem: DataFrame, measures: DataFrame | None = None) -> DataFrame:
+    """Net revenue per order key, whether or not the order exists.
+
+    ``measures`` may pass an already computed :func:`order_line_measures`.
+    """
+    measures = order_line_measures(lineitem) if measures is None else measures
+    return measures.select(
         "l_orderkey", F.col("order_net_revenue").cast(NET).alias("order_net_revenue")
     )
 
 
-def customer_revenue(customer: DataFrame, orders: DataFrame, lineitem: DataFrame) -> DataFrame:
+def customer_revenue(
+    customer: DataFrame,
+    orders: DataFrame,
+    lineitem: DataFrame,
+    measures: DataFrame | None = None,
+) -> DataFrame:
     """Net revenue, order count and average order value per customer.
 
     Every order row counts, with revenue 0 when it has no (non-NULL) lines;
@@ -63,7 +72,7 @@ def customer_revenue(customer: DataFrame, orders: DataFrame, lineitem: DataFrame
     together, so identical repeated customer rows count their orders once per
     copy.
     """
-    revenue = order_revenue(lineitem)
+    revenue = order_revenue(lineitem, measures)
     per_order = orders.select("o_orderkey", "o_custkey").join(
         revenue, F.col("o_orderkey") == F.col("l_orderkey"), "left"
     )
@@ -102,7 +111,12 @@ def _year_bounds(year: int):
     return (F.col("o_orderdate") >= F.lit(start)) & (F.col("o_orderdate") < F.lit(end))
 
 
-def yearly_revenue(orders: DataFrame, lineitem: DataFrame, year: int | None = None) -> DataFrame:
+def yearly_revenue(
+    orders: DataFrame,
+    lineitem: DataFrame,
+    year: int | None = None,
+    measures: DataFrame | None = None,
+) -> DataFrame:
     """Gross, net and tax-inclusive revenue per order year (not ship year).
 
     Each line is matched with every order row of equal key; lines without an
@@ -111,7 +125,7 @@ def yearly_revenue(orders: DataFrame, lineitem: DataFrame, year: int | None = No
     """
     chosen = orders if year is None else orders.where(_year_bounds(year))
     dated = chosen.select("o_orderkey", F.year("o_orderdate").alias("year"))
-    measures = order_line_measures(lineitem).select(
+    measures = (order_line_measures(lineitem) if measures is None else measures).select(
         "l_orderkey", "gross_revenue", "order_net_revenue", "tax_inclusive_revenue"
     )
     joined = dated.join(measures, F.col("o_orderkey") == F.col("l_orderkey"))
@@ -150,14 +164,17 @@ def supplier_performance(supplier: DataFrame, lineitem: DataFrame) -> DataFrame:
 
 
 def segment_order_value(
-    customer: DataFrame, orders: DataFrame, lineitem: DataFrame
+    customer: DataFrame,
+    orders: DataFrame,
+    lineitem: DataFrame,
+    measures: DataFrame | None = None,
 ) -> DataFrame:
     """Average order value and distinct order count per (order year, segment).
 
     Only orders that have lines and a matching customer count; segments are
     compared exactly as stored. The mean ignores orders whose revenue is NULL.
     """
-    revenue = order_revenue(lineitem)
+    revenue = order_revenue(lineitem, measures)
     lined = orders.select(
         "o_orderkey", "o_custkey", F.year("o_orderdate").alias("year")
     ).join(revenue, F.col("o_orderkey") == F.col("l_orderkey"))

@@ -135,15 +135,18 @@ def promote_silver(
 
 # ------------------------------------------------------------------ gold
 
-def build_marts(silver: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
+def build_marts(
+    silver: Mapping[str, DataFrame], measures: DataFrame | None = None
+) -> dict[str, DataFrame]:
+    """The four marts; ``measures`` (per-order line measures) may be shared by three."""
     customer, orders, lines, supplier = (
         silver["customer"], silver["orders"], silver["lineitem"], silver["supplier"]
     )
     return {
-        "customer_revenue": marts.customer_revenue(customer, orders, lines),
-        "yearly_revenue": marts.yearly_revenue(orders, lines),
+        "customer_revenue": marts.customer_revenue(customer, orders, lines, measures),
+        "yearly_revenue": marts.yearly_revenue(orders, lines, measures=measures),
         "supplier_performance": marts.supplier_performance(supplier, lines),
-        "segment_order_value": marts.segment_order_value(customer, orders, lines),
+        "segment_order_value": marts.segment_order_value(customer, orders, lines, measures),
     }
 
 
@@ -155,11 +158,16 @@ def publish_gold(
 ) -> JobResult:
     """Builds the four marts, gates on cross-layer revenue, writes them, compares counts.
 
-    Each mart is evaluated once: it is persisted (memory, spilling to disk)
-    for the gate, the expected count and the write, then released. A lost
-    executor only means its partitions are recomputed from lineage.
+    Lines are aggregated by order once for the three order-based marts, and
+    each mart is evaluated once: both are persisted (memory, spilling to
+    disk) for the gate, the expected counts and the writes, then released.
+    A lost executor only means its partitions are recomputed from lineage.
     """
-    built = {name: df.persist(StorageLevel.MEMORY_AND_DISK) for name, df in build_marts(silver).items()}
+    measures = marts.order_line_measures(silver["lineitem"]).persist(StorageLevel.MEMORY_AND_DISK)
+    built = {
+        name: df.persist(StorageLevel.MEMORY_AND_DISK)
+        for name, df in build_marts(silver, measures).items()
+    }
     try:
         layers = _frozen(
             reconcile.reconcile_layers(
@@ -191,6 +199,7 @@ def publish_gold(
     finally:
         for df in built.values():
             df.unpersist()
+        measures.unpersist()
 
 
 # ------------------------------------------------------------------ monitoring
