@@ -44,7 +44,7 @@ o AS (
 SELECT c.c_custkey, c.c_name, c.c_mktsegment,
        coalesce(sum(o.rev), 0) AS total_net_revenue,
        count(o.o_orderkey) AS total_orders,
-       coalesce(avg(o.rev), 0) AS avg_order_value
+       coalesce(CAST(sum(o.rev) AS DOUBLE) / count(o.rev), 0) AS avg_order_value
 FROM customer_src c LEFT JOIN o ON c.c_custkey = o.o_custkey
 GROUP BY c.c_custkey, c.c_name, c.c_mktsegment
 """
@@ -61,7 +61,7 @@ GROUP BY 1 ORDER BY 1 NULLS FIRST
 SUPPLIER_PERFORMANCE = f"""
 SELECT s.s_suppkey, s.s_name,
        coalesce(sum({NET}), 0) AS supplier_net_revenue,
-       coalesce(avg(l.l_discount), 0) AS avg_discount
+       coalesce(CAST(sum(l.l_discount) AS DOUBLE) / count(l.l_discount), 0) AS avg_discount
 FROM supplier_src s LEFT JOIN lineitem_src l ON l.l_suppkey = s.s_suppkey
 GROUP BY s.s_suppkey, s.s_name
 """
@@ -73,7 +73,8 @@ o AS (
   FROM order_src o JOIN orev ON o.o_orderkey = orev.l_orderkey
 )
 SELECT CAST(o.y AS INTEGER) AS year, c.c_mktsegment,
-       avg(o.rev) AS avg_order_value, count(DISTINCT o.o_orderkey) AS order_count
+       CAST(sum(o.rev) AS DOUBLE) / count(o.rev) AS avg_order_value,
+       count(DISTINCT o.o_orderkey) AS order_count
 FROM o JOIN customer_src c ON o.o_custkey = c.c_custkey
 GROUP BY 1, 2 ORDER BY 1 NULLS FIRST, 2 NULLS FIRST
 """
@@ -161,13 +162,13 @@ SELECT 'Net of Discount & Tax', net_revenue_discount_tax FROM ({REVENUE_FOR_YEAR
 """
 
 DASHBOARD_SEGMENT_TREND = f"""
-SELECT c_mktsegment, year, avg(avg_order_value) AS avg_order_value
+SELECT c_mktsegment, year, sum(avg_order_value) / count(avg_order_value) AS avg_order_value
 FROM ({SEGMENT_ORDER_VALUE}) GROUP BY c_mktsegment, year
 """
 
 DASHBOARD_TOP_SUPPLIERS = f"""
 SELECT s_name AS supplier_name, sum(supplier_net_revenue) AS total_revenue,
-       avg(avg_discount) AS avg_discount
+       sum(avg_discount) / count(avg_discount) AS avg_discount
 FROM ({TOP_SUPPLIERS}) GROUP BY s_name
 """
 
