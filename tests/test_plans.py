@@ -19,6 +19,10 @@ def test_top_k_uses_a_bounded_heap_not_a_global_sort(spark):
     assert "TakeOrderedAndProject" in plan
 
 
+def test_rank_filter_is_a_window_group_limit(spark):
+    assert "WindowGroupLimit" in _plan(q.segment_leaders(spark, _source("leaders")))
+
+
 def test_batch_queries_run_no_python(spark):
     for query in (q.customer_revenue, q.validate_tables, q.validate_references,
                   q.profile_sources, q.alert_drill, q.approx_column_profile):
