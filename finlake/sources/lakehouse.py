@@ -137,7 +137,7 @@ class Lakehouse:
     def _register(self, spark: SparkSession, layer: str, name: str) -> None:
         namespace = self.namespace(layer)
         table = self.table_name(layer, name)
-        path = self.path(layer, name)
+        path = self.path(layer, name).replace("\\", "\\\\").replace("'", "\\'")
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
         if spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")

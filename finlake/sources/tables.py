@@ -45,7 +45,7 @@ def register_source(spark: SparkSession, source_dir: str, table: str) -> str:
     if key not in _REGISTERED:
         if not spark.catalog.tableExists(name):
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
-            path = source_path(source_dir, table).replace("'", "\\'")
+            path = source_path(source_dir, table).replace("\\", "\\\\").replace("'", "\\'")
             spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
         _REGISTERED.add(key)
     return name
