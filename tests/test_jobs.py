@@ -104,3 +104,19 @@ def test_ingest_stamps_one_load_time(spark):
     bronze = lake.read(spark, jobs.BRONZE, "lineitem")
     stamps = {(r._ingested_at, r._source_table) for r in bronze.collect()}
     assert stamps == {(when, "lineitem_src")}
+
+
+def test_written_layers_and_sources_are_queryable_by_name(spark):
+    from finlake.sources import read_catalog_sources
+    from finlake.sources.tables import source_namespace
+
+    folder = f"{data_root()}/sf0.001"
+    sources = read_sources(spark, folder)
+    counts = {entity: df.count() for entity, df in sources.items()}
+    by_name = read_catalog_sources(spark, source_namespace(folder))
+    assert {entity: df.count() for entity, df in by_name.items()} == counts
+
+    lake = _lake("named")
+    jobs.ingest_bronze(sources, lake, SUITE)
+    landed = spark.sql(f"SELECT count(*) AS n FROM {lake.table_name(jobs.BRONZE, 'lineitem')}")
+    assert landed.first().n == counts["lineitem"]
