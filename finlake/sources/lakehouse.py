@@ -15,8 +15,10 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import threading
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,6 +28,9 @@ from finlake.functions.rows import union_all
 
 LINEAGE_COLUMNS = ("_ingested_at", "_source_table")
 
+# Catalog changes (create, relocate, refresh) are made one at a time.
+_CATALOG_LOCK = threading.Lock()
+
 
 def stamp_lineage(
     df: DataFrame, source_table: str, ingested_at: dt.datetime | None = None
@@ -104,9 +109,20 @@ class Lakehouse:
             self._register(df.sparkSession, layer, name)
         return int(observation.get["rows"])
 
-    def write_layer(self, tables: Mapping[str, DataFrame], layer: str) -> dict[str, int]:
-        """Overwrites every table of ``tables`` in ``layer``; returns rows written per table."""
-        return {name: self.overwrite(df, layer, name) for name, df in tables.items()}
+    def write_layer(
+        self, tables: Mapping[str, DataFrame], layer: str, parallelism: int = 4
+    ) -> dict[str, int]:
+        """Overwrites every table of ``tables`` in ``layer``; returns rows written per table.
+
+        Up to ``parallelism`` tables are written at once as independent Spark
+        jobs, so the writes of small tables overlap with that of a large one.
+        """
+        workers = max(1, min(parallelism, len(tables)))
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            futures = {
+                name: pool.submit(self.overwrite, df, layer, name) for name, df in tables.items()
+            }
+            return {name: future.result() for name, future in futures.items()}
 
     def written_counts(self, spark: SparkSession, layer: str, written: Mapping[str, int],
                        expected: str = "expected_count", actual: str = "written_count") -> DataFrame:
@@ -138,6 +154,10 @@ class Lakehouse:
         namespace = self.namespace(layer)
         table = self.table_name(layer, name)
         path = self.path(layer, name).replace("\\", "\\\\").replace("'", "\\'")
+        with _CATALOG_LOCK:
+            self._register_locked(spark, namespace, table, path)
+
+    def _register_locked(self, spark: SparkSession, namespace: str, table: str, path: str) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
         if spark.catalog.tableExists(table):
             spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
