@@ -13,18 +13,23 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """The same rows, kept in the shared checkpoint folder, so that a lost executor costs no earlier work.
+def shared_folder(spark: SparkSession) -> str:
+    """The session's `spark.checkpoint.dir`, which all executors see.
 
-    The folder is the session's `spark.checkpoint.dir`. Only a local session
-    may do without: it gets a temporary one.
+    Only a local session may do without: it gets a temporary folder.
     """
-    context = df.sparkSession.sparkContext
+    context = spark.sparkContext
     if not context.getCheckpointDir():
         folder = context.getConf().get("spark.checkpoint.dir")
         if not folder and not re.fullmatch(r"local(\[[^]]*\])?", context.master):
             raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="checkpoints-"))
+    return context.getCheckpointDir()
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """The same rows, kept in the shared folder, so that a lost executor costs no earlier work."""
+    shared_folder(df.sparkSession)
     return df.checkpoint()
 
 
