@@ -14,6 +14,7 @@ import numpy as np
 import pyarrow as pa
 
 PIECE_BYTES = 1 << 20
+ENDING = 4
 
 _random = np.random.default_rng(20240501)
 _BYTE_VALUES = _random.integers(1, 1 << 63, 256, dtype=np.uint64)
@@ -53,6 +54,12 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
     The words of row `first + r` are hashes[bounds[r]:bounds[r + 1]]. A null
     text has no words.
     """
+    for first, hashes, _, bounds in words_and_endings(texts):
+        yield first, hashes, bounds
+
+
+def words_and_endings(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """As hashed_words, with a hash of each word's last ENDING bytes after its own."""
     column = as_bytes(texts)
     if not len(column):
         return
@@ -66,9 +73,9 @@ def hashed_words(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]
         first = last
 
 
-def _hash_piece(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _hash_piece(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if not len(data):
-        return np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
+        return np.empty(0, np.uint64), np.empty(0, np.uint64), np.zeros(len(offsets), np.int64)
     inside = _IN_WORD[data]
     edge = np.empty(len(data) + 1, dtype=bool)
     edge[1:-1] = inside[1:] != inside[:-1]
@@ -81,8 +88,10 @@ def _hash_piece(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     starts, stops = marks[::2], marks[1::2]
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), out=sums[1:])
-    hashes = mixed((sums[stops] - sums[starts]) * _power_table(_INVERSE, len(data))[starts])
-    return hashes, np.searchsorted(starts, offsets)
+    back = _power_table(_INVERSE, len(data))
+    tails = np.maximum(starts, stops - ENDING)
+    hashes, endings = (mixed((sums[stops] - sums[at]) * back[at]) for at in (starts, tails))
+    return hashes, endings, np.searchsorted(starts, offsets)
 
 
 def runs_of_three(hashes: np.ndarray) -> np.ndarray:
