@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from finlake.llm.language_id import fold
 from finlake.llm.tables import cut_lineage, read_table
-from finlake.llm.words import words_and_endings
+from finlake.llm.words import in_slices, words_and_endings
 
 #: Word types: the end of a text, the most frequent words, and classes of endings for all others.
 FREQUENT, ENDINGS = 1500, 1000
@@ -69,7 +69,7 @@ def _with_ends(values: np.ndarray, bounds: np.ndarray, end: int) -> np.ndarray:
 
 
 def _counted_words(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         for _, words, endings, _ in words_and_endings(batch["text"]):
             distinct, first, counts = np.unique(words.view(np.int64), return_index=True, return_counts=True)
             types = (1 + FREQUENT + endings[first] % np.uint64(ENDINGS)).astype(np.int32)
@@ -132,7 +132,7 @@ def fit_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     frequent, frequent_types = top[places], 1 + places
 
     def type_pairs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in in_slices(batches):
             for _, _, types, bounds in _typed(batch["text"], frequent, frequent_types):
                 ended = _with_ends(types, bounds, 0)
                 pairs, counts = np.unique(np.concatenate([[0], ended[:-1]]) * TYPES + ended, return_counts=True)
@@ -170,7 +170,7 @@ def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFra
     def scored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         m = shared.value
         logs = np.log10(m.known_counts + ADDED)
-        for batch in batches:
+        for batch in in_slices(batches):
             for first, hashes, types, bounds in _typed(batch["text"], m.frequent, m.frequent_types):
                 n = len(bounds) - 1
                 rows = np.repeat(np.arange(n), np.diff(bounds))

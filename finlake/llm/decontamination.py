@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
 from finlake.llm.tables import cut_lineage, read_table
-from finlake.llm.words import as_bytes
+from finlake.llm.words import as_bytes, in_slices
 
 #: Words of a benchmark passage; an item of fewer words is a passage as a whole.
 WINDOW = 13
@@ -181,7 +181,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 def _scan(automaton):
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         passages = automaton.value.passages
-        for batch in batches:
+        for batch in in_slices(batches):
             spans, items, sizes = [], [], []
             for text, before, known in zip(as_bytes(batch["text"]), batch["hit_spans"], batch["hit_items"], strict=True):
                 words = words_of(text.as_py())
@@ -218,7 +218,7 @@ def without_spans(text: str, spans: list[list[int]]) -> str:
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = batch["text"].to_pylist()
         for row, spans in enumerate(batch["hit_spans"]):
             if long := [span for span in spans.as_py() if span[1] - span[0] >= LONG_SPAN]:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from finlake.llm.recurring import BROADCAST_SITES, recurring_parts
 from finlake.llm.tables import broadcast_if_small, read_table
+from finlake.llm.words import in_slices
 
 #: A subtree is template when this many different pages of a host hold it, and more than this share of them.
 TEMPLATE_PAGES = 5
@@ -177,7 +178,7 @@ def _add_blocks(top: Element, blocks: list[str]) -> None:
 
 def _subtree_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(site, part, identity) of each page's subtrees; pages with the same first heading or title count as one."""
-    for batch in batches:
+    for batch in in_slices(batches):
         rows, parts, identities = [], [], []
         for row, page in enumerate(batch["html"].to_pylist()):
             elements = hash_subtrees(parse(page or ""))
@@ -190,7 +191,7 @@ def _subtree_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _texts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = [main_text(page or "", template or ()) for page, template in zip(batch["html"].to_pylist(), batch["recurring"].to_pylist(), strict=True)]
         yield pa.RecordBatch.from_arrays([batch["row"], pa.array(texts, pa.string())], ["row", "text"])
 

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlake.llm.tables import cut_lineage, read_table
+from finlake.llm.words import in_slices
 
 UNKNOWN = "und"
 #: Buckets that the n-grams of one to three bytes are hashed to.
@@ -120,18 +121,16 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_cosine: float
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for whole in batches:
-            for start in range(0, len(whole), 500):
-                batch = whole.slice(start, 500)
-                texts = batch["text"].to_pylist()
-                lettered = [row for row, text in enumerate(texts) if text and _LETTER.search(text)]
-                languages, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
-                if lettered:
-                    names, cosines = shared.value.nearest(np.stack([ngram_counts(texts[row]) for row in lettered]))
-                    scores[lettered] = cosines
-                    for row, name, cosine in zip(lettered, names, cosines, strict=True):
-                        languages[row] = name if cosine >= min_cosine else UNKNOWN
-                yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], pa.array(languages), pa.array(scores)], ["row", "text", "lang_pred", "score"])
+        for batch in in_slices(batches, 500):
+            texts = batch["text"].to_pylist()
+            lettered = [row for row, text in enumerate(texts) if text and _LETTER.search(text)]
+            languages, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            if lettered:
+                names, cosines = shared.value.nearest(np.stack([ngram_counts(texts[row]) for row in lettered]))
+                scores[lettered] = cosines
+                for row, name, cosine in zip(lettered, names, cosines, strict=True):
+                    languages[row] = name if cosine >= min_cosine else UNKNOWN
+            yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], pa.array(languages), pa.array(scores)], ["row", "text", "lang_pred", "score"])
 
     packed = own.select(F.struct(*rest).alias("row"), "text")
     schema = f"row {packed.schema['row'].dataType.simpleString()}, text string, lang_pred string, score double"

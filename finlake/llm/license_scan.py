@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.llm.tables import read_table
+from finlake.llm.words import in_slices
 
 #: Notices by which authors put a work under a license, by SPDX identifier.
 NOTICES = [
@@ -144,7 +145,7 @@ def scan_licenses(docs: DataFrame, notices: list[tuple[str, str]] = NOTICES, min
 
     def scan(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kind = pa.list_(pa.struct([("license", pa.string()), ("coverage", pa.float64()), ("first_word", pa.int64()), ("end_word", pa.int64())]))
-        for batch in batches:
+        for batch in in_slices(batches):
             found = [[dict(zip(("license", "coverage", "first_word", "end_word"), f, strict=True)) for f in scanner.licenses(text or "")] for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(found, kind)], ["doc_id", "licenses"])
 

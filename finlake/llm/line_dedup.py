@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from finlake.llm.tables import read_table
-from finlake.llm.words import as_bytes, runs_of_three
+from finlake.llm.words import as_bytes, in_slices, runs_of_three
 
 WINDOW = 3
 #: A line ends after each of these.
@@ -56,7 +56,7 @@ def covered_lines(n_lines: int, worded: np.ndarray, windows: np.ndarray, repeate
 
 
 def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         found = [np.unique(windows_of(lines_of(text.as_py()))[1]) for text in as_bytes(batch["text"])]
         sizes = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
         at = np.repeat(batch["at"].to_numpy(), sizes)
@@ -64,7 +64,7 @@ def _window_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _without_repeats(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         texts, counts = batch["text"].to_pylist(), []
         for row, repeated in enumerate(batch["repeated"]):
             lines = lines_of((texts[row] or "").encode())

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from finlake.llm.components import connected_components
 from finlake.llm.tables import broadcast_if_small, cut_lineage, read_table
-from finlake.llm.words import hashed_words, runs_of_three
+from finlake.llm.words import hashed_words, in_slices, runs_of_three
 
 #: Links have 100 * common runs >= MIN_PERCENT * all runs.
 MIN_PERCENT = 85
@@ -64,7 +64,7 @@ def fingerprint(runs: np.ndarray) -> bytes:
 
 
 def _signed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         found = [(len(runs), fingerprint(runs), signature(runs)) if len(runs) else (0, None, None) for _, runs in run_sets(batch["text"])]
         sizes, prints, signatures = ([f[k] for f in found] for k in range(3))
         arrays = [batch["doc_id"], batch["text_hash"], pa.array(sizes, pa.int64()), pa.array(prints, pa.binary()), pa.array(signatures, pa.binary())]
@@ -142,7 +142,7 @@ def linked_sets(ids: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int,
 
 
 def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch in in_slices(batches):
         prints = batch["fingerprint"].to_pylist()
         found = [(row, runs.tobytes()) for row, runs in run_sets(batch["text"]) if fingerprint(runs) == prints[row]]
         rows = pa.array([row for row, _ in found], pa.int64())

@@ -22,7 +22,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from finlake.llm.recurring import BROADCAST_SITES, recurring_parts
 from finlake.llm.tables import broadcast_if_small, read_table
-from finlake.llm.words import as_bytes, hashed_words, runs_of_three
+from finlake.llm.words import as_bytes, hashed_words, in_slices, runs_of_three
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -68,7 +68,7 @@ def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     The identity is the smallest hash among the text's three-word runs, which
     copies and near copies nearly always share.
     """
-    for batch in batches:
+    for batch in in_slices(batches):
         texts = as_bytes(batch["text"])
         identity = np.zeros(len(batch), dtype=np.int64)
         for first, words, bounds in hashed_words(batch["text"]):
@@ -85,7 +85,7 @@ def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each document with its measures, the words that recurring lines held and the text without these lines."""
-    for batch in batches:
+    for batch in in_slices(batches):
         texts, found = batch["text"].to_pylist(), []
         for row, recurring in enumerate(batch["recurring"].to_pylist()):
             text = texts[row] or ""

@@ -8,12 +8,12 @@ size, and a text longer than a piece gets a piece of its own.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 
-PIECE_BYTES = 1 << 20
+PIECE_BYTES = 1 << 18
 ENDING = 4
 
 _random = np.random.default_rng(20240501)
@@ -43,6 +43,13 @@ def _power_table(base: int, length: int) -> np.ndarray:
     return _powers[base][:length]
 
 
+def in_slices(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """The batches cut small, so that few texts at a time stand in a task's memory as Python objects."""
+    for batch in batches:
+        for start in range(0, len(batch), rows):
+            yield batch.slice(start, rows)
+
+
 def as_bytes(texts: pa.Array) -> pa.Array:
     """UTF-8 bytes of a text column; null counts as empty."""
     return texts.fill_null("").cast(pa.binary())
