@@ -23,13 +23,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.finance import ORDER_TOTAL_TOLERANCE
-from finlake.functions.rows import present
+from finlake.functions.rows import present, union_all
 from finlake.model import Suite
 from finlake.operators import conform, marts, monitoring, profiling, quality, reconcile
 from finlake.sources.lakehouse import Lakehouse, stamp_lineage
 
 BRONZE, SILVER, GOLD, MONITORING = "bronze", "silver", "gold", "monitoring"
-TREND_TABLE = "order_total_trend"
+TREND_TABLE = "order_mismatch_monthly_trend"
 MARTS = ("customer_revenue", "yearly_revenue", "supplier_performance", "segment_order_value")
 
 
@@ -72,9 +72,14 @@ def ingest_bronze(
         entity: stamp_lineage(df, suite.entity(entity).source_table, stamp)
         for entity, df in sources.items()
     }
-    written = lake.write_layer(bronze, BRONZE)
+    lake.write_layer(bronze, BRONZE)
     spark = SparkSession.active()
-    counts = _frozen(lake.written_counts(spark, BRONZE, written, "source_count", "bronze_count"))
+    # Counted apart from the write, so that a row lost on the way shows.
+    arrived = {row["table_name"]: row["n"] for row in union_all(
+        df.agg(F.count(F.lit(1)).alias("n")).select(F.lit(entity).alias("table_name"), "n")
+        for entity, df in sources.items()
+    ).collect()}
+    counts = _frozen(lake.written_counts(spark, BRONZE, arrived, "source_count", "bronze_count"))
     passed = counts.where(F.col("difference") != 0).isEmpty()
     return JobResult("ingest_bronze", passed, counts, extras={"ingested_at": stamp})
 
@@ -84,6 +89,33 @@ def ingest_bronze(
 TABLE_LOCAL_PHASE = "table-local"
 
 
+def validate_silver(
+    silver: Mapping[str, DataFrame], suite: Suite, tolerance: Decimal = ORDER_TOTAL_TOLERANCE
+) -> DataFrame:
+    """The report of all checks with its gate: 1 for table-local ones, 2 for the others."""
+    # One census serves the key checks of both gates; the gate of each check
+    # is known from its name.
+    local_names = {ks.name for ks in suite.key_sets()} | {
+        r.check_name for r in suite.not_null_rules() + list(suite.row_rules)
+    }
+    rules = quality.row_rule_counts(silver, suite.not_null_rules() + list(suite.row_rules))
+    keys = quality.key_checks(silver, suite.key_sets(), suite.references)
+    totals = reconcile.order_total_check(
+        reconcile.reconcile_order_totals(silver["orders"], silver["lineitem"]), tolerance
+    ).withColumn("details", F.lit(f"|o_totalprice - rebuilt total| > {tolerance}"))
+    gate = F.when(F.col("check_name").isin(*sorted(local_names)), F.lit(1)).otherwise(F.lit(2))
+    checks = quality.as_report(rules.unionByName(keys).unionByName(totals))
+    return _frozen(checks.withColumn("_phase", gate))
+
+
+def failed_gate(checked: DataFrame) -> DataFrame:
+    """The failed checks of the first gate that has any, of a report by :func:`validate_silver`."""
+    failed = checked.where(~F.col("passed"))
+    first = failed.agg(F.min("_phase").alias("gate"))
+    rows = failed.join(F.broadcast(first), F.col("_phase") == F.col("gate"))
+    return rows.select("gate", "check_name", "table_name", "failed_rows")
+
+
 def promote_silver(
     bronze: Mapping[str, DataFrame],
     lake: Lakehouse,
@@ -97,19 +129,7 @@ def promote_silver(
     holds every check whether or not a gate failed.
     """
     silver = conform.conform_layer(bronze, suite)
-    # One census serves the key checks of both phases; the phase of each
-    # check is known from its name.
-    local_names = {ks.name for ks in suite.key_sets()} | {
-        r.check_name for r in suite.not_null_rules() + list(suite.row_rules)
-    }
-    rules = quality.row_rule_counts(silver, suite.not_null_rules() + list(suite.row_rules))
-    keys = quality.key_checks(silver, suite.key_sets(), suite.references)
-    totals = reconcile.order_total_check(
-        reconcile.reconcile_order_totals(silver["orders"], silver["lineitem"]), tolerance
-    ).withColumn("details", F.lit(f"|o_totalprice - rebuilt total| > {tolerance}"))
-    phase = F.when(F.col("check_name").isin(*sorted(local_names)), F.lit(1)).otherwise(F.lit(2))
-    checks = quality.as_report(rules.unionByName(keys).unionByName(totals))
-    checked = _frozen(checks.withColumn("_phase", phase))
+    checked = validate_silver(silver, suite, tolerance)
     report = present(checked.drop("_phase"), "table_name", "check_name")
     failed = checked.where(~F.col("passed")).orderBy("_phase", "table_name", "check_name").collect()
     failures = [(r.check_name, r.table_name, r.failed_rows) for r in failed]

@@ -31,7 +31,7 @@ from finlake.plans import jobs
 from finlake.sources import (
     Lakehouse,
     lakehouse_folder,
-    new_run_folder,
+    lakehouse_of,
     read_sources,
     source_path,
     stamp_lineage,
@@ -454,7 +454,7 @@ def alert_drill(spark: SparkSession, source_dir: str) -> DataFrame:
 # ------------------------------------------------------------------ jobs
 
 def _lake(spark: SparkSession, source_dir: str) -> Lakehouse:
-    return Lakehouse(lakehouse_folder(spark, source_dir))
+    return lakehouse_of(spark, source_dir)
 
 
 def _bronze_in_memory(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
@@ -475,6 +475,12 @@ def reconcile_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile.reconcile_schemas(spark, sources, landed)
 
 
+def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The failed checks of the first gate that stops a promotion; no rows when all pass."""
+    silver = conform.conform_layer(_src(spark, source_dir), SUITE)
+    return jobs.failed_gate(jobs.validate_silver(silver, SUITE))
+
+
 def promote_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 50-check validation report; silver is written only when every gate passes."""
     bronze = _bronze_in_memory(_src(spark, source_dir))
@@ -506,7 +512,7 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_mismatch_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the order and line feeds to the end and returns the published series."""
-    root = new_run_folder(spark, "stream_mismatch_trend")
+    root = f"{lakehouse_folder(spark, source_dir)}/stream_mismatch_trend"  # a restart finds its progress here
     orders, lines = mismatch_trend.stream_sources(
         mismatch_trend.stream_session(spark),
         mismatch_trend.file_pattern(source_path(source_dir, "order_src")),

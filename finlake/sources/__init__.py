@@ -4,6 +4,7 @@ from finlake.sources.lakehouse import (
     LINEAGE_COLUMNS,
     Lakehouse,
     lakehouse_folder,
+    lakehouse_of,
     new_run_folder,
     shared_folder,
     stamp_lineage,
@@ -14,6 +15,7 @@ __all__ = [
     "LINEAGE_COLUMNS",
     "Lakehouse",
     "lakehouse_folder",
+    "lakehouse_of",
     "new_run_folder",
     "read_catalog_sources",
     "read_sources",

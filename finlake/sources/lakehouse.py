@@ -68,14 +68,23 @@ def new_run_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/finlake/{purpose}/{uuid.uuid4().hex}"
 
 
+def source_digest(source: str) -> str:
+    """A short name for a source, equal in every run."""
+    return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
+
+
 def lakehouse_folder(spark: SparkSession, source: str) -> str:
     """A stable shared folder for the layers built from ``source``.
 
     Reruns over the same source write to the same folder and replace its
     tables; different sources never share tables.
     """
-    digest = hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
-    return f"{shared_folder(spark)}/finlake/lakehouse/{digest}"
+    return f"{shared_folder(spark)}/finlake/lakehouse/{source_digest(source)}"
+
+
+def lakehouse_of(spark: SparkSession, source: str) -> Lakehouse:
+    """The layers built from ``source``, with a folder and catalog names of their own."""
+    return Lakehouse(lakehouse_folder(spark, source), prefix=f"finlake_{source_digest(source)}")
 
 
 @dataclass(frozen=True)
@@ -150,6 +159,11 @@ class Lakehouse:
             return []
         return sorted(t.name for t in spark.catalog.listTables(namespace))
 
+    def unregister(self, spark: SparkSession, layer: str) -> None:
+        """Takes the layer's tables out of the catalog; their files stay."""
+        for name in self.layer_tables(spark, layer):
+            spark.sql(f"DROP TABLE IF EXISTS {self.table_name(layer, name)}")
+
     def _register(self, spark: SparkSession, layer: str, name: str) -> None:
         namespace = self.namespace(layer)
         table = self.table_name(layer, name)
@@ -159,8 +173,6 @@ class Lakehouse:
 
     def _register_locked(self, spark: SparkSession, namespace: str, table: str, path: str) -> None:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
-        if spark.catalog.tableExists(table):
-            spark.sql(f"ALTER TABLE {table} SET LOCATION '{path}'")
-            spark.sql(f"REFRESH TABLE {table}")
-        else:
-            spark.sql(f"CREATE TABLE {table} USING {self.fmt} LOCATION '{path}'")
+        # The table is external: dropping it leaves its files, and the new entry takes their present schema.
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        spark.sql(f"CREATE TABLE {table} USING {self.fmt} LOCATION '{path}'")

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import hashlib
 from collections.abc import Iterable, Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from finlake.finance import ENTITIES
@@ -23,40 +21,13 @@ def source_path(source_dir: str, table: str) -> str:
     return f"{source_dir.rstrip('/')}/{table}.parquet"
 
 
-def source_namespace(source_dir: str) -> str:
-    """Catalog namespace under which the tables of ``source_dir`` are registered."""
-    digest = hashlib.sha1(source_dir.rstrip("/").encode()).hexdigest()[:12]
-    return f"finlake_src_{digest}"
-
-
-_REGISTERED: set[tuple[str, str]] = set()
-
-
-def register_source(spark: SparkSession, source_dir: str, table: str) -> str:
-    """Registers ``source_dir/table.parquet`` as an external catalog table; returns its name.
-
-    The catalog keeps the table's own schema and file listing, so later
-    reads by name skip schema inference. Like any catalog table it reflects
-    replaced files after ``REFRESH TABLE``.
-    """
-    namespace = source_namespace(source_dir)
-    name = f"{namespace}.{table}"
-    key = (spark.sparkContext.applicationId, name)
-    if key not in _REGISTERED:
-        if not spark.catalog.tableExists(name):
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
-            path = source_path(source_dir, table).replace("\\", "\\\\").replace("'", "\\'")
-            spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
-        _REGISTERED.add(key)
-    return name
-
-
 class SourceLayer(Mapping[str, DataFrame]):
     """Entity name -> raw source DataFrame, each read with its own schema on first use.
 
     Only the tables a query touches are opened, so a query over three
-    tables never lists or reads the footers of the other five. Tables are
-    read by name through the session catalog (see :func:`register_source`).
+    tables never lists or reads the footers of the other five. Each layer
+    lists the files anew and merges their schemas, so that rows and columns
+    that have arrived since the last call are seen.
     """
 
     def __init__(self, spark: SparkSession, source_dir: str, entities: Iterable[EntityContract]):
@@ -67,13 +38,8 @@ class SourceLayer(Mapping[str, DataFrame]):
 
     def __getitem__(self, entity: str) -> DataFrame:
         if entity not in self._opened:
-            table = self._tables[entity]
-            name = register_source(self._spark, self._dir, table)
-            try:
-                self._opened[entity] = self._spark.table(name)
-            except AnalysisException:
-                _REGISTERED.discard((self._spark.sparkContext.applicationId, name))
-                self._opened[entity] = self._spark.table(register_source(self._spark, self._dir, table))
+            path = source_path(self._dir, self._tables[entity])
+            self._opened[entity] = self._spark.read.option("mergeSchema", True).parquet(path)
         return self._opened[entity]
 
     def __iter__(self):
@@ -99,7 +65,3 @@ def read_catalog_sources(
 ) -> dict[str, DataFrame]:
     """Entity name -> source table read by catalog name ``namespace.source_table``."""
     return {c.entity: spark.table(f"{namespace}.{c.source_table}") for c in entities}
-
-
-def pick(layer: Mapping[str, DataFrame], *names: str) -> list[DataFrame]:
-    return [layer[name] for name in names]

@@ -1,24 +1,12 @@
-"""Shared fixtures: one local Spark session and DuckDB views over the test tables.
-
-The folder holding sf0.001, sf0.01, sf0.1 and odd comes from the
-TEST_DATA_DIR environment variable.
-"""
+"""Shared fixtures: one local Spark session and a scratch folder."""
 
 from __future__ import annotations
 
-import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from finlake.finance import ENTITIES
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -44,11 +32,3 @@ def spark():
 @pytest.fixture(scope="session")
 def scratch_dir():
     return tempfile.mkdtemp(prefix="finlake-run-")
-
-
-def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
-    con = duckdb.connect()
-    for contract in ENTITIES:
-        path = f"{folder}/{contract.source_table}.parquet"
-        con.execute(f"CREATE VIEW {contract.source_table} AS SELECT * FROM read_parquet('{path}')")
-    return con

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import data_root, duck_for
+from source_tables import data_root, duck_for
 from finlake.finance import ENTITIES
 from finlake.plans import queries as q
 from finlake.plans import queries_sql as sql

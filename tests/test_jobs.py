@@ -7,7 +7,7 @@ import os
 import tempfile
 
 import micro
-from conftest import data_root
+from source_tables import data_root
 from finlake.finance import finance_suite
 from finlake.plans import jobs
 from finlake.sources import Lakehouse, read_sources
@@ -108,12 +108,15 @@ def test_ingest_stamps_one_load_time(spark):
 
 def test_written_layers_and_sources_are_queryable_by_name(spark):
     from finlake.sources import read_catalog_sources
-    from finlake.sources.tables import source_namespace
 
     folder = f"{data_root()}/sf0.001"
     sources = read_sources(spark, folder)
     counts = {entity: df.count() for entity, df in sources.items()}
-    by_name = read_catalog_sources(spark, source_namespace(folder))
+    spark.sql("CREATE SCHEMA IF NOT EXISTS feeds")
+    for contract in SUITE.entities:
+        path = f"{folder}/{contract.source_table}.parquet"
+        spark.sql(f"CREATE TABLE IF NOT EXISTS feeds.{contract.source_table} USING parquet LOCATION '{path}'")
+    by_name = read_catalog_sources(spark, "feeds")
     assert {entity: df.count() for entity, df in by_name.items()} == counts
 
     lake = _lake("named")

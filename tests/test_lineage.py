@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from conftest import data_root
+from source_tables import data_root
 from finlake.finance import ENTITIES, finance_suite
 from finlake.operators import conform, profiling, reconcile
 from finlake.plans import queries as q

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from conftest import data_root
+from source_tables import data_root
 from finlake.plans import queries as q
 
 

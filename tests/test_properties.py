@@ -15,7 +15,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 import micro
-from conftest import data_root
+from source_tables import data_root
 from finlake.finance import finance_suite
 from finlake.operators import marts, monitoring, quality, reconcile
 from finlake.plans import queries as q

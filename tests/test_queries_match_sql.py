@@ -9,7 +9,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows
-from conftest import data_root, duck_for
+from source_tables import data_root, duck_for
 from finlake.plans import queries as q
 from finlake.plans import queries_sql as sql
 

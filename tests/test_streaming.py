@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows
-from conftest import data_root
+from source_tables import data_root
 from finlake.operators import monitoring
 from finlake.streaming import mismatch_trend
 
