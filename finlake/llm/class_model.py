@@ -101,7 +101,7 @@ def exchange(pairs: np.ndarray) -> np.ndarray:
             cells = (gain(table + after) - gain(table)).sum(axis=1) + (gain(table.T + before) - gain(table.T)).sum(axis=1)
             corner = np.diagonal(table)
             cells += gain(corner + after + before + itself) + gain(corner) - gain(corner + after) - gain(corner + before)
-            rows, columns = table.sum(axis=1), table.sum(axis=0)
+            rows, columns = table.sum(axis=1) + before, table.sum(axis=0) + after
             cells -= gain(rows + after.sum() + itself) - gain(rows) + gain(columns + before.sum() + itself) - gain(columns)
             cells[0] = -np.inf
             new = int(cells.argmax())
