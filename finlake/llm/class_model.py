@@ -26,7 +26,7 @@ FREQUENT, ENDINGS = 1500, 1000
 TYPES = 1 + FREQUENT + ENDINGS
 CLASSES, SWEEPS = 64, 6
 #: Words whose counts every task holds; the counts of others are joined.
-KNOWN = 300_000
+KNOWN = 200_000
 ADDED = 0.1
 
 
@@ -126,8 +126,9 @@ def fit_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
         if held + count > KNOWN:
             break
         least, held = n, held + count
-    known = words.where(F.col("n") >= least).select("word", "n").toPandas().sort_values("word")
-    top = known.sort_values(["n", "word"], ascending=[False, True])["word"].to_numpy(np.int64)[:FREQUENT]
+    table = words.where(F.col("n") >= least).select("word", "n").toArrow().sort_by("word")
+    known, known_counts = (table[name].to_numpy() for name in ("word", "n"))
+    top = known[np.lexsort((known, -known_counts))][:FREQUENT]
     places = np.argsort(top)
     frequent, frequent_types = top[places], 1 + places
 
@@ -138,9 +139,9 @@ def fit_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
                 pairs, counts = np.unique(np.concatenate([[0], ended[:-1]]) * TYPES + ended, return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts.astype(np.int64))], ["pair", "n"])
 
-    found = texts.select("text").mapInArrow(type_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toPandas()
+    found = texts.select("text").mapInArrow(type_pairs, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
     pairs = np.zeros(TYPES * TYPES)
-    pairs[found["pair"].to_numpy(np.int64)] = found["n"].to_numpy(np.float64)
+    pairs[found["pair"].to_numpy()] = found["n"].to_numpy()
     pairs = pairs.reshape(TYPES, TYPES)
     classes = exchange(pairs)
 
@@ -156,7 +157,7 @@ def fit_classes(texts: DataFrame) -> tuple[ClassModel, DataFrame]:
     steps = np.log10((table + 5 * share) / (table.sum(axis=1, keepdims=True) + 5)) - np.log10(np.maximum(room, 1e-9))
     tokens, end_count = int(pairs.sum()), int(pairs[:, 0].sum())
     distinct = sum(count for _, count in by_count) + (end_count > 0)
-    return ClassModel(known["word"].to_numpy(np.int64), known["n"].to_numpy(np.int64), frequent, frequent_types, classes, steps, end_count, tokens, distinct), words
+    return ClassModel(known, known_counts, frequent, frequent_types, classes, steps, end_count, tokens, distinct), words
 
 
 def score_texts(docs: DataFrame, model: ClassModel, words: DataFrame) -> DataFrame:
