@@ -47,12 +47,12 @@ def _scans_of(plan: str, table: str) -> int:
 
 def test_lineitem_scanned_once_for_all_references(spark):
     plan = q.validate_references(spark, _source("refs"))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("lineitem_src") == 1
+    assert plan.count("Relation [l_orderkey") == 1
 
 
 def test_lineitem_scanned_twice_for_all_table_local_checks(spark):
     plan = q.validate_tables(spark, _source("local"))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("lineitem_src") == 2
+    assert plan.count("Relation [l_orderkey") == 2
 
 
 def test_order_measures_share_one_lineitem_aggregate(spark):
