@@ -80,3 +80,41 @@ def order_backlog(spark: SparkSession, source_dir: str) -> DataFrame:
                CAST(closing AS DECIMAL(38,4)) AS closing_backlog
         FROM running ORDER BY month
     """, pairs=pairs)
+
+
+def income_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Revenue, supply cost and margin per order year, region and nation, with subtotals.
+
+    Lines are summed by order, then by customer, then by nation, so that each
+    further table meets fewer rows. Names that are not found are 'UNKNOWN'.
+    """
+    tables = clean_sources(spark, source_dir)
+    return spark.sql("""
+        WITH by_order AS (
+            SELECT l_orderkey, sum(l_extendedprice) AS gross, sum(l_extendedprice * l_discount) AS discounts,
+                   sum(CASE WHEN l_returnflag = 'R' THEN l_extendedprice * (1 - l_discount) ELSE 0 END) AS returned,
+                   sum(coalesce(l_quantity * ps_supplycost, 0)) AS cost
+            FROM {lineitem} LEFT JOIN {partsupp} ON l_partkey = ps_partkey AND l_suppkey = ps_suppkey
+            GROUP BY l_orderkey
+        ), by_customer AS (
+            SELECT year(o_orderdate) AS year, o_custkey, sum(gross) AS gross, sum(discounts) AS discounts, sum(returned) AS returned, sum(cost) AS cost
+            FROM by_order LEFT JOIN {orders} ON l_orderkey = o_orderkey
+            GROUP BY year(o_orderdate), o_custkey
+        ), by_nation AS (
+            SELECT year, c_nationkey, sum(gross) AS gross, sum(discounts) AS discounts, sum(returned) AS returned, sum(cost) AS cost
+            FROM by_customer LEFT JOIN {customer} ON o_custkey = c_custkey
+            GROUP BY year, c_nationkey
+        ), named AS (
+            SELECT year, coalesce(r_name, 'UNKNOWN') AS region, coalesce(n_name, 'UNKNOWN') AS nation, gross, discounts, returned, cost
+            FROM by_nation LEFT JOIN {nation} ON c_nationkey = n_nationkey LEFT JOIN {region} ON n_regionkey = r_regionkey
+        )
+        SELECT CASE WHEN grouping(region) = 1 THEN 'year' WHEN grouping(nation) = 1 THEN 'region' ELSE 'nation' END AS level,
+               year, region, nation,
+               CAST(sum(gross) AS DECIMAL(38,2)) AS gross_revenue,
+               CAST(sum(discounts) AS DECIMAL(38,4)) AS discounts,
+               CAST(sum(gross) - sum(discounts) AS DECIMAL(38,4)) AS net_revenue,
+               CAST(sum(returned) AS DECIMAL(38,4)) AS returned_revenue,
+               CAST(sum(cost) AS DECIMAL(38,4)) AS supply_cost,
+               CAST(sum(gross) - sum(discounts) - sum(cost) AS DECIMAL(38,4)) AS gross_margin
+        FROM named GROUP BY GROUPING SETS ((year, region, nation), (year, region), (year))
+    """, **{name: tables[name] for name in ("lineitem", "partsupp", "orders", "customer", "nation", "region")})

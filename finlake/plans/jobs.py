@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 from decimal import Decimal
 
 from pyspark import StorageLevel
@@ -25,10 +25,11 @@ from pyspark.sql import functions as F
 from finlake.finance import ORDER_TOTAL_TOLERANCE
 from finlake.functions.rows import present, union_all
 from finlake.model import Suite
-from finlake.operators import conform, marts, monitoring, profiling, quality, reconcile
+from finlake.operators import conform, marts, monitoring, profiling, quality, quarantine, reconcile
 from finlake.sources.lakehouse import Lakehouse, stamp_lineage
 
 BRONZE, SILVER, GOLD, MONITORING = "bronze", "silver", "gold", "monitoring"
+QUARANTINE = "quarantine"
 TREND_TABLE = "order_mismatch_monthly_trend"
 MARTS = ("customer_revenue", "yearly_revenue", "supplier_performance", "segment_order_value")
 
@@ -153,6 +154,56 @@ def promote_silver(
     return JobResult("promote_silver", passed, report, failures, extras)
 
 
+def promote_valid_rows(
+    sources: Mapping[str, DataFrame],
+    lake: Lakehouse,
+    suite: Suite,
+    tolerance: Decimal = ORDER_TOTAL_TOLERANCE,
+) -> JobResult:
+    """Writes the rows that pass every silver check to silver, all others to quarantine.
+
+    Tables are judged after those they refer to. A quarantine row carries the
+    reason it was held back and stands for as many equal source rows as its
+    ``copies`` say. Judged tables are kept beside the layers, unregistered,
+    so that a lost executor costs no earlier step.
+    """
+    spark = SparkSession.active()
+    scratch = replace(lake, register=False)
+
+    def kept(df: DataFrame, step: str, entity: str) -> DataFrame:
+        scratch.overwrite(df, step, entity)
+        return scratch.read(spark, step, entity)
+
+    judged: dict[str, DataFrame] = {}
+    promoted: dict[str, DataFrame] = {}
+    for entity in ("region", "nation", "customer", "supplier", "part", "partsupp", "orders", "lineitem"):
+        judged[entity] = kept(quarantine.judge_rows(sources[entity], entity, suite, promoted), "judged", entity)
+        if entity != "orders":  # lines are judged together with their order below
+            promoted[entity] = judged[entity].where("reason IS NULL")
+    for entity, df in zip(("orders", "lineitem"), quarantine.judge_orders(judged["orders"], judged["lineitem"], tolerance), strict=True):
+        judged[entity] = kept(df, "judged_orders", entity)
+
+    lake.write_layer(conform.conform_layer({e: df.where("reason IS NULL") for e, df in judged.items()}, suite), SILVER)
+    held = F.col("copies") - F.col("reason").isNull().cast("int")
+    lake.write_layer(
+        {e: df.withColumns({"copies": held, "reason": F.coalesce("reason", F.lit("repeated row"))}).where("copies > 0") for e, df in judged.items()},
+        QUARANTINE,
+    )
+    numbers = ("source_count", "promoted_count", "rejected_count")
+    parts = [
+        df.agg(amount.alias("n")).select(F.lit(entity).alias("table_name"), *(F.when(F.lit(x == name), F.col("n")).alias(x) for x in numbers))
+        for entity in suite.entity_names
+        for name, df, amount in (
+            ("source_count", sources[entity], F.count(F.lit(1))),
+            ("promoted_count", lake.read(spark, SILVER, entity), F.count(F.lit(1))),
+            ("rejected_count", lake.read(spark, QUARANTINE, entity), F.sum("copies")),
+        )
+    ]
+    counts = _frozen(union_all(parts).groupBy("table_name").agg(*(F.coalesce(F.sum(x), F.lit(0)).cast("bigint").alias(x) for x in numbers)))
+    whole = counts.where("source_count != promoted_count + rejected_count").isEmpty()
+    return JobResult("promote_valid_rows", whole, counts)
+
+
 # ------------------------------------------------------------------ gold
 
 def build_marts(

@@ -18,6 +18,7 @@ from finlake.finance import finance_suite
 from finlake.functions.money import gross_revenue, net_revenue, tax_inclusive_revenue
 from finlake.functions.rows import present
 from finlake.operators import (
+    causes,
     conform,
     insights,
     marts,
@@ -451,6 +452,18 @@ def alert_drill(spark: SparkSession, source_dir: str) -> DataFrame:
     return monitoring.alert_drill(s["orders"], s["lineitem"])
 
 
+def explain_layer_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The bridge from silver to gold revenue, one row per cause."""
+    s = _src(spark, source_dir)
+    return causes.explain_layer_gap(s["customer"], s["orders"], s["lineitem"])
+
+
+def mismatch_causes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every mismatched order row with its likely cause."""
+    s = _src(spark, source_dir)
+    return causes.mismatch_causes(s["orders"], s["lineitem"])
+
+
 # ------------------------------------------------------------------ jobs
 
 def _lake(spark: SparkSession, source_dir: str) -> Lakehouse:
@@ -487,6 +500,11 @@ def promote_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.promote_silver(bronze, _lake(spark, source_dir), SUITE).report
 
 
+def promote_valid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Promotes the valid part of a delivery; source, promoted and quarantined rows per table."""
+    return jobs.promote_valid_rows(_src(spark, source_dir), _lake(spark, source_dir), SUITE).report
+
+
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     """Built vs written rows of the four marts; nothing is written unless layers reconcile."""
     sources = _src(spark, source_dir)

@@ -15,7 +15,7 @@ def data_root() -> str:
 
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for contract in ENTITIES:
-        path = f"{folder}/{contract.source_table}.parquet"
-        con.execute(f"CREATE VIEW {contract.source_table} AS SELECT * FROM read_parquet('{path}')")
+    names = [c.source_table for c in ENTITIES]
+    for name in names + [n.replace("_src", "_clean") for n in names if n.endswith("_src")]:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     return con
