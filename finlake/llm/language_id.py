@@ -92,12 +92,18 @@ def cluster(points: np.ndarray) -> np.ndarray:
 def fit_languages(labelled: DataFrame) -> LanguageModel:
     """Learn from (text, lang, order) rows with a label and a letter.
 
-    Takes SAMPLE rows per language, those of smallest `order`; a language's
-    sample is clustered in one task.
+    Takes SAMPLE rows per language, those whose `order` has the most leading
+    zero bits and, among these, is smallest. Counting the rows per number of
+    zeros first leaves about twice SAMPLE rows to rank, however many a
+    language has; the counts, broadcast, are at most 64 for each. A language's sample is clustered in one task.
     """
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy("order"))
-    usable = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'")
-    sample = cut_lineage(usable.withColumn("rank", rank).where(F.col("rank") <= SAMPLE).select("lang", "text").mapInArrow(_vectors, "lang string, vector binary"))
+    zeros = F.when(F.col("order") >= 0, 64 - F.length(F.bin("order"))).otherwise(0)
+    usable = labelled.where(r"lang IS NOT NULL AND text RLIKE '\\p{L}'").withColumn("zeros", zeros)
+    above = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("zeros"))) - F.col("count")
+    levels = usable.groupBy("lang", "zeros").count().withColumn("above", above).where(F.col("above") < SAMPLE)
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("zeros"), "order"))
+    few = usable.join(F.broadcast(levels.select("lang", "zeros")), ["lang", "zeros"], "left_semi")
+    sample = cut_lineage(few.withColumn("rank", rank).where(F.col("rank") <= SAMPLE).select("lang", "text").mapInArrow(_vectors, "lang string, vector binary"))
     counted = sample.mapInArrow(_document_frequencies, "rows bigint, total binary").collect()
     rows, total = sum(r["rows"] for r in counted), sum((np.frombuffer(r["total"], np.int64) for r in counted), np.zeros(FEATURES, np.int64))
     idf = np.log((1 + rows) / (1 + total)).astype(np.float32) + np.float32(1)

@@ -141,6 +141,14 @@ def test_mix_meets_targets(docs, empty):
     assert source_mix.plan_mix(empty).count() == 0
 
 
+def test_languages_are_learned_from_more_rows_than_the_sample_holds(spark):
+    rows = spark.range(3000).selectExpr("repeat(IF(id % 3 = 0, 'abc cab ', 'xyz zyx '), 5) AS text", "IF(id % 3 = 0, 'a', 'x') AS lang", "IF(id % 7 = 0, NULL, xxhash64(id)) AS order")
+    model = language_id.fit_languages(rows)
+    assert set(model.languages) == {"a", "x"}
+    tests = spark.createDataFrame([("a", "cab abc"), ("x", "zyx xyz")], "lang string, text string")
+    assert all(r.lang == r.lang_pred for r in language_id.identify_languages(tests, model).collect())
+
+
 def test_languages_are_told_apart(spark):
     rng = random.Random(9)
     make = lambda letters: " ".join("".join(rng.choices(letters, k=5)) for _ in range(30))
