@@ -117,18 +117,19 @@ def reconciling_orders(
     tolerance: Decimal = ORDER_TOTAL_TOLERANCE,
 ) -> DataFrame:
     """The ``count`` smallest order keys that occur once, have lines and reconcile."""
-    single = (
-        orders.groupBy("o_orderkey")
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .where(F.col("_rows") == 1)
-        .select("o_orderkey")
-    )
-    fine = (
-        flag_orders(orders, lineitem, tolerance)
-        .where(F.col("difference").isNotNull() & ~F.col("is_mismatched"))
-        .select("o_orderkey")
-    )
-    return fine.join(single, "o_orderkey", "left_semi").orderBy("o_orderkey").limit(count)
+    return _reconciling_flags(flag_orders(orders, lineitem, tolerance), count).select("o_orderkey")
+
+
+def _reconciling_flags(flags: DataFrame, count: int) -> DataFrame:
+    """Flag rows of the ``count`` smallest keys that have one row, which reconciles.
+
+    An order with lines has a flag row for each of its order rows, so the
+    flags tell by themselves which keys occur once.
+    """
+    columns = ("o_totalprice", "calculated_order_total", "difference", "is_mismatched")
+    single = flags.groupBy("o_orderkey").agg(F.count(F.lit(1)).alias("_rows"), *(F.max(c).alias(c) for c in columns))
+    fine = single.where((F.col("_rows") == 1) & ~F.col("is_mismatched"))
+    return fine.orderBy("o_orderkey").limit(count)
 
 
 def inject_discrepancies(
@@ -167,23 +168,22 @@ def alert_drill(
     One row: injected_orders, baseline_mismatches, detected_mismatches,
     new_mismatches, drill_passed, alert_status. Nothing is written.
     """
-    injected_orders = reconciling_orders(orders, lineitem, count, tolerance).agg(
-        F.count(F.lit(1)).cast("bigint")
-    ).scalar()
-
-    def mismatches(order_rows: DataFrame):
-        trend = monthly_mismatch_trend(flag_orders(order_rows, lineitem, tolerance))
-        return evaluate_alert(monitoring_summary(trend))
-
-    before = mismatches(orders).select(F.col("mismatched_orders").alias("m")).scalar()
-    after = mismatches(inject_discrepancies(orders, lineitem, count, offset, tolerance))
-    report = after.select(
-        injected_orders.alias("injected_orders"),
-        before.alias("baseline_mismatches"),
-        F.col("mismatched_orders").alias("detected_mismatches"),
-        "alert_status",
-    ).withColumn(
-        "new_mismatches", F.col("detected_mismatches") - F.col("baseline_mismatches")
+    flags = flag_orders(orders, lineitem, tolerance)
+    shifted = F.abs(F.col("o_totalprice") + F.lit(Decimal(offset)) - F.col("calculated_order_total"))
+    injected = _reconciling_flags(flags, count).select(
+        F.lit(1).alias("injected"), F.lit(0).alias("before"), (shifted > F.lit(Decimal(tolerance))).cast("int").alias("after")
+    )
+    # The chosen orders reconciled before, so what their shifted totals add is all that is new.
+    found = F.coalesce("is_mismatched", F.lit(False)).cast("int")
+    sums = flags.select(F.lit(0).alias("injected"), found.alias("before"), found.alias("after")).union(injected)
+    counted = sums.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("injected", "before", "after")))
+    alert = F.when(F.col("after") > 0, "ALERT").otherwise("OK")
+    report = counted.select(
+        F.col("injected").alias("injected_orders"),
+        F.col("before").alias("baseline_mismatches"),
+        F.col("after").alias("detected_mismatches"),
+        (F.col("after") - F.col("before")).alias("new_mismatches"),
+        alert.alias("alert_status"),
     )
     return report.select(
         "injected_orders",

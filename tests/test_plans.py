@@ -55,6 +55,11 @@ def test_lineitem_scanned_twice_for_all_table_local_checks(spark):
     assert plan.count("Relation [l_orderkey") == 2
 
 
+def test_alert_drill_reads_each_table_twice_at_most(spark):
+    plan = q.alert_drill(spark, _source("drill"))._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [l_orderkey") <= 2 and plan.count("Relation [o_orderkey") <= 2
+
+
 def test_order_measures_share_one_lineitem_aggregate(spark):
     plan = _plan(q.segment_ranking(spark, _source("seg")))
     assert plan.count("HashAggregate(keys=[l_orderkey") <= 2
