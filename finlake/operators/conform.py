@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from finlake.functions.rows import literal, quote, rows_from_columns, union_all
@@ -30,6 +30,23 @@ def conform_layer(layer: Mapping[str, DataFrame], suite: Suite) -> dict[str, Dat
     return {entity: conform_table(df, entity, suite) for entity, df in layer.items()}
 
 
+def altered_values(df: DataFrame, entity: str, suite: Suite) -> dict[str, Column]:
+    """Per contract column whose type changes, an aggregate of the values that do not survive it.
+
+    Numbers are compared before and after the cast, so 0.104 is altered by
+    ``decimal(15,2)`` and the text '0.50' is not; any other value is compared
+    with its cast back. NULLs are never altered.
+    """
+    own = dict(df.dtypes)
+    counts = {}
+    for name, dtype in suite.entity(entity).columns:
+        if own[name] != dtype:
+            kept, wide = f"try_cast({quote(name)} AS {dtype})", "decimal(38,12)" if dtype.startswith(("decimal", "int", "bigint")) else own[name]
+            same = f"{kept} IS NOT NULL AND try_cast({quote(name)} AS {wide}) <=> try_cast({kept} AS {wide})"
+            counts[name] = F.expr(f"count_if({quote(name)} IS NOT NULL AND NOT ({same}))")
+    return counts
+
+
 def lossy_casts(layer: Mapping[str, DataFrame], suite: Suite) -> DataFrame:
     """Per contract column: non-NULL values that would become NULL in silver.
 

@@ -40,6 +40,11 @@ def flag_orders(
     detail = orders.select("o_orderkey", "o_totalprice", "o_orderdate").join(
         rebuilt, F.col("o_orderkey") == F.col("l_orderkey")
     )
+    return flag_totals(detail, tolerance)
+
+
+def flag_totals(detail: DataFrame, tolerance: Decimal = ORDER_TOTAL_TOLERANCE) -> DataFrame:
+    """Orders with their ``calculated_order_total``, flagged as :func:`flag_orders` describes."""
     difference = F.abs(F.col("o_totalprice") - F.col("calculated_order_total")).cast(marts.CENTS)
     return detail.select(
         "o_orderkey",
@@ -126,7 +131,7 @@ def _reconciling_flags(flags: DataFrame, count: int) -> DataFrame:
     An order with lines has a flag row for each of its order rows, so the
     flags tell by themselves which keys occur once.
     """
-    columns = ("o_totalprice", "calculated_order_total", "difference", "is_mismatched")
+    columns = ("o_totalprice", "o_orderdate", "calculated_order_total", "is_mismatched")
     single = flags.groupBy("o_orderkey").agg(F.count(F.lit(1)).alias("_rows"), *(F.max(c).alias(c) for c in columns))
     fine = single.where((F.col("_rows") == 1) & ~F.col("is_mismatched"))
     return fine.orderBy("o_orderkey").limit(count)
@@ -165,27 +170,26 @@ def alert_drill(
 ) -> DataFrame:
     """Injects known errors in memory and checks that exactly those are detected.
 
-    One row: injected_orders, baseline_mismatches, detected_mismatches,
-    new_mismatches, drill_passed, alert_status. Nothing is written.
+    Flags, monthly series and alert are those of the monitoring itself; after
+    the injection they run anew for the changed orders, which add to a series
+    that had no mismatch of theirs. One row: injected_orders,
+    baseline_mismatches, detected_mismatches, new_mismatches, drill_passed,
+    alert_status. Nothing is written.
     """
     flags = flag_orders(orders, lineitem, tolerance)
-    shifted = F.abs(F.col("o_totalprice") + F.lit(Decimal(offset)) - F.col("calculated_order_total"))
-    injected = _reconciling_flags(flags, count).select(
-        F.lit(1).alias("injected"), F.lit(0).alias("before"), (shifted > F.lit(Decimal(tolerance))).cast("int").alias("after")
-    )
-    # The chosen orders reconciled before, so what their shifted totals add is all that is new.
-    found = F.coalesce("is_mismatched", F.lit(False)).cast("int")
-    sums = flags.select(F.lit(0).alias("injected"), found.alias("before"), found.alias("after")).union(injected)
-    counted = sums.agg(*(F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("injected", "before", "after")))
-    alert = F.when(F.col("after") > 0, "ALERT").otherwise("OK")
-    report = counted.select(
-        F.col("injected").alias("injected_orders"),
-        F.col("before").alias("baseline_mismatches"),
-        F.col("after").alias("detected_mismatches"),
-        (F.col("after") - F.col("before")).alias("new_mismatches"),
-        alert.alias("alert_status"),
-    )
-    return report.select(
+    chosen = _reconciling_flags(flags, count)
+    changed = flag_totals(chosen.withColumn("o_totalprice", F.col("o_totalprice") + F.lit(Decimal(offset))), tolerance)
+    before = monthly_mismatch_trend(flags)
+    after = before.unionByName(monthly_mismatch_trend(changed))
+    baseline = evaluate_alert(monitoring_summary(before)).select("mismatched_orders").scalar()
+    detected = evaluate_alert(monitoring_summary(after)).select(F.col("mismatched_orders").alias("detected_mismatches"), "alert_status")
+    counted = detected.select(
+        chosen.agg(F.count(F.lit(1))).scalar().alias("injected_orders"),
+        baseline.alias("baseline_mismatches"),
+        "detected_mismatches",
+        "alert_status",
+    ).withColumn("new_mismatches", F.col("detected_mismatches") - F.col("baseline_mismatches"))
+    return counted.select(
         "injected_orders",
         "baseline_mismatches",
         "detected_mismatches",

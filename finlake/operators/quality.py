@@ -46,10 +46,15 @@ CHECK_COLUMNS = [("check_name", "string"), ("table_name", "string"), ("failed_ro
 
 
 class QualityGateError(RuntimeError):
-    """Raised by :func:`quality_gate` with every failed check and its count."""
+    """Raised by :func:`quality_gate` with every failed check and its count.
 
-    def __init__(self, failures: Sequence[tuple[str, str, int]]):
+    ``failures`` holds them as (check, table, failed rows), ``report`` the
+    report they come from, so that they stay readable after the stop.
+    """
+
+    def __init__(self, failures: Sequence[tuple[str, str, int]], report: DataFrame | None = None):
         self.failures = list(failures)
+        self.report = report
         listed = "; ".join(f"{table}: {check} failed on {rows} rows" for check, table, rows in failures)
         super().__init__(f"{len(self.failures)} quality checks failed: {listed}")
 
@@ -330,4 +335,4 @@ def quality_gate(report: DataFrame) -> None:
         .collect()
     )
     if failed:
-        raise QualityGateError([(r.check_name, r.table_name, r.failed_rows) for r in failed])
+        raise QualityGateError([(r.check_name, r.table_name, r.failed_rows) for r in failed], report)

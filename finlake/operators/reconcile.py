@@ -150,10 +150,7 @@ def reconcile_layers(
     customer_mart: DataFrame,
     tolerance: Decimal = ORDER_TOTAL_TOLERANCE,
 ) -> DataFrame:
-    """Net revenue per layer, each compared with the previous one within ``tolerance``.
-
-    Three rows (bronze, silver, gold). A NULL total fails its comparison.
-    """
+    """Net revenue per layer, each compared with the previous one; see :func:`compare_layers`."""
     gold_total = customer_mart.agg(
         F.sum("total_net_revenue").cast(marts.NET).alias("t")
     ).scalar()
@@ -163,6 +160,14 @@ def reconcile_layers(
         silver_total.alias("silver"),
         gold_total.alias("gold"),
     )
+    return compare_layers(totals, tolerance)
+
+
+def compare_layers(totals: DataFrame, tolerance: Decimal = ORDER_TOTAL_TOLERANCE) -> DataFrame:
+    """The one row (bronze, silver, gold) of net revenue as three rows, each compared with the one before.
+
+    A layer passes when its total is within ``tolerance``; a NULL total fails its comparison.
+    """
     tol = F.lit(Decimal(tolerance))
     silver_gap = F.abs(F.col("silver") - F.col("bronze")).cast(marts.NET)
     gold_gap = F.abs(F.col("gold") - F.col("silver")).cast(marts.NET)

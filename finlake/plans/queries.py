@@ -9,6 +9,7 @@ their writes and return their report.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -40,6 +41,7 @@ from finlake.sources import (
 from finlake.streaming import mismatch_trend
 
 SUITE = finance_suite()
+LOG = logging.getLogger(__name__)
 
 
 def _src(spark: SparkSession, source_dir: str) -> Mapping[str, DataFrame]:
@@ -470,13 +472,20 @@ def _lake(spark: SparkSession, source_dir: str) -> Lakehouse:
     return lakehouse_of(spark, source_dir)
 
 
+def _report(result: jobs.JobResult) -> DataFrame:
+    """The job's report; a failure is logged with each failed check, as it would stop a run."""
+    if not result.passed:
+        LOG.error("%s", jobs.JobFailed(result))
+    return result.report
+
+
 def _bronze_in_memory(sources: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {e: stamp_lineage(df, SUITE.entity(e).source_table) for e, df in sources.items()}
 
 
 def ingest_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lands the eight source tables as bronze; returns source vs written counts."""
-    return jobs.ingest_bronze(_src(spark, source_dir), _lake(spark, source_dir), SUITE).report
+    return _report(jobs.ingest_bronze(_src(spark, source_dir), _lake(spark, source_dir), SUITE))
 
 
 def reconcile_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -484,25 +493,30 @@ def reconcile_schemas(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = _src(spark, source_dir)
     lake = _lake(spark, source_dir)
     jobs.ingest_bronze(sources, lake, SUITE)
-    landed = lake.read_layer(spark, jobs.BRONZE, sources.keys())
+    landed = lake.read_layer(spark, jobs.BRONZE, list(sources))
     return reconcile.reconcile_schemas(spark, sources, landed)
 
 
 def quality_gate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The failed checks of the first gate that stops a promotion; no rows when all pass."""
     silver = conform.conform_layer(_src(spark, source_dir), SUITE)
-    return jobs.failed_gate(jobs.validate_silver(silver, SUITE))
+    try:
+        jobs.stop_at_failed_gate(silver, SUITE)
+    except quality.QualityGateError as stop:
+        LOG.error("%s", stop)
+        return stop.report.drop("passed")
+    return spark.createDataFrame([], "gate int, check_name string, table_name string, failed_rows bigint")
 
 
 def promote_silver(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 50-check validation report; silver is written only when every gate passes."""
     bronze = _bronze_in_memory(_src(spark, source_dir))
-    return jobs.promote_silver(bronze, _lake(spark, source_dir), SUITE).report
+    return _report(jobs.promote_silver(bronze, _lake(spark, source_dir), SUITE))
 
 
 def promote_valid_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """Promotes the valid part of a delivery; source, promoted and quarantined rows per table."""
-    return jobs.promote_valid_rows(_src(spark, source_dir), _lake(spark, source_dir), SUITE).report
+    return _report(jobs.promote_valid_rows(_src(spark, source_dir), _lake(spark, source_dir), SUITE))
 
 
 def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -510,20 +524,19 @@ def publish_gold(spark: SparkSession, source_dir: str) -> DataFrame:
     sources = _src(spark, source_dir)
     silver = conform.conform_layer(sources, SUITE)
     bronze_lines = stamp_lineage(sources["lineitem"], SUITE.entity("lineitem").source_table)
-    return jobs.publish_gold(silver, bronze_lines, _lake(spark, source_dir)).report
+    return _report(jobs.publish_gold(silver, bronze_lines, _lake(spark, source_dir)))
 
 
 def monitor_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Publishes the monthly mismatch series and returns it as written."""
     sources = _src(spark, source_dir)
     silver = conform.conform_layer({e: sources[e] for e in ("orders", "lineitem")}, SUITE)
-    result = jobs.monitor_order_totals(silver["orders"], silver["lineitem"], _lake(spark, source_dir))
-    return result.report
+    return _report(jobs.monitor_order_totals(silver["orders"], silver["lineitem"], _lake(spark, source_dir)))
 
 
 def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
     """Runs profile, land, promote, publish and monitor in order; one row per stage."""
-    return jobs.nightly_refresh(spark, _src(spark, source_dir), _lake(spark, source_dir), SUITE).report
+    return _report(jobs.nightly_refresh(spark, _src(spark, source_dir), _lake(spark, source_dir), SUITE))
 
 
 # ------------------------------------------------------------------ streaming

@@ -5,7 +5,6 @@ from finlake.sources.lakehouse import (
     Lakehouse,
     lakehouse_folder,
     lakehouse_of,
-    new_run_folder,
     shared_folder,
     stamp_lineage,
 )
@@ -16,7 +15,6 @@ __all__ = [
     "Lakehouse",
     "lakehouse_folder",
     "lakehouse_of",
-    "new_run_folder",
     "read_catalog_sources",
     "read_sources",
     "scan_table",

@@ -1,35 +1,38 @@
 """Layered table storage: bronze, silver, gold and monitoring tables.
 
-Each table lives at ``<root>/<layer>/<name>`` and is replaced as a whole on
-every write (mode overwrite), so a rerun after a stop never appends or
-doubles rows. Tables are also registered in the session catalog as
-``<prefix>_<layer>.<name>`` so that SQL users can query them. The root is
-a shared folder (by default under ``spark.checkpoint.dir`` or the
-warehouse), never a machine-local temporary folder.
-
-Parquet overwrites are not atomic. With ``fmt="delta"`` (when the Delta
-Lake package is on the classpath) each overwrite is one transaction.
+A write never touches files that readers may have open. Rows go to a new
+folder under ``<root>/<layer>/<name>``, and the layer changes when one small
+file names the folders that now make up its tables. So a run that stops
+midway leaves the layer as it was, and the tables of one write appear together.
+A table can consist of parts, such as months or branches, that are replaced
+apart from each other.
+
+Tables are also registered in the session catalog as ``<prefix>_<layer>.<name>``
+so that SQL users can query them. The root is a shared folder (by default under
+``spark.checkpoint.dir`` or the warehouse), never a machine-local temporary
+folder.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import json
 import threading
 import uuid
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from finlake.functions.rows import union_all
+from finlake.sources.small_files import create_text, file_names, read_text, remove_folder
 
 LINEAGE_COLUMNS = ("_ingested_at", "_source_table")
 
-# Catalog changes (create, relocate, refresh) are made one at a time.
-_CATALOG_LOCK = threading.Lock()
+# Changes of a layer and of the catalog are made one at a time.
+_PUBLISH_LOCK = threading.Lock()
 
 
 def stamp_lineage(
@@ -63,11 +66,6 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def new_run_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder under the shared folder for one run of ``purpose``."""
-    return f"{shared_folder(spark)}/finlake/{purpose}/{uuid.uuid4().hex}"
-
-
 def source_digest(source: str) -> str:
     """A short name for a source, equal in every run."""
     return hashlib.sha1(source.rstrip("/").encode()).hexdigest()[:16]
@@ -87,9 +85,20 @@ def lakehouse_of(spark: SparkSession, source: str) -> Lakehouse:
     return Lakehouse(lakehouse_folder(spark, source), prefix=f"finlake_{source_digest(source)}")
 
 
+@dataclass(frozen=True)
+class Staged:
+    """A table, or one part of it, that is written but not yet published."""
+
+    name: str
+    part: str
+    folder: str
+    rows: int
+    observed: Mapping[str, object] = field(default_factory=dict)
+
+
 @dataclass(frozen=True)
 class Lakehouse:
-    """Where and how layered tables are written."""
+    """Where and how layered tables are written. One run at a time may write a layer."""
 
     root: str
     prefix: str = "finlake"
@@ -97,6 +106,7 @@ class Lakehouse:
     register: bool = True
 
     def path(self, layer: str, name: str) -> str:
+        """The folder that holds the present and the earlier folders of a table."""
         return f"{self.root.rstrip('/')}/{layer}/{name}"
 
     def namespace(self, layer: str) -> str:
@@ -105,74 +115,130 @@ class Lakehouse:
     def table_name(self, layer: str, name: str) -> str:
         return f"{self.namespace(layer)}.{name}"
 
-    def overwrite(self, df: DataFrame, layer: str, name: str) -> int:
-        """Replaces the table's contents completely; returns the rows written.
+    # -------------------------------------------------------------- writing
 
-        The count is observed while the rows are written (``Observation``),
-        so it costs no extra pass over the input.
+    def stage(self, df: DataFrame, layer: str, name: str, part: str = "", observe: Mapping[str, Column] | None = None) -> Staged:
+        """Writes rows to a folder of their own, which readers do not see until it is published.
+
+        Rows, and the aggregates in ``observe``, are counted while they are
+        written, so they cost no extra pass over the input.
         """
         observation = Observation(f"{layer}.{name}")
-        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
-        observed.write.format(self.fmt).mode("overwrite").save(self.path(layer, name))
-        if self.register:
-            self._register(df.sparkSession, layer, name)
-        return int(observation.get["rows"])
-
-    def write_layer(
-        self, tables: Mapping[str, DataFrame], layer: str, parallelism: int = 4
-    ) -> dict[str, int]:
-        """Overwrites every table of ``tables`` in ``layer``; returns rows written per table.
-
-        Up to ``parallelism`` tables are written at once as independent Spark
-        jobs, so the writes of small tables overlap with that of a large one.
+        observed = df.observe(observation, F.count(F.lit(1)).alias("rows"), *(c.alias(n) for n, c in (observe or {}).items()))
+        folder = f"{name}/{uuid.uuid4().hex}"
+        observed.write.format(self.fmt).save(self.path(layer, folder))
+        found = observation.get
+        return Staged(name, part, folder, int(found["rows"]), {n: found[n] for n in observe or {}})
+
+    def stage_parts(self, df: DataFrame, layer: str, name: str, column: str, parts: Iterable[object]) -> list[Staged]:
+        """Writes rows as one part for each value of ``column``; every value in ``parts`` has rows."""
+        folder, parts = f"{name}/{uuid.uuid4().hex}", list(parts)
+        number = F.coalesce(*(F.when(F.col(column).eqNullSafe(F.lit(part)), F.lit(i)) for i, part in enumerate(parts)), F.lit(-1))
+        df.withColumn("_part", number).write.format(self.fmt).partitionBy("_part").save(self.path(layer, folder))
+        return [Staged(name, str(part), f"{folder}/_part={i}", -1) for i, part in enumerate(parts)]
+
+    def publish(self, spark: SparkSession, layer: str, staged: Iterable[Staged], removed: Iterable[tuple[str, str]] = ()) -> None:
+        """Makes staged tables the present ones, all at once, and takes ``removed`` (name, part) out.
+
+        A staged table without a part replaces all parts of its table.
         """
-        workers = max(1, min(parallelism, len(tables)))
-        with ThreadPoolExecutor(max_workers=workers) as pool:
-            futures = {
-                name: pool.submit(self.overwrite, df, layer, name) for name, df in tables.items()
-            }
-            return {name: future.result() for name, future in futures.items()}
-
-    def written_counts(self, spark: SparkSession, layer: str, written: Mapping[str, int],
-                       expected: str = "expected_count", actual: str = "written_count") -> DataFrame:
-        """Rows written (observed) vs rows read back, per table, in one job."""
-        counts = union_all(
-            self.read(spark, layer, name).agg(F.count(F.lit(1)).alias(actual)).select(
-                F.lit(name).alias("table_name"),
-                F.lit(count).cast("bigint").alias(expected),
-                F.col(actual).cast("bigint"),
-            )
-            for name, count in written.items()
-        )
-        return counts.withColumn("difference", F.col(expected) - F.col(actual))
+        with _PUBLISH_LOCK:
+            version, tables = self._published(spark, layer)
+            changed = set()
+            for name, part in removed:
+                tables.get(name, {}).pop(part, None)
+                changed.add(name)
+            for one in staged:
+                parts = {p: f for p, f in tables.get(one.name, {}).items() if p} if one.part else {}
+                tables[one.name] = parts | {one.part: one.folder}
+                changed.add(one.name)
+            create_text(spark, f"{self.path(layer, '_published')}/{version + 1:012d}.json", json.dumps(tables))
+            self._register(spark, layer, {name: tables[name] for name in sorted(changed)})
+
+    def discard(self, spark: SparkSession, layer: str, staged: Iterable[Staged]) -> None:
+        """Removes staged tables of this run that are not to be published."""
+        for one in staged:
+            remove_folder(spark, self.path(layer, one.folder))
+
+    def overwrite(self, df: DataFrame, layer: str, name: str, part: str = "") -> int:
+        """Replaces the table, or one part of it; returns the rows written."""
+        staged = self.stage(df, layer, name, part)
+        self.publish(df.sparkSession, layer, [staged])
+        return staged.rows
+
+    def stage_layer(self, tables: Mapping[str, DataFrame], layer: str, part: str = "", parallelism: int = 4) -> list[Staged]:
+        """Stages several tables, up to ``parallelism`` at once, so that small tables do not wait for a large one."""
+        with ThreadPoolExecutor(max_workers=max(1, min(parallelism, len(tables)))) as pool:
+            return list(pool.map(lambda item: self.stage(item[1], layer, item[0], part), tables.items()))
+
+    def write_layer(self, tables: Mapping[str, DataFrame], layer: str, part: str = "") -> dict[str, int]:
+        """Replaces every table of ``tables`` (or its ``part``) together; returns rows written per table."""
+        staged = self.stage_layer(tables, layer, part)
+        self.publish(SparkSession.active(), layer, staged)
+        return {one.name: one.rows for one in staged}
+
+    # -------------------------------------------------------------- reading
+
+    def _published(self, spark: SparkSession, layer: str) -> tuple[int, dict[str, dict[str, str]]]:
+        """The number of the layer's latest publication and its tables: name -> part -> folder."""
+        folder = self.path(layer, "_published")
+        latest = max((n for n in file_names(spark, folder) if n.endswith(".json")), default=None)
+        return (int(latest.split(".")[0]), json.loads(read_text(spark, f"{folder}/{latest}"))) if latest else (0, {})
+
+    def published(self, spark: SparkSession, layer: str) -> dict[str, dict[str, str]]:
+        """The layer's tables as name -> part -> folder; a table without parts has the one part ''."""
+        return self._published(spark, layer)[1]
+
+    def read_staged(self, spark: SparkSession, layer: str, staged: Staged) -> DataFrame:
+        return spark.read.format(self.fmt).load(self.path(layer, staged.folder))
 
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
-        return spark.read.format(self.fmt).load(self.path(layer, name))
+        return self.read_layer(spark, layer, [name])[name]
+
+    def read_layer(self, spark: SparkSession, layer: str, names: Iterable[str]) -> dict[str, DataFrame]:
+        """The named tables as one publication left them, whatever is published meanwhile."""
+        tables = self.published(spark, layer)
+        if missing := [name for name in names if not tables.get(name)]:
+            raise LookupError(f"nothing is published in {layer} for {', '.join(missing)}")
+        return {name: spark.read.format(self.fmt).load([self.path(layer, f) for f in tables[name].values()]) for name in names}
+
+    def read_part(self, spark: SparkSession, layer: str, name: str, part: str) -> DataFrame:
+        """One part of a table, without opening the others."""
+        return spark.read.format(self.fmt).load(self.path(layer, self.published(spark, layer)[name][part]))
 
-    def read_layer(self, spark: SparkSession, layer: str, names) -> dict[str, DataFrame]:
-        return {name: self.read(spark, layer, name) for name in names}
+    def superseded(self, spark: SparkSession, layer: str) -> list[str]:
+        """Folders of tables that the latest publication no longer holds, for a clean-up while no run writes or reads them."""
+        present = {folder.split("/")[1] for parts in self.published(spark, layer).values() for folder in parts.values()}
+        tables = [name for name in file_names(spark, self.path(layer, "")) if name != "_published"]
+        return [self.path(layer, f"{name}/{run}") for name in sorted(tables) for run in file_names(spark, self.path(layer, name)) if run not in present]
+
+    # -------------------------------------------------------------- catalog
 
     def layer_tables(self, spark: SparkSession, layer: str) -> list[str]:
         """Names of the catalog tables registered for ``layer``."""
         namespace = self.namespace(layer)
         if not spark.catalog.databaseExists(namespace):
             return []
-        return sorted(t.name for t in spark.catalog.listTables(namespace))
+        return sorted(t.name for t in spark.catalog.listTables(namespace) if not t.isTemporary)
 
     def unregister(self, spark: SparkSession, layer: str) -> None:
         """Takes the layer's tables out of the catalog; their files stay."""
         for name in self.layer_tables(spark, layer):
-            spark.sql(f"DROP TABLE IF EXISTS {self.table_name(layer, name)}")
+            spark.sql(f"DROP VIEW IF EXISTS {self.table_name(layer, name)}")
 
-    def _register(self, spark: SparkSession, layer: str, name: str) -> None:
-        namespace = self.namespace(layer)
-        table = self.table_name(layer, name)
-        path = self.path(layer, name).replace("\\", "\\\\").replace("'", "\\'")
-        with _CATALOG_LOCK:
-            self._register_locked(spark, namespace, table, path)
-
-    def _register_locked(self, spark: SparkSession, namespace: str, table: str, path: str) -> None:
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {namespace}")
-        # The table is external: dropping it leaves its files, and the new entry takes their present schema.
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
-        spark.sql(f"CREATE TABLE {table} USING {self.fmt} LOCATION '{path}'")
+    def register_tables(self, spark: SparkSession, layer: str, names: Iterable[str]) -> None:
+        """Puts published tables into the catalog again, where they were taken out."""
+        tables = self.published(spark, layer)
+        with _PUBLISH_LOCK:
+            self._register(spark, layer, {name: tables[name] for name in names})
+
+    def _register(self, spark: SparkSession, layer: str, tables: Mapping[str, Mapping[str, str]]) -> None:
+        """Points the catalog's views at the tables' folders; a view is replaced in place and never missing."""
+        if self.register:
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(layer)}")
+        for name, parts in tables.items() if self.register else ():
+            folders = [folder.removeprefix(f"{name}/") for folder in parts.values()]
+            if folders:
+                place = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
+                path = f"{self.path(layer, name)}/{place}".replace("`", "``")
+                spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(layer, name)} AS SELECT * FROM {self.fmt}.`{path}`")

@@ -11,9 +11,9 @@ from finlake.model import EntityContract
 
 
 def scan_table(spark: SparkSession, table: str, fmt: str = "parquet") -> DataFrame:
-    """Reads a table unchanged: a catalog name, or a path when it contains '/'."""
+    """Reads a table unchanged: a catalog name, or a path when it contains '/', whose files may have gained columns."""
     if "/" in table:
-        return spark.read.format(fmt).load(table)
+        return spark.read.format(fmt).option("mergeSchema", True).load(table)
     return spark.table(table)
 
 
@@ -38,8 +38,7 @@ class SourceLayer(Mapping[str, DataFrame]):
 
     def __getitem__(self, entity: str) -> DataFrame:
         if entity not in self._opened:
-            path = source_path(self._dir, self._tables[entity])
-            self._opened[entity] = self._spark.read.option("mergeSchema", True).parquet(path)
+            self._opened[entity] = scan_table(self._spark, source_path(self._dir, self._tables[entity]))
         return self._opened[entity]
 
     def __iter__(self):
@@ -64,4 +63,4 @@ def read_catalog_sources(
     entities: Iterable[EntityContract] = ENTITIES,
 ) -> dict[str, DataFrame]:
     """Entity name -> source table read by catalog name ``namespace.source_table``."""
-    return {c.entity: spark.table(f"{namespace}.{c.source_table}") for c in entities}
+    return {c.entity: scan_table(spark, f"{namespace}.{c.source_table}") for c in entities}

@@ -43,8 +43,8 @@ def test_reading_leaves_no_catalog_entries(spark):
 
 def test_rows_lost_on_the_way_to_bronze_are_reported(spark, scratch_dir):
     class LosingLakehouse(Lakehouse):
-        def overwrite(self, df, layer, name):
-            return super().overwrite(df.limit(3), layer, name)
+        def stage(self, df, layer, name, *rest):
+            return super().stage(df.limit(3), layer, name, *rest)
 
     sources = read_sources(spark, f"{data_root()}/sf0.001")
     result = jobs.ingest_bronze(sources, LosingLakehouse(f"{scratch_dir}/losing", "losing"), finance_suite())

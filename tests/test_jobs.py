@@ -35,7 +35,7 @@ def test_dirty_sources_fail_the_silver_gate_and_write_nothing(spark):
     result = jobs.promote_silver(bronze, lake, SUITE)
     assert not result.passed and result.failures
     assert result.report.count() == 50
-    assert not os.path.exists(lake.path(jobs.SILVER, "lineitem"))
+    assert lake.published(spark, jobs.SILVER) == {} and not os.path.exists(lake.path(jobs.SILVER, "lineitem"))
 
 
 def test_clean_refresh_runs_every_stage_and_reruns_identically(spark):
@@ -81,7 +81,7 @@ def test_publish_gold_gate_blocks_when_revenue_leaks(spark):
     t = micro.layer(spark, {"orders": orders, "lineitem": lines})
     result = jobs.publish_gold(t, t["lineitem"], lake)
     assert not result.passed
-    assert not os.path.exists(lake.path(jobs.GOLD, "customer_revenue"))
+    assert lake.published(spark, jobs.GOLD) == {} and lake.superseded(spark, jobs.GOLD) == []
     layers = {r.layer: r.within_tolerance for r in result.extras["layers"].collect()}
     assert layers == {"bronze": True, "silver": True, "gold": False}
 
