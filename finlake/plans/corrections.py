@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.finance import finance_suite
@@ -15,17 +15,20 @@ from finlake.sources import Lakehouse, lakehouse_of, read_sources
 
 SUITE = finance_suite()
 ORDERS = "orders_by_month"
-_MONTH = F.date_format("o_orderdate", "yyyy-MM")
+
+
+def _month() -> Column:
+    return F.date_format("o_orderdate", "yyyy-MM")
 
 
 def _months(orders: DataFrame) -> list[str | None]:
     """The order months of some orders; there are few, however many orders."""
-    return [row.month for row in orders.select(_MONTH.alias("month")).distinct().collect()]
+    return [row.month for row in orders.select(_month().alias("month")).distinct().collect()]
 
 
 def _store(orders: DataFrame, lake: Lakehouse, months: Iterable[str | None]) -> None:
     """Writes the orders of some months as parts of the stored orders."""
-    placed = orders.withColumn("order_year_month", _MONTH).hint("rebalance", "order_year_month")
+    placed = orders.withColumn("order_year_month", _month()).hint("rebalance", "order_year_month")
     lake.publish(orders.sparkSession, jobs.SILVER, lake.stage_parts(placed, jobs.SILVER, ORDERS, "order_year_month", months))
 
 
@@ -53,13 +56,12 @@ def merge_corrections(corrections: DataFrame, lineitem: DataFrame, lake: Lakehou
     counts = spark.createDataFrame(touched.collect(), "order_year_month string, corrected_orders bigint")
     months = [row.order_year_month for row in counts.collect()]
     if months:
-        folders = lake.published(spark, jobs.SILVER)[ORDERS]
-        own = spark.read.format(lake.fmt).load([lake.path(jobs.SILVER, folders[str(month)]) for month in months])
+        own = lake.read_parts(spark, jobs.SILVER, ORDERS, map(str, months))
         total = F.coalesce("corrected_total", "o_totalprice").cast(own.schema["o_totalprice"].dataType)
         merged = own.join(corrected, F.col("o_orderkey") == F.col("corrected_key"), "left").withColumn("o_totalprice", total).select(own.columns)
         _store(merged, lake, months)
-        orders = spark.read.format(lake.fmt).load([lake.path(jobs.SILVER, lake.published(spark, jobs.SILVER)[ORDERS][str(month)]) for month in months])
-        trend = monitoring.monthly_mismatch_trend(monitoring.flag_orders(orders, lineitem))
+        renewed_orders = lake.read_parts(spark, jobs.SILVER, ORDERS, map(str, months))
+        trend = monitoring.monthly_mismatch_trend(monitoring.flag_orders(renewed_orders, lineitem))
         found = trend.collect()
         renewed = spark.createDataFrame(found, trend.schema).coalesce(1)
         lake.publish(spark, jobs.MONITORING, lake.stage_parts(renewed, jobs.MONITORING, jobs.TREND_TABLE, "order_year_month", [row.order_year_month for row in found]))

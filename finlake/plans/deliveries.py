@@ -37,7 +37,7 @@ def group_customers(spark: SparkSession, lake: Lakehouse) -> DataFrame:
     """
     tables = ("customer", "orders", "lineitem")
     of_branches = [
-        marts.customer_revenue(*(lake.read_part(spark, jobs.SILVER, table, branch) for table in tables)).withColumn("branch", F.lit(branch))
+        marts.customer_revenue(*(lake.read_parts(spark, jobs.SILVER, table, [branch]) for table in tables)).withColumn("branch", F.lit(branch))
         for branch in sorted(lake.published(spark, jobs.SILVER)["customer"])
     ]
     return reduce(DataFrame.unionByName, of_branches)

@@ -438,4 +438,5 @@ def nightly_refresh(
         [(stage, *outcome[stage]) for stage in STAGES], "stage string, ran boolean, passed boolean"
     )
     passed = all(p for _, p in outcome.values())
-    return JobResult("nightly_refresh", passed, report, extras={"results": results})
+    failures = [failure for result in results.values() for failure in result.failures]
+    return JobResult("nightly_refresh", passed, report, failures, {"results": results})

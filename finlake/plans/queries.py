@@ -543,12 +543,9 @@ def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_mismatch_trend(spark: SparkSession, source_dir: str) -> DataFrame:
     """Streams the order and line feeds to the end and returns the published series."""
-    root = f"{lakehouse_folder(spark, source_dir)}/stream_mismatch_trend"  # a restart finds its progress here
-    orders, lines = mismatch_trend.stream_sources(
-        mismatch_trend.stream_session(spark),
-        mismatch_trend.file_pattern(source_path(source_dir, "order_src")),
-        mismatch_trend.file_pattern(source_path(source_dir, "lineitem_src")),
-    )
+    feeds = [mismatch_trend.file_pattern(source_path(source_dir, table)) for table in ("order_src", "lineitem_src")]
+    root = mismatch_trend.progress_folder(spark, f"{lakehouse_folder(spark, source_dir)}/stream_mismatch_trend", feeds)
+    orders, lines = mismatch_trend.stream_sources(mismatch_trend.stream_session(spark), *feeds)
     query = mismatch_trend.start_mismatch_trend(orders, lines, root, trigger={"availableNow": True})
     query.awaitTermination()
     return mismatch_trend.read_trend(spark, root)

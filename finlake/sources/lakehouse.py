@@ -22,15 +22,20 @@ import threading
 import uuid
 from collections.abc import Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from finlake.functions.rows import literal, quote
 from finlake.sources.small_files import create_text, file_names, read_text, remove_folder
 
 LINEAGE_COLUMNS = ("_ingested_at", "_source_table")
 
+#: The column that tells the parts of a table apart where they share files.
+PART = "_part"
+
 # Changes of a layer and of the catalog are made one at a time.
 _PUBLISH_LOCK = threading.Lock()
 
@@ -131,11 +136,13 @@ class Lakehouse:
         return Staged(name, part, folder, int(found["rows"]), {n: found[n] for n in observe or {}})
 
     def stage_parts(self, df: DataFrame, layer: str, name: str, column: str, parts: Iterable[object]) -> list[Staged]:
-        """Writes rows as one part for each value of ``column``; every value in ``parts`` has rows."""
-        folder, parts = f"{name}/{uuid.uuid4().hex}", list(parts)
-        number = F.coalesce(*(F.when(F.col(column).eqNullSafe(F.lit(part)), F.lit(i)) for i, part in enumerate(parts)), F.lit(-1))
-        df.withColumn("_part", number).write.format(self.fmt).partitionBy("_part").save(self.path(layer, folder))
-        return [Staged(name, str(part), f"{folder}/_part={i}", -1) for i, part in enumerate(parts)]
+        """Writes rows as one part for each value of ``column`` in ``parts``.
+
+        The parts share files, so that many small ones stay cheap; each row
+        carries its part, and readers take only parts that are still present.
+        """
+        staged = self.stage(df.withColumn(PART, F.coalesce(F.col(column).cast("string"), F.lit("None"))), layer, name)
+        return [replace(staged, part=str(part), folder=f"{staged.folder}#{part}") for part in parts]
 
     def publish(self, spark: SparkSession, layer: str, staged: Iterable[Staged], removed: Iterable[tuple[str, str]] = ()) -> None:
         """Makes staged tables the present ones, all at once, and takes ``removed`` (name, part) out.
@@ -158,7 +165,7 @@ class Lakehouse:
     def discard(self, spark: SparkSession, layer: str, staged: Iterable[Staged]) -> None:
         """Removes staged tables of this run that are not to be published."""
         for one in staged:
-            remove_folder(spark, self.path(layer, one.folder))
+            remove_folder(spark, self.path(layer, one.folder.split("#")[0]))
 
     def overwrite(self, df: DataFrame, layer: str, name: str, part: str = "") -> int:
         """Replaces the table, or one part of it; returns the rows written."""
@@ -190,7 +197,21 @@ class Lakehouse:
         return self._published(spark, layer)[1]
 
     def read_staged(self, spark: SparkSession, layer: str, staged: Staged) -> DataFrame:
-        return spark.read.format(self.fmt).load(self.path(layer, staged.folder))
+        return self._load(spark, layer, [staged.folder])
+
+    def _load(self, spark: SparkSession, layer: str, folders: Iterable[str]) -> DataFrame:
+        """The rows of some parts of a table, by their folders or ``folder#part`` where parts share one."""
+        return reduce(DataFrame.unionByName, (spark.sql(query) for query in self._selections(layer, folders)))
+
+    def _selections(self, layer: str, folders: Iterable[str]) -> list[str]:
+        shared: dict[str, list[str]] = {}
+        for folder, _, part in (f.partition("#") for f in folders):
+            shared.setdefault(folder, []).extend([literal(part)] if part else [])
+        tables = {folder: f"{self.fmt}.{quote(self.path(layer, folder))}" for folder in shared}
+        return [
+            f"SELECT * EXCEPT ({PART}) FROM {tables[folder]} WHERE {PART} IN ({', '.join(parts)})" if parts else f"SELECT * FROM {tables[folder]}"
+            for folder, parts in shared.items()
+        ]
 
     def read(self, spark: SparkSession, layer: str, name: str) -> DataFrame:
         return self.read_layer(spark, layer, [name])[name]
@@ -200,15 +221,16 @@ class Lakehouse:
         tables = self.published(spark, layer)
         if missing := [name for name in names if not tables.get(name)]:
             raise LookupError(f"nothing is published in {layer} for {', '.join(missing)}")
-        return {name: spark.read.format(self.fmt).load([self.path(layer, f) for f in tables[name].values()]) for name in names}
+        return {name: self._load(spark, layer, tables[name].values()) for name in names}
 
-    def read_part(self, spark: SparkSession, layer: str, name: str, part: str) -> DataFrame:
-        """One part of a table, without opening the others."""
-        return spark.read.format(self.fmt).load(self.path(layer, self.published(spark, layer)[name][part]))
+    def read_parts(self, spark: SparkSession, layer: str, name: str, parts: Iterable[str]) -> DataFrame:
+        """Some parts of a table, without opening the others."""
+        folders = self.published(spark, layer)[name]
+        return self._load(spark, layer, [folders[part] for part in parts])
 
     def superseded(self, spark: SparkSession, layer: str) -> list[str]:
         """Folders of tables that the latest publication no longer holds, for a clean-up while no run writes or reads them."""
-        present = {folder.split("/")[1] for parts in self.published(spark, layer).values() for folder in parts.values()}
+        present = {folder.split("/")[1].split("#")[0] for parts in self.published(spark, layer).values() for folder in parts.values()}
         tables = [name for name in file_names(spark, self.path(layer, "")) if name != "_published"]
         return [self.path(layer, f"{name}/{run}") for name in sorted(tables) for run in file_names(spark, self.path(layer, name)) if run not in present]
 
@@ -237,8 +259,6 @@ class Lakehouse:
         if self.register:
             spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self.namespace(layer)}")
         for name, parts in tables.items() if self.register else ():
-            folders = [folder.removeprefix(f"{name}/") for folder in parts.values()]
-            if folders:
-                place = folders[0] if len(folders) == 1 else "{" + ",".join(folders) + "}"
-                path = f"{self.path(layer, name)}/{place}".replace("`", "``")
-                spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(layer, name)} AS SELECT * FROM {self.fmt}.`{path}`")
+            if parts:
+                rows = " UNION ALL ".join(self._selections(layer, parts.values()))
+                spark.sql(f"CREATE OR REPLACE VIEW {self.table_name(layer, name)} AS {rows}")

@@ -22,6 +22,9 @@ input.
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 from decimal import Decimal
 
@@ -33,6 +36,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from finlake.finance import ORDER_TOTAL_TOLERANCE
 from finlake.functions.money import line_order_total
 from finlake.operators import marts
+from finlake.sources.small_files import create_text, file_names, read_text
 from finlake.streaming import order_state
 
 # The per-order function runs in Python workers; ship its module by value so
@@ -143,6 +147,26 @@ class TrendSink:
         )
 
 
+def progress_folder(spark: SparkSession, root: str, feeds: Iterable[str]) -> str:
+    """The folder under ``root`` where a stream over these feeds goes on, or a new one to start in.
+
+    Spark passes over a file whose name it has read before, even if it was
+    replaced since. So the size and time of every file are kept, and a stream
+    starts anew once a file that an earlier run saw has changed or is gone.
+    """
+    listed = [spark.read.format("binaryFile").load(feed).select("path", "length", "modificationTime").collect() for feed in feeds]
+    files = {row.path: [row.length, str(row.modificationTime)] for rows in listed for row in rows}
+    seen = f"{root}/_files"
+    latest = max((name for name in file_names(spark, seen) if name.endswith(".json")), default=None)
+    known = json.loads(read_text(spark, f"{seen}/{latest}")) if latest else {"folder": None, "files": {}}
+    unchanged = latest is not None and all(files.get(path) == identity for path, identity in known["files"].items())
+    folder = known["folder"] if unchanged else uuid.uuid4().hex
+    if not unchanged or files != known["files"]:
+        number = int(latest.split(".")[0]) + 1 if latest else 1
+        create_text(spark, f"{seen}/{number:012d}.json", json.dumps({"folder": folder, "files": files}))
+    return f"{root}/{folder}"
+
+
 def start_mismatch_trend(
     orders_stream: DataFrame,
     lines_stream: DataFrame,

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows
 from source_tables import data_root
 from finlake.operators import monitoring
+from finlake.plans import queries
 from finlake.streaming import mismatch_trend
 
 PARTS = 3
@@ -64,3 +65,14 @@ def test_rerun_without_new_files_changes_nothing(spark):
     first = mismatch_trend.read_trend(spark, root).collect()
     _run(spark, orders_path, lines_path, root)
     assert mismatch_trend.read_trend(spark, root).collect() == first
+
+
+def test_replaced_feed_is_read_anew(spark):
+    source, feeds = f"{data_root()}/sf0.001", tempfile.mkdtemp(prefix="finlake-stream-")
+    orders = spark.read.parquet(f"{source}/order_src.parquet")
+    lines = spark.read.parquet(f"{source}/lineitem_src.parquet")
+    lines.toPandas().to_parquet(f"{feeds}/lineitem_src.parquet")
+    for kept in (orders, orders.where("o_orderkey % 2 = 0"), orders):
+        kept.toPandas().to_parquet(f"{feeds}/order_src.parquet")
+        expected = monitoring.monthly_mismatch_trend(monitoring.flag_orders(kept, lines)).collect()
+        assert_same_rows(queries.stream_mismatch_trend(spark, feeds).collect(), expected)
