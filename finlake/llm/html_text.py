@@ -46,8 +46,11 @@ BESIDE = set(
 )
 
 _TOKEN = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:\"[^\"]*\"|'[^']*'|[^>\"'])*)>|<[!?][^>]*>|[^<]+|<", re.DOTALL)
-_NAMED = re.compile(r"\b(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.IGNORECASE)
-_HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|aria-hidden\s*=\s*[\"']?true|display\s*:\s*none", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
+#: Parts of class names that tell a state of the page, not what the element holds.
+STATES = set("has with without no is not open opened closed enabled disabled on off".split())
+#: Elements that hold the article or the whole page, whatever their classes say.
+KEPT = set("html body main article".split())
 
 
 class Element:
@@ -56,12 +59,17 @@ class Element:
     def __init__(self, name: str, parent: Element | None, attributes: str = ""):
         self.name, self.parent, self.hash = name, parent, 0
         self.children: list[Element | str] = []
-        self.beside = name in DROPPED or (bool(attributes) and _is_beside(attributes))
+        self.beside = name in DROPPED or (bool(attributes) and _is_beside(name, attributes))
 
 
-def _is_beside(attributes: str) -> bool:
-    values = " ".join(a or b or c for _, a, b, c in _NAMED.findall(attributes)).lower()
-    return not BESIDE.isdisjoint(re.split(r"[^a-z]+", values)) or bool(_HIDDEN.search(attributes))
+def _is_beside(name: str, attributes: str) -> bool:
+    """Whether an element is hidden, or stands beside the article by its role, its id or one of its classes."""
+    values = {key.lower(): (a or b or c).lower() for key, a, b, c in _ATTRIBUTE.findall(attributes)}
+    if "hidden" in values or values.get("aria-hidden") == "true" or re.search(r"display\s*:\s*none", values.get("style", "")):
+        return True
+    names = " ".join(values.get(key, "") for key in ("class", "id", "role")).split() if name not in KEPT else ()
+    parts = (set(re.split(r"[^a-z]+", one)) for one in names)
+    return any(STATES.isdisjoint(one) and not BESIDE.isdisjoint(one) for one in parts)
 
 
 def parse(page: str) -> Element:
@@ -115,23 +123,43 @@ def hash_subtrees(root: Element) -> list[Element]:
     return [element for element in elements if element.hash]
 
 
+def _text_lengths(root: Element) -> dict[Element, int]:
+    """Characters of text below each element, without what scripts and styles hold."""
+    lengths: dict[Element, int] = {}
+    for element in reversed(all_elements(root)):
+        texts = () if element.name in RAW else element.children
+        lengths[element] = sum(lengths[c] if isinstance(c, Element) else len(c.strip()) for c in texts)
+    return lengths
+
+
 def main_text(page: str, template: Iterable[int] = ()) -> str:
     """The article's blocks, joined by an empty line.
 
-    That is the text inside `article` or `main` elements if there are any with
-    text, else that of the whole body.
+    That is the text inside `article` elements, or that inside `main` where it
+    is more than twice as long, as when only a teaser is marked as an article.
+    Without either it is the text of the whole body. A form that holds most of
+    the page's text is a frame around the page and no form to fill in.
     """
     root, known = parse(page), set(template)
+    forms = [element for element in all_elements(root) if element.name == "form"]
+    if forms:
+        lengths = _text_lengths(root)
+        for form in forms:
+            form.beside &= 2 * lengths[form] <= lengths[root]
     if known:
         for element in hash_subtrees(root):
             element.beside |= element.hash in known and element.parent is not None
-    for names in ({"article"}, {"main"}, {""}):
-        blocks: list[str] = []
-        for element in _outermost(root, names):
-            _add_blocks(element, blocks)
-        if blocks:
-            return "\n\n".join(blocks)
-    return ""
+    article, main = (_joined(root, {name}) for name in ("article", "main"))
+    if article or main:
+        return main if len(main) > 2 * len(article) else article
+    return _joined(root, {""})
+
+
+def _joined(root: Element, names: set[str]) -> str:
+    blocks: list[str] = []
+    for element in _outermost(root, names):
+        _add_blocks(element, blocks)
+    return "\n\n".join(blocks)
 
 
 def _outermost(root: Element, names: set[str]) -> Iterator[Element]:
@@ -177,16 +205,15 @@ def _add_blocks(top: Element, blocks: list[str]) -> None:
 
 
 def _subtree_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """(site, part, identity) of each page's subtrees; pages with the same first heading or title count as one."""
+    """(site, part, identity) of each page's subtrees and part 0 for the page itself; only exact copies have equal identities."""
     for batch in in_slices(batches):
         rows, parts, identities = [], [], []
         for row, page in enumerate(batch["html"].to_pylist()):
-            elements = hash_subtrees(parse(page or ""))
-            titles = {e.name: e.hash for e in reversed(elements) if e.name in ("h1", "title")}
-            own = {e.hash for e in elements if e.parent} | {0}
+            root = parse(page or "")
+            own = {e.hash for e in hash_subtrees(root) if e.parent} | {0}
             rows += [row] * len(own)
             parts += own
-            identities += [titles.get("h1") or titles.get("title") or 0] * len(own)
+            identities += [root.hash] * len(own)
         yield pa.RecordBatch.from_arrays([batch["site"].take(pa.array(rows, pa.int64())), pa.array(parts, pa.int64()), pa.array(identities, pa.int64())], ["site", "part", "identity"])
 
 

@@ -6,7 +6,10 @@ there, documents with long common prefixes are neighbours, and neighbours that
 look alike are candidates. Where many documents share a prefix, the region is
 cut further down, so that each meets those with the longest prefix in common.
 Candidates gather in groups, and within a group the links are confirmed on the
-full sets. Equal sets are handled once, however many documents hold them.
+full sets. A group too large for one task is dealt out at random first, which
+finds most links; then all sets outside its largest component meet every other
+set of the group, block by block, so that no link is lost. Equal sets are handled
+once, however many documents hold them.
 """
 
 from __future__ import annotations
@@ -15,7 +18,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from finlake.llm.components import connected_components
@@ -33,8 +36,8 @@ VALUES = ORDERS * DEPTH
 MIN_AGREEMENT = 0.62
 #: Documents compared at once in a crowded region, and how many of them the next run meets again.
 REGION, OVERLAP = 1024, 128
-#: Distinct sets of a group that one task confirms; a larger group is dealt out several times.
-GROUP, DEALS = 4096, 3
+#: Distinct sets of a group that one task confirms, and the runs in them; a larger group is dealt out, DEALS times.
+GROUP, GROUP_RUNS, DEALS = 4096, 4_000_000, 2
 #: Candidates that are broadcast to find their texts; more are joined by a shuffle.
 BROADCAST_CANDIDATES = 1_000_000
 
@@ -87,7 +90,6 @@ def _alike(values: np.ndarray) -> Iterator[tuple[int, int]]:
             front, left = left[near], left[~near]
             for row in front:
                 yield int(row), int(cluster)
-            front = front[: 8 if len(left) > 64 else None]
 
 
 def _neighbours(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +119,7 @@ def linked_sets(ids: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int,
     """(id, smallest id reachable) over the links among the sets.
 
     Follows links outwards from one set after another and compares each only
-    with the sets not reached yet.
+    with the sets not reached yet, which are looked up by the runs they hold.
     """
     order = np.argsort(ids, kind="stable")
     ids, sets = ids[order], [sets[i] for i in order]
@@ -127,18 +129,24 @@ def linked_sets(ids: np.ndarray, sets: list[np.ndarray]) -> Iterator[tuple[int,
     by_run = np.argsort(places, kind="stable")
     holders, bounds = owners[by_run], np.searchsorted(places[by_run], np.arange(len(runs) + 1))
     own = np.split(places, np.cumsum(sizes)[:-1])
-    reached = np.zeros(len(sets), dtype=bool)
+    reached, left, indexed = np.zeros(len(sets), dtype=bool), len(sets), len(sets)
     for seed in range(len(sets)):
         if reached[seed]:
             continue
-        reached[seed], front = True, [seed]
+        reached[seed], front, left = True, [seed], left - 1
         while front:
             at = front.pop()
             yield int(ids[at]), int(ids[seed])
+            if not left:
+                continue
+            if 2 * left < indexed:
+                waiting = ~reached[holders]
+                bounds, holders, indexed = np.concatenate([[0], np.cumsum(waiting)])[bounds], holders[waiting], left
             common = np.bincount(np.concatenate([holders[bounds[p] : bounds[p + 1]] for p in own[at]]), minlength=len(sets))
             near = np.flatnonzero(~reached & (100 * common >= MIN_PERCENT * (sizes[at] + sizes - common)))
             reached[near] = True
             front += near.tolist()
+            left -= len(near)
 
 
 def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -146,7 +154,7 @@ def _full_sets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         prints = batch["fingerprint"].to_pylist()
         found = [(row, runs.tobytes()) for row, runs in run_sets(batch["text"]) if fingerprint(runs) == prints[row]]
         rows = pa.array([row for row, _ in found], pa.int64())
-        yield pa.RecordBatch.from_arrays([batch["group"].take(rows), batch["node"].take(rows), pa.array([s for _, s in found], pa.binary())], ["group", "node", "runs"])
+        yield pa.RecordBatch.from_arrays([batch["groups"].take(rows), batch["node"].take(rows), pa.array([s for _, s in found], pa.binary())], ["groups", "node", "runs"])
 
 
 def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -168,6 +176,54 @@ def _confirmed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield links(sets)
 
 
+def _links(texts: DataFrame, sets: DataFrame, placed: DataFrame) -> DataFrame:
+    """Confirmed links (a, b) among the sets that placed (node, groups) brings together; each group is one task's work."""
+    wanted = broadcast_if_small(placed.join(sets.select("node", "fingerprint"), "node"), BROADCAST_CANDIDATES)
+    found = texts.join(wanted, F.col("doc_id") == F.col("node")).select("groups", "node", "fingerprint", "text")
+    full = found.mapInArrow(_full_sets, "groups array<string>, node bigint, runs binary").select(F.explode("groups").alias("group"), "node", "runs")
+    return full.repartition("group").sortWithinPartitions("group").mapInArrow(_confirmed, "a bigint, b bigint")
+
+
+def _blocks(count: Column, runs: Column, share: int = 1) -> Column:
+    """In how many blocks so many sets with so many runs are dealt, each taking a share of one task."""
+    return F.ceil(F.greatest(count * share / GROUP, runs * share / GROUP_RUNS)).cast("int")
+
+
+def _block(blocks: str) -> Column:
+    return F.pmod(F.xxhash64("node", F.lit("block")), F.greatest(F.col(blocks), F.lit(1))).cast("int")
+
+
+def _outsiders(large: DataFrame, linked: DataFrame) -> DataFrame:
+    """(node, groups) that bring every set outside the largest component of its group together with all others.
+
+    large: (group, node, n_shingles) of the groups dealt out; linked: (node,
+    component) as found so far. Sets of the largest component need not meet
+    each other. They are dealt into blocks of half a task, as are the outsiders;
+    each block of outsiders meets every block in a task of its own.
+    """
+    known = large.join(linked, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    parts = known.groupBy("group", "component").agg(F.count("*").alias("count"), F.sum("n_shingles").alias("runs"))
+    largest = parts.groupBy("group").agg(
+        F.max_by("component", F.struct("count", "component")).alias("largest"),
+        F.max("count").alias("inner_count"),
+        F.max_by("runs", F.struct("count", "component")).alias("inner_runs"),
+        F.sum("count").alias("all_count"),
+        F.sum("runs").alias("all_runs"),
+    )
+    split = largest.where("all_count > inner_count").select(
+        "group",
+        "largest",
+        _blocks(F.col("inner_count"), F.col("inner_runs"), 2).alias("inner"),
+        _blocks(F.col("all_count") - F.col("inner_count"), F.col("all_runs") - F.col("inner_runs"), 2).alias("outer"),
+    )
+    name = lambda kind, a, b: F.concat_ws("-", "group", F.lit(kind), a.cast("string"), b.cast("string"))
+    every = lambda blocks: F.sequence(F.lit(0), F.col(blocks) - 1)
+    inside = F.transform(every("outer"), lambda i: name("inner", i, _block("inner")))
+    among = F.transform(every("outer"), lambda i: name("outer", F.least(i, _block("outer")), F.greatest(i, _block("outer"))))
+    outside = F.concat(among, F.transform(every("inner"), lambda i: name("inner", _block("outer"), i)))
+    return known.join(split, "group").select("node", F.when(F.col("component") == F.col("largest"), inside).otherwise(outside).alias("groups"))
+
+
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """(doc_id, text_hash, n_shingles, component_id, kept) for every row of docs (doc_id, text).
 
@@ -179,7 +235,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = cut_lineage(texts.mapInArrow(_signed, "doc_id bigint, text_hash bigint, n_shingles bigint, fingerprint binary, signature binary"))
-    sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.min("signature").alias("signature"))
+    sets = signed.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy("fingerprint").agg(F.min("doc_id").alias("node"), F.min("signature").alias("signature"), F.max("n_shingles").alias("n_shingles"))
     sets = cut_lineage(sets)
 
     turned = lambda t: F.concat(F.unhex(F.lit(f"{t:02x}")), F.expr(f"substring(signature, {2 * DEPTH * t + 1})"), F.expr(f"substring(signature, 1, {2 * DEPTH * t})"))
@@ -187,16 +243,17 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     together = orders.repartitionByRange("order").sortWithinPartitions("order")
     groups = connected_components(together.mapInArrow(_neighbours, "a bigint, b bigint"))
 
-    sizes = groups.groupBy("component").agg(F.count("*").alias("size"))
-    parts = F.ceil(F.col("size") / GROUP)
-    deals = F.when(F.col("size") > GROUP, F.sequence(F.lit(1), F.lit(DEALS))).otherwise(F.array(F.lit(0)))
-    dealt = groups.join(sizes, "component").select("node", "component", "size", parts.alias("parts"), F.explode(deals).alias("deal"))
-    group = F.concat_ws("-", "component", "deal", F.pmod(F.xxhash64("node", "deal"), "parts"))
-    wanted = broadcast_if_small(dealt.select("node", group.alias("group")).join(sets.select("node", "fingerprint"), "node"), BROADCAST_CANDIDATES)
-    found = texts.join(wanted, F.col("doc_id") == F.col("node")).select("group", "node", "fingerprint", "text")
-    full = found.mapInArrow(_full_sets, "group string, node bigint, runs binary")
-    links = full.repartition("group").sortWithinPartitions("group").mapInArrow(_confirmed, "a bigint, b bigint")
+    grouped = groups.withColumnRenamed("component", "group").join(sets.select("node", "n_shingles"), "node")
+    sizes = grouped.groupBy("group").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    dealt = cut_lineage(grouped.join(sizes, "group"))
+    deals = F.when(F.col("blocks") > 1, F.sequence(F.lit(1), F.lit(DEALS))).otherwise(F.array(F.lit(0)))
+    place = F.transform(deals, lambda deal: F.concat_ws("-", F.col("group").cast("string"), deal.cast("string"), F.pmod(F.xxhash64("node", deal), "blocks").cast("string")))
+    links = _links(texts, sets, dealt.select("node", place.alias("groups")))
     components = connected_components(links)
+    large = dealt.where("blocks > 1").select("group", "node", "n_shingles")
+    if not large.isEmpty():
+        rest = _links(texts, sets, _outsiders(large, components))
+        components = connected_components(components.toDF("a", "b").union(rest))
 
     named = sets.select("fingerprint", "node").join(components, "node", "left").select("fingerprint", F.coalesce("component", "node").alias("component"))
     result = signed.join(named, "fingerprint", "left").select("doc_id", "text_hash", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.coalesce("component", "doc_id")).alias("component_id"))

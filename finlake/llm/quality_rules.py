@@ -13,7 +13,6 @@ import re
 from collections import Counter
 from collections.abc import Iterable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +21,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from finlake.llm.recurring import BROADCAST_SITES, recurring_parts
 from finlake.llm.tables import broadcast_if_small, read_table
-from finlake.llm.words import as_bytes, hashed_words, in_slices, runs_of_three
+from finlake.llm.words import as_bytes, in_slices
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -65,22 +64,17 @@ def duplicate_lines(lines: list[bytes]) -> int:
 def _line_rows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(site, part, identity) of each document's distinct lines, and part 0 for the document itself.
 
-    The identity is the smallest hash among the text's three-word runs, which
-    copies and near copies nearly always share.
+    The identity is a hash of the text, so that only exact copies count as one document.
     """
     for batch in in_slices(batches):
-        texts = as_bytes(batch["text"])
-        identity = np.zeros(len(batch), dtype=np.int64)
-        for first, words, bounds in hashed_words(batch["text"]):
-            for row in range(len(bounds) - 1):
-                runs = runs_of_three(words[bounds[row] : bounds[row + 1]])
-                identity[first + row] = runs.min() >> np.uint64(1) if len(runs) else 0
-        rows, parts = [], []
-        for row, text in enumerate(texts):
-            lines = {line_hash(words) for line in text.as_py().split(b"\n") if (words := line.split())} | {0}
+        rows, parts, identities = [], [], []
+        for row, text in enumerate(as_bytes(batch["text"])):
+            raw = text.as_py()
+            lines = {line_hash(words) for line in raw.split(b"\n") if (words := line.split())} | {0}
             rows += [row] * len(lines)
             parts += lines
-        yield pa.RecordBatch.from_arrays([batch["site"].take(pa.array(rows, pa.int64())), pa.array(parts, pa.int64()), pa.array(identity[rows], pa.int64())], ["site", "part", "identity"])
+            identities += [xxhash.xxh3_64_intdigest(raw) // 2] * len(lines)
+        yield pa.RecordBatch.from_arrays([batch["site"].take(pa.array(rows, pa.int64())), pa.array(parts, pa.int64()), pa.array(identities, pa.int64())], ["site", "part", "identity"])
 
 
 def _measured(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ def recurring_parts(parts: DataFrame, min_documents: int, min_share: float) -> D
 
     parts: (site, part, identity), a row for each part of each document and
     one with part 0 for the document itself. Documents of equal identity count
-    once, so that copies of a document do not turn its contents into template.
+    once, so that exact copies of a document do not turn its contents into template.
     Returns (site, recurring array<bigint>) for sites that have any; a part
     recurs when at least `min_documents` documents and more than `min_share`
     of the site's documents hold it, which bounds the array by the parts that

@@ -90,6 +90,16 @@ def test_recurring_lines_are_removed_and_depleted_documents_rejected(spark):
     assert found[99].kept and notice in found[99].text
 
 
+@pytest.mark.parametrize("own_words", [600, 60, 30])
+def test_notice_is_found_however_little_else_there_is(spark, own_words):
+    rng = random.Random(12)
+    notice, copy = _sentence(rng, 300), _sentence(rng, 80)
+    rows = [(i, f"{notice}\n{_sentence(rng, own_words)}", "host") for i in range(40)] + [(100 + i, copy, "copies") for i in range(40)]
+    found = quality_rules.apply_quality_rules(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert all(r.removed_words == (300 if r.source == "host" else 0) for r in found)
+    assert all(r.kept == (r.source == "copies" or own_words == 600) for r in found)
+
+
 def test_line_dedup_keeps_the_first_passage(spark, docs, empty):
     rng = random.Random(6)
     passage = "\n".join(_sentence(rng, 9) for _ in range(5)) + "\n"
@@ -183,6 +193,32 @@ def test_main_text_of_pages():
     assert html_text.main_text("") == "" and html_text.main_text("a < b <p>c") == "a < b\n\nc"
 
 
+@pytest.mark.parametrize(
+    ("page", "text"),
+    [
+        ('<body class="single has-sidebar"><article><p>story</article>', "story"),
+        ('<article class="post comments-open"><p>story</article>', "story"),
+        ("<body><form action=x><h1>title</h1><p>the story</p><input name=state></form>", "title\n\nthe story"),
+        ("<p>the long story goes on</p><form><p>your name</p></form>", "the long story goes on"),
+        ('<div style="overflow:hidden"><p>story</p></div>', "story"),
+        ('<p>see <a href="/hidden/gem">the gem</a></p>', "see the gem"),
+        ("<main><h1>title</h1><p>a story that is long</p></main><article>teaser</article>", "title\n\na story that is long"),
+        ('<p>seen</p><p hidden>not seen</p><p style="display: none">nor this</p><p aria-hidden="true">nor that</p>', "seen"),
+        ('<p>story</p><div class="site-footer">imprint</div><div id=cookie-banner>ok?</div>', "story"),
+    ],
+)
+def test_page_layouts(page, text):
+    assert html_text.main_text(page) == text
+
+
+@pytest.mark.parametrize("heading", ["<h1>My Site</h1>", ""])
+def test_site_template_goes_without_headings_of_their_own(spark, heading):
+    rows = [(i, f"http://h.example/{i % 20}", f"{heading}<div>Follow us everywhere</div><p>text {i % 20}</p>", "old") for i in range(21)]
+    found = html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string, text string")).collect()
+    assert sorted((r.page_id, r.text) for r in found) == [(i, f"text {i % 20}") for i in range(21)]
+    assert html_text.extract_text(spark.createDataFrame([], "page_id bigint, url string, html string")).collect() == []
+
+
 def test_site_template_goes(spark):
     rows = [(i, f"http://h.example/{i}", f"<h1>title {i}</h1><div>Follow us</div><p>text {i}</p>") for i in range(8)] + [(9, None, None), (10, "http://o.example", "<div>Follow us</div>")]
     found = {r.page_id: r.text for r in html_text.extract_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()}
