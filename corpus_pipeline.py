@@ -22,21 +22,30 @@ from finlake.llm.source_mix import mix_sources
 from finlake.llm.tables import read_table, shared_folder
 
 
-def _as_documents(result: DataFrame, docs: DataFrame) -> DataFrame:
-    """The columns of docs, with n_chars, where there is one, counted anew."""
-    counted = result.withColumn("n_chars", F.length("text").cast("bigint")) if "n_chars" in docs.columns else result
-    return counted.select(*(f"`{c}`" for c in docs.columns))
+#: The columns that stages work with; all others travel together in one column, so that no stage can touch them.
+OWN = ("doc_id", "text", "source")
+
+
+def _packed(docs: DataFrame) -> DataFrame:
+    return docs.select(*OWN, F.struct(F.lit(0).alias("_"), *(f"`{c}`" for c in docs.columns if c not in OWN)).alias("others"))
+
+
+def _unpacked(result: DataFrame, docs: DataFrame, *added: str) -> DataFrame:
+    """The columns of docs, with n_chars, where there is one, counted anew, and added ones that docs does not have."""
+    values = {"n_chars": F.length("text").cast("bigint"), **{c: F.col(c) for c in OWN}}
+    columns = [values.get(c, F.col(f"others.`{c}`")).alias(c) for c in docs.columns]
+    return result.select(*columns, *(c for c in added if c not in docs.columns))
 
 
 def quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that pass the quality rules, without lines that their source repeats."""
-    return _as_documents(apply_quality_rules(docs).where("kept"), docs)
+    return _unpacked(apply_quality_rules(_packed(docs)).where("kept"), docs)
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of earlier ones; one of which nothing is left goes."""
-    left = remove_repeated_lines(docs).where(r"n_removed = 0 OR text RLIKE '\\S'")
-    return _as_documents(left, docs)
+    left = remove_repeated_lines(_packed(docs)).where(r"n_removed = 0 OR text RLIKE '\\S'")
+    return _unpacked(left, docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -46,12 +55,12 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no more than traces of the benchmark."""
-    return _as_documents(remove_contamination(docs, read_table(spark, sf_dir, "benchmark")), docs)
+    return _unpacked(remove_contamination(_packed(docs), read_table(spark, sf_dir, "benchmark")), docs)
 
 
 def mixing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The mix of sources, a row for every copy of a document."""
-    return mix_sources(docs)
+    return _unpacked(mix_sources(_packed(docs)), docs, "copy")
 
 
 STAGES = [
