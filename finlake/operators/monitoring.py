@@ -8,6 +8,7 @@ there are. Alerts are derived from the series, never from collected rows.
 from __future__ import annotations
 
 from decimal import Decimal
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -134,7 +135,8 @@ def _reconciling_flags(flags: DataFrame, count: int) -> DataFrame:
     columns = ("o_totalprice", "o_orderdate", "calculated_order_total", "is_mismatched")
     single = flags.groupBy("o_orderkey").agg(F.count(F.lit(1)).alias("_rows"), *(F.max(c).alias(c) for c in columns))
     fine = single.where((F.col("_rows") == 1) & ~F.col("is_mismatched"))
-    return fine.orderBy("o_orderkey").limit(count)
+    # One partition holds the few rows; it also keeps later columns from being moved below the sort, which would sort all orders.
+    return fine.orderBy("o_orderkey").limit(count).coalesce(1)
 
 
 def inject_discrepancies(
@@ -161,6 +163,17 @@ def inject_discrepancies(
     )
 
 
+def drill_series(
+    orders: DataFrame, lineitem: DataFrame, count: int, offset: Decimal, tolerance: Decimal = ORDER_TOTAL_TOLERANCE
+) -> DataFrame:
+    """The monthly series (``injected`` false) and that of a few orders with a known error (``injected`` true)."""
+    flags = flag_orders(orders, lineitem, tolerance)
+    chosen = _reconciling_flags(flags, count)
+    changed = flag_totals(chosen.withColumn("o_totalprice", F.col("o_totalprice") + F.lit(Decimal(offset))), tolerance)
+    series = ((flags, F.lit(False)), (changed, F.lit(True)))
+    return reduce(DataFrame.unionByName, (monthly_mismatch_trend(rows).withColumn("injected", injected) for rows, injected in series))
+
+
 def alert_drill(
     orders: DataFrame,
     lineitem: DataFrame,
@@ -176,17 +189,13 @@ def alert_drill(
     baseline_mismatches, detected_mismatches, new_mismatches, drill_passed,
     alert_status. Nothing is written.
     """
-    flags = flag_orders(orders, lineitem, tolerance)
-    chosen = _reconciling_flags(flags, count)
-    changed = flag_totals(chosen.withColumn("o_totalprice", F.col("o_totalprice") + F.lit(Decimal(offset))), tolerance)
-    before = monthly_mismatch_trend(flags)
-    after = before.unionByName(monthly_mismatch_trend(changed))
-    baseline = evaluate_alert(monitoring_summary(before)).select("mismatched_orders").scalar()
-    detected = evaluate_alert(monitoring_summary(after)).select(F.col("mismatched_orders").alias("detected_mismatches"), "alert_status")
-    counted = detected.select(
-        chosen.agg(F.count(F.lit(1))).scalar().alias("injected_orders"),
+    both = drill_series(orders, lineitem, count, offset, tolerance)  # a row per month at most for each
+    series = orders.sparkSession.createDataFrame(both.collect(), both.schema)
+    baseline = evaluate_alert(monitoring_summary(series.where("NOT injected"))).select("mismatched_orders").scalar()
+    counted = evaluate_alert(monitoring_summary(series)).select(
+        series.where("injected").agg(F.coalesce(F.sum("total_orders"), F.lit(0)).cast("bigint")).scalar().alias("injected_orders"),
         baseline.alias("baseline_mismatches"),
-        "detected_mismatches",
+        F.col("mismatched_orders").alias("detected_mismatches"),
         "alert_status",
     ).withColumn("new_mismatches", F.col("detected_mismatches") - F.col("baseline_mismatches"))
     return counted.select(

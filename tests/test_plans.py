@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from source_tables import data_root
+from finlake.operators import monitoring
 from finlake.plans import queries as q
 
 
@@ -55,9 +58,12 @@ def test_lineitem_scanned_twice_for_all_table_local_checks(spark):
     assert plan.count("Relation [l_orderkey") == 2
 
 
-def test_alert_drill_reads_each_table_twice_at_most(spark):
-    plan = q.alert_drill(spark, _source("drill"))._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("Relation [l_orderkey") <= 2 and plan.count("Relation [o_orderkey") <= 2
+def test_alert_drill_reads_each_table_once_and_sorts_no_orders(spark):
+    orders, lines = (spark.read.parquet(f"{_source('drill')}/{name}.parquet") for name in ("order_src", "lineitem_src"))
+    series = monitoring.drill_series(orders, lines, 5, Decimal(50))
+    series.collect()
+    final = series._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("FileScan") == 2 and "rangepartitioning" not in final
 
 
 def test_order_measures_share_one_lineitem_aggregate(spark):
