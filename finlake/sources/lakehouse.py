@@ -196,8 +196,8 @@ class Lakehouse:
         """The layer's tables as name -> part -> folder; a table without parts has the one part ''."""
         return self._published(spark, layer)[1]
 
-    def read_staged(self, spark: SparkSession, layer: str, staged: Staged) -> DataFrame:
-        return self._load(spark, layer, [staged.folder])
+    def read_staged(self, spark: SparkSession, layer: str, *staged: Staged) -> DataFrame:
+        return self._load(spark, layer, [one.folder for one in staged])
 
     def _load(self, spark: SparkSession, layer: str, folders: Iterable[str]) -> DataFrame:
         """The rows of some parts of a table, by their folders or ``folder#part`` where parts share one."""

@@ -3,17 +3,17 @@
 Orders and lines arrive as two unbounded streams, in any order: a line may
 come before its order or long after it. The job keeps, per order key, the
 order rows seen so far and the running rebuilt total of its lines in
-Spark's state store (``applyInPandasWithState``). Whenever an order's state
+Spark's state store (``transformWithState``). Whenever an order's state
 changes it emits *deltas*: for each (month, difference) the change in the
 number of its flag rows (its old rows count -1, its new rows +1).
 
 The sink folds the deltas into a compact table of
-``(month, difference) -> rows`` and republishes the monthly series from
-it. Because that table keeps every distinct gap with its multiplicity,
-counts, amounts and even the largest gap stay exact under retractions. It
-is written to one of two slots by batch parity: a replayed batch N always
-reads the intact slot of batch N-1, so a stop at any point neither loses
-nor double counts a row, and nothing ever has to be deleted.
+``(month, difference) -> rows``. Because that table keeps every distinct gap
+with its multiplicity, counts, amounts and even the largest gap stay exact
+under retractions. Only the months that a batch touches are read and written
+again, in the table of gaps as in the series. One publication replaces both
+and carries the number of the batch, so a stop at any point neither loses nor
+double counts a row, and readers always find a whole series.
 
 Once every row has arrived and been processed, the published series equals
 :func:`finlake.operators.monitoring.monthly_mismatch_trend` over the whole
@@ -31,11 +31,11 @@ from decimal import Decimal
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from finlake.finance import ORDER_TOTAL_TOLERANCE
 from finlake.functions.money import line_order_total
 from finlake.operators import marts
+from finlake.sources.lakehouse import Lakehouse, Staged
 from finlake.sources.small_files import create_text, file_names, read_text
 from finlake.streaming import order_state
 
@@ -47,11 +47,12 @@ EVENT_SCHEMA = (
     "order_key bigint, is_order boolean, total_price decimal(38,2), order_date date, "
     "line_total decimal(38,2)"
 )
-DELTA_SCHEMA = (
-    "order_year_month string, order_year int, order_month int, difference decimal(38,2), "
-    "delta bigint"
-)
-HISTOGRAM_KEYS = ["order_year_month", "order_year", "order_month", "difference"]
+#: The only state store that holds typed state.
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+GAP_KEYS = ["order_year_month", "order_year", "order_month", "difference"]
+
+#: The layer under a stream's folder and its tables: rows per month and gap, the series, the last batch in them.
+STREAMED, GAPS, SERIES, BATCH = "streamed", "gaps", "series", "batch"
 
 
 def order_events(orders: DataFrame) -> DataFrame:
@@ -81,21 +82,17 @@ def line_events(lineitem: DataFrame) -> DataFrame:
 def flag_deltas(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Changes in (month, difference) row counts of per-order flags, from the state store."""
     events = order_events(orders).unionByName(line_events(lineitem))
-    return events.groupBy("order_key").applyInPandasWithState(
-        order_state.update_order,
-        DELTA_SCHEMA,
-        order_state.STATE_SCHEMA,
-        "append",
-        GroupStateTimeout.NoTimeout,
+    return events.groupBy("order_key").transformWithState(
+        order_state.OrderFlagChanges(), order_state.DELTA_SCHEMA, outputMode="Append", timeMode="None"
     )
 
 
 # ------------------------------------------------------------------ published series
 
-def trend_from_histogram(histogram: DataFrame, tolerance: Decimal = ORDER_TOTAL_TOLERANCE) -> DataFrame:
+def trend_from_gaps(gaps: DataFrame, tolerance: Decimal = ORDER_TOTAL_TOLERANCE) -> DataFrame:
     """The monthly series from ``(month, difference) -> rows`` counts."""
     mismatched = F.col("difference") > F.lit(Decimal(tolerance))
-    grouped = histogram.groupBy("order_year_month", "order_year", "order_month").agg(
+    grouped = gaps.groupBy("order_year_month", "order_year", "order_month").agg(
         F.sum("rows").alias("total_orders"),
         F.sum(F.when(mismatched, F.col("rows")).otherwise(0)).alias("mismatched_orders_count"),
         F.sum(F.when(mismatched, F.col("difference") * F.col("rows"))).alias("_amount"),
@@ -117,34 +114,37 @@ def trend_from_histogram(histogram: DataFrame, tolerance: Decimal = ORDER_TOTAL_
 
 @dataclass(frozen=True)
 class TrendSink:
-    """foreachBatch sink that folds deltas and republishes the series."""
+    """foreachBatch sink that folds deltas into the months they touch and publishes these."""
 
     root: str
     tolerance: Decimal = ORDER_TOTAL_TOLERANCE
 
     @property
-    def trend_path(self) -> str:
-        return f"{self.root}/trend"
-
-    def slot(self, batch_id: int) -> str:
-        return f"{self.root}/histogram/slot={batch_id % 2}"
+    def tables(self) -> Lakehouse:
+        return Lakehouse(self.root, register=False)
 
     def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        spark = deltas.sparkSession
-        changes = deltas.groupBy(*HISTOGRAM_KEYS).agg(F.sum("delta").cast("bigint").alias("rows"))
-        if batch_id > 0:
-            previous = spark.read.parquet(self.slot(batch_id - 1))
-            changes = previous.unionByName(changes)
-        histogram = (
-            changes.groupBy(*HISTOGRAM_KEYS)
-            .agg(F.sum("rows").cast("bigint").alias("rows"))
-            .where(F.col("rows") != 0)
-        )
-        histogram.write.mode("overwrite").parquet(self.slot(batch_id))
-        written = spark.read.parquet(self.slot(batch_id))
-        trend_from_histogram(written, self.tolerance).write.mode("overwrite").parquet(
-            self.trend_path
-        )
+        spark, tables = deltas.sparkSession, self.tables
+        published = tables.published(spark, STREAMED)
+        if batch_id <= max((int(folder.split("/")[1]) for folder in published.get(BATCH, {}).values()), default=-1):
+            # Published before the stream was stopped; only the per-order state still needs the batch.
+            deltas.write.format("noop").mode("overwrite").save()
+            return
+
+        # Written first, as the per-order state must be worked off once only.
+        changes = tables.stage(deltas.groupBy(*GAP_KEYS).agg(F.sum("delta").cast("bigint").alias("rows")), STREAMED, "changes")
+        gaps = tables.read_staged(spark, STREAMED, changes)
+        months = [row.order_year_month for row in gaps.select("order_year_month").distinct().collect()]
+        staged = [Staged(BATCH, "", f"{BATCH}/{batch_id}", 0)]
+        if months:
+            if known := [str(month) for month in months if str(month) in published.get(GAPS, {})]:
+                gaps = gaps.unionByName(tables.read_parts(spark, STREAMED, GAPS, known))
+            counted = gaps.groupBy(*GAP_KEYS).agg(F.sum("rows").cast("bigint").alias("rows")).where(F.col("rows") != 0)
+            new_gaps = tables.stage_parts(counted, STREAMED, GAPS, "order_year_month", months)
+            series = trend_from_gaps(tables.read_staged(spark, STREAMED, *new_gaps), self.tolerance)
+            staged += new_gaps + tables.stage_parts(series, STREAMED, SERIES, "order_year_month", months)
+        tables.publish(spark, STREAMED, staged)
+        tables.discard(spark, STREAMED, [changes])
 
 
 def progress_folder(spark: SparkSession, root: str, feeds: Iterable[str]) -> str:
@@ -201,12 +201,10 @@ TREND_SCHEMA = (
 
 def read_trend(spark: SparkSession, root: str) -> DataFrame:
     """The published monthly series, sorted by month; empty before the first batch."""
-    path = f"{root}/trend"
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    tables = Lakehouse(root, register=False)
+    if not tables.published(spark, STREAMED).get(SERIES):
         return spark.createDataFrame([], TREND_SCHEMA)
-    return spark.read.parquet(path).orderBy("order_year_month")
+    return tables.read(spark, STREAMED, SERIES).orderBy("order_year_month")
 
 
 def file_pattern(path: str) -> str:
@@ -215,7 +213,7 @@ def file_pattern(path: str) -> str:
 
 
 def stream_session(spark: SparkSession, state_partitions: int | None = None) -> SparkSession:
-    """A session for the stream with its own number of state partitions.
+    """A session for the stream with its own number of state partitions, kept in RocksDB.
 
     The per-order state is split into ``spark.sql.shuffle.partitions``
     partitions, fixed when the stream first starts. This returns a new
@@ -226,6 +224,7 @@ def stream_session(spark: SparkSession, state_partitions: int | None = None) ->
     session = spark.newSession()
     partitions = state_partitions or spark.sparkContext.defaultParallelism
     session.conf.set("spark.sql.shuffle.partitions", str(partitions))
+    session.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
     return session
 
 

@@ -13,102 +13,84 @@ executors by value.
 
 from __future__ import annotations
 
-import json
+import datetime as dt
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, field
 from decimal import Decimal, localcontext
 
-import pandas as pd
-
-STATE_SCHEMA = "line_sum string, adding_lines long, lines long, orders string"
-DELTA_COLUMNS = ["order_year_month", "order_year", "order_month", "difference", "delta"]
-CENT = Decimal("0.01")
-# Digits kept by running sums; decimal(38,2) values need 38, with room to spare.
-PRECISION = 76
-# Batches of one order up to this many rows are folded row by row; larger
-# ones (a hot order key) with pandas operations.
-SMALL_BATCH = 64
-
-
-def _flag_rows(line_sum, adding, lines, orders) -> Counter:
-    """(year_month, year, month, difference) -> rows, over the order's rows, if it has lines."""
-    flags: Counter = Counter()
-    if lines == 0:
-        return flags
-    rebuilt = line_sum if adding > 0 else None
-    for (price, date), copies in orders.items():
-        difference = None
-        if price is not None and rebuilt is not None:
-            difference = abs(Decimal(price) - rebuilt).quantize(CENT)
-        if date is None:
-            flags[(None, None, None, difference)] += copies
-        else:
-            flags[(date[:7], int(date[:4]), int(date[5:7]), difference)] += copies
-    return flags
-
-
-def _price(value) -> str | None:
-    return None if value is None or pd.isna(value) else str(value)
-
-
-def _date(value) -> str | None:
-    return None if value is None or pd.isna(value) else pd.Timestamp(value).date().isoformat()
-
-
-def _load_orders(saved: str) -> Counter:
-    return Counter({(price, date): copies for price, date, copies in json.loads(saved)})
-
-
-def _dump_orders(orders: Counter) -> str:
-    return json.dumps([[price, date, copies] for (price, date), copies in orders.items()])
-
-
-def update_order(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """applyInPandasWithState function: folds new rows of one order into its state.
-
-    Order rows are kept as a multiset of (stated total, date) with their
-    number of copies, so repeated rows do not grow the state.
-    """
+from pyspark.sql import Row
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
+
+STATE_SCHEMA = (
+    "line_sum decimal(38,2), adding_lines bigint, lines bigint, "
+    "orders array<struct<total_price: decimal(38,2), order_date: date, copies: bigint>>"
+)
+DELTA_SCHEMA = "order_year_month string, order_year int, order_month int, difference decimal(38,2), delta bigint"
+FlagChange = Row("order_year_month", "order_year", "order_month", "difference", "delta")
+# Digits kept by running sums: Python's default of 28 is less than decimal(38,2) holds.
+PRECISION = 38
+
+
+@dataclass
+class SeenOrder:
+    """What has arrived of one order. Repeated order rows do not make it larger."""
+
+    line_sum: Decimal = Decimal("0.00")
+    adding_lines: int = 0
+    lines: int = 0
+    orders: Counter[tuple[Decimal | None, dt.date | None]] = field(default_factory=Counter)
+
+    @classmethod
+    def from_state(cls, saved: tuple | None) -> SeenOrder:
+        if saved is None:
+            return cls()
+        line_sum, adding_lines, lines, orders = saved
+        return cls(line_sum, adding_lines, lines, Counter({(price, date): copies for price, date, copies in orders}))
+
+    def to_state(self) -> tuple:
+        return self.line_sum, self.adding_lines, self.lines, [(*order, copies) for order, copies in self.orders.items()]
+
+    def add(self, row: Row) -> None:
+        if row.is_order:
+            self.orders[row.total_price, row.order_date] += 1
+            return
+        self.lines += 1
+        if row.line_total is not None:
+            self.line_sum += row.line_total
+            self.adding_lines += 1
+
+    def flags(self) -> Counter[tuple]:
+        """(year_month, year, month, difference) -> order rows; none before the first line."""
+        found: Counter[tuple] = Counter()
+        for (price, date), copies in self.orders.items() if self.lines else ():
+            difference = abs(price - self.line_sum) if price is not None and self.adding_lines else None
+            month = (f"{date.year:04d}-{date.month:02d}", date.year, date.month) if date else (None, None, None)
+            found[(*month, difference)] += copies
+        return found
+
+
+def fold(saved: tuple | None, rows: Iterable[Row]) -> tuple[tuple, list[tuple]]:
+    """The order's new state and the changes of its flag rows, from its saved state and its new rows."""
     with localcontext() as context:
         context.prec = PRECISION
-        rows = _fold(batches, state)
-    if rows:
-        yield pd.DataFrame(rows, columns=DELTA_COLUMNS)
-
-
-def _fold(batches: Iterator[pd.DataFrame], state) -> list[tuple]:
-    """Updates the state with the new rows and returns the changed flag counts."""
-    if state.exists:
-        saved_sum, adding, lines, saved_orders = state.get
-        line_sum = Decimal(saved_sum) if saved_sum is not None else Decimal(0)
-        orders = _load_orders(saved_orders)
-    else:
-        line_sum, adding, lines, orders = Decimal(0), 0, 0, Counter()
-    before = _flag_rows(line_sum, adding, lines, orders)
-
-    for pdf in batches:
-        if len(pdf) <= SMALL_BATCH:
-            for is_order, price, date, part in zip(
-                pdf["is_order"], pdf["total_price"], pdf["order_date"], pdf["line_total"]
-            ):
-                if is_order:
-                    orders[(_price(price), _date(date))] += 1
-                else:
-                    lines += 1
-                    if part is not None and not pd.isna(part):
-                        line_sum += Decimal(part)
-                        adding += 1
-            continue
-        is_order = pdf["is_order"].astype(bool)
-        placed = pdf[is_order]
-        orders.update(Counter(zip(placed["total_price"].map(_price), placed["order_date"].map(_date))))
-        parts = pdf.loc[~is_order, "line_total"]
-        lines += len(parts)
-        adding_parts = parts.dropna()
-        adding += len(adding_parts)
-        line_sum += sum((Decimal(v) for v in adding_parts), Decimal(0))
-
-    state.update((str(line_sum), adding, lines, _dump_orders(orders)))
-    delta = _flag_rows(line_sum, adding, lines, orders)
-    delta.subtract(before)
-    return [(*flag, change) for flag, change in delta.items() if change != 0]
+        order = SeenOrder.from_state(saved)
+        changes = order.flags()
+        for flag in changes:
+            changes[flag] *= -1
+        for row in rows:
+            order.add(row)
+        changes.update(order.flags())
+    return order.to_state(), [(*flag, change) for flag, change in changes.items() if change]
+
+
+class OrderFlagChanges(StatefulProcessor):
+    """Keeps :class:`SeenOrder` per order key and emits how its flag rows change."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self._seen = handle.getValueState("seen", STATE_SCHEMA)
+
+    def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
+        state, changes = fold(self._seen.get(), rows)
+        self._seen.update(state)
+        return iter([FlagChange(*change) for change in changes])

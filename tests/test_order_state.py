@@ -10,40 +10,13 @@ import datetime as dt
 from collections import Counter
 from decimal import Decimal as D
 
-import pandas as pd
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import Row
 
 from finlake.streaming import order_state
 
-
-class MemoryState:
-    """Stand-in for Spark's GroupState, kept in memory for the test."""
-
-    def __init__(self):
-        self.value = None
-
-    @property
-    def exists(self):
-        return self.value is not None
-
-    @property
-    def get(self):
-        return self.value
-
-    def update(self, value):
-        self.value = value
-
-
-def _batch(events):
-    return pd.DataFrame(
-        {
-            "is_order": [e[0] for e in events],
-            "total_price": [e[1] for e in events],
-            "order_date": [e[2] for e in events],
-            "line_total": [e[3] for e in events],
-        }
-    )
+Event = Row("is_order", "total_price", "order_date", "line_total")
 
 
 def _expected(events):
@@ -73,33 +46,17 @@ line_event = st.tuples(st.just(False), st.just(None), st.just(None), cents)
 @given(st.lists(st.one_of(order_event, line_event), max_size=12), st.data())
 def test_emitted_changes_add_up_to_the_whole_order(events, data):
     cuts = sorted(data.draw(st.lists(st.integers(0, len(events)), max_size=4)))
-    state = MemoryState()
-    total = Counter()
-    start = 0
-    for cut in cuts + [len(events)]:
-        chunk = events[start:cut]
-        start = cut
-        if not chunk:
-            continue
-        for frame in order_state.update_order((1,), iter([_batch(chunk)]), state):
-            for row in frame.itertuples(index=False):
-                year = None if pd.isna(row.order_year) else int(row.order_year)
-                month = None if pd.isna(row.order_month) else int(row.order_month)
-                total[(row.order_year_month, year, month, row.difference)] += row.delta
-    total = Counter({k: v for k, v in total.items() if v != 0})
-    assert total == _expected(events)
-
-
-@settings(max_examples=30, deadline=None)
-@given(st.lists(st.one_of(order_event, line_event), min_size=1, max_size=6),
-       st.integers(min_value=order_state.SMALL_BATCH + 1, max_value=400))
-def test_large_batches_of_one_order_fold_like_small_ones(pattern, copies):
-    events = (pattern * (copies // len(pattern) + 1))[:copies]
-    state = MemoryState()
-    total = Counter()
-    for frame in order_state.update_order((1,), iter([_batch(events)]), state):
-        for row in frame.itertuples(index=False):
-            year = None if pd.isna(row.order_year) else int(row.order_year)
-            month = None if pd.isna(row.order_month) else int(row.order_month)
-            total[(row.order_year_month, year, month, row.difference)] += row.delta
-    assert Counter({k: v for k, v in total.items() if v != 0}) == _expected(events)
+    state, total = None, Counter()
+    for start, end in zip([0, *cuts], [*cuts, len(events)], strict=True):
+        state, changes = order_state.fold(state, [Event(*event) for event in events[start:end]])
+        for *flag, change in changes:
+            total[tuple(flag)] += change
+    assert Counter({flag: rows for flag, rows in total.items() if rows}) == _expected(events)
+
+
+def test_repeated_order_rows_do_not_grow_the_state():
+    order = Event(True, D("1.00"), dt.date(2001, 2, 3), None)
+    state, _ = order_state.fold(None, [order] * 500)
+    assert state == (D("0.00"), 0, 0, [(D("1.00"), dt.date(2001, 2, 3), 500)])
+    state, changes = order_state.fold(state, [Event(False, None, None, D("0.25"))])
+    assert changes == [("2001-02", 2001, 2, D("0.75"), 500)]

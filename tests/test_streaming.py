@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import tempfile
+from decimal import Decimal as D
 
 import pytest
 from pyspark.sql import functions as F
@@ -25,7 +26,8 @@ def _split(df, key: str, folder: str, parts: int) -> None:
 
 
 def _run(spark, orders_dir, lines_dir, root):
-    orders, lines = mismatch_trend.stream_sources(spark, orders_dir, lines_dir, files_per_batch=1)
+    session = mismatch_trend.stream_session(spark)
+    orders, lines = mismatch_trend.stream_sources(session, orders_dir, lines_dir, files_per_batch=1)
     query = mismatch_trend.start_mismatch_trend(orders, lines, root, trigger={"availableNow": True})
     query.awaitTermination()
 
@@ -76,3 +78,19 @@ def test_replaced_feed_is_read_anew(spark):
         kept.toPandas().to_parquet(f"{feeds}/order_src.parquet")
         expected = monitoring.monthly_mismatch_trend(monitoring.flag_orders(kept, lines)).collect()
         assert_same_rows(queries.stream_mismatch_trend(spark, feeds).collect(), expected)
+
+
+def test_batch_writes_only_its_months_and_counts_once(spark):
+    sink = mismatch_trend.TrendSink(tempfile.mkdtemp(prefix="finlake-stream-"))
+    schema = mismatch_trend.order_state.DELTA_SCHEMA
+    deltas = lambda *rows: spark.createDataFrame([(m, m and int(m[:4]), m and int(m[5:]), D(gap), n) for m, gap, n in rows], schema)
+    parts = lambda: sink.tables.published(spark, mismatch_trend.STREAMED)[mismatch_trend.SERIES]
+    counts = lambda: {r.order_year_month: (r.total_orders, r.mismatched_orders_count, r.max_difference) for r in mismatch_trend.read_trend(spark, sink.root).collect()}
+
+    sink(deltas(("2001-01", "0.00", 3), ("2001-02", "9.00", 2), (None, "0.00", 1)), 0)
+    first = parts()
+    change = deltas(("2001-02", "9.00", -2), ("2001-02", "5.00", 2), (None, "0.00", -1))
+    for _ in range(2):  # the second time as after a stop before the stream noted the batch
+        sink(change, 1)
+        assert counts() == {"2001-01": (3, 0, D("0.00")), "2001-02": (2, 2, D("5.00"))}
+    assert parts()["2001-01"] == first["2001-01"] and parts()["2001-02"] != first["2001-02"]
