@@ -3,7 +3,8 @@
 A text becomes a vector of its letter n-grams, weighted by TF-IDF and scaled to
 length 1. Each language is described by several centroids, the middles of
 clusters of its labelled texts, and a text gets the language of the centroid
-with the highest cosine. A text too far from all of them is rejected.
+with the highest cosine. A text farther from it than nearly all labelled texts
+of that language is rejected.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ FEATURES = 4096
 CENTROIDS = 4
 #: Labelled texts that a language is learned from, at most, chosen by hash.
 SAMPLE = 500
+#: Share of a language's labelled texts that lie beyond its reach.
+BEYOND_REACH = 0.01
 
-_LETTER = re.compile(r"[^\W\d_]")
+_WORD_SIGN = re.compile(r"[^\W\d_]")
 _LETTERS = np.array([b if b >= 128 or 97 <= b <= 122 else 32 for b in range(256)], dtype=np.uint32)
 _PIECE = 1 << 20
 
@@ -37,15 +40,22 @@ _PIECE = 1 << 20
 class LanguageModel:
     languages: list[str]
     centroids: np.ndarray
+    reach: np.ndarray
     idf: np.ndarray
 
-    def nearest(self, vectors: np.ndarray) -> tuple[list[str], np.ndarray]:
-        """(language, cosine) of the nearest centroid for each row of log counts."""
+    def nearest(self, vectors: np.ndarray) -> tuple[list[str], np.ndarray, np.ndarray]:
+        """(language, cosine, whether beyond the language's reach) by the nearest centroid for each row of log counts."""
         if not self.languages:
-            return [UNKNOWN] * len(vectors), np.zeros(len(vectors))
+            return [UNKNOWN] * len(vectors), np.zeros(len(vectors)), np.ones(len(vectors), bool)
         cosines = unit(vectors * self.idf) @ self.centroids.T
         best = cosines.argmax(axis=1)
-        return [self.languages[i] for i in best], np.clip(cosines[np.arange(len(best)), best], 0, 1)
+        highest = np.clip(cosines[np.arange(len(best)), best], 0, 1)
+        return [self.languages[i] for i in best], highest, highest < self.reach[best]
+
+
+def has_letter(text: str | None) -> bool:
+    """Whether a text holds a letter; signs such as ² and ① are none."""
+    return any(found.group().isalpha() for found in _WORD_SIGN.finditer(text or ""))
 
 
 def unit(rows: np.ndarray) -> np.ndarray:
@@ -110,37 +120,42 @@ def fit_languages(labelled: DataFrame) -> LanguageModel:
 
     def centroids(group: pd.DataFrame) -> pd.DataFrame:
         points = unit(np.stack([np.frombuffer(v, np.float32) for v in group["vector"].sort_values()]) * idf)
-        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.tobytes() for c in cluster(points)]})
+        middles = cluster(points)
+        reach = float(np.quantile((points @ middles.T).max(axis=1), BEYOND_REACH))
+        return pd.DataFrame({"lang": group["lang"].iloc[0], "centroid": [c.tobytes() for c in middles], "reach": reach})
 
-    found = sorted(sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary").collect())
-    return LanguageModel([r["lang"] for r in found], np.array([np.frombuffer(r["centroid"], np.float32) for r in found]).reshape(-1, FEATURES), idf)
+    found = sorted(sample.groupBy("lang").applyInPandas(centroids, "lang string, centroid binary, reach double").collect())
+    middles = np.array([np.frombuffer(r["centroid"], np.float32) for r in found]).reshape(-1, FEATURES)
+    return LanguageModel([r["lang"] for r in found], middles, np.array([r["reach"] for r in found]), idf)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_cosine: float = 0.0) -> DataFrame:
-    """docs (any columns and a text) with lang_pred and score, the cosine of the nearest centroid.
+    """docs (any columns and a text) with lang_pred, score, the cosine of the nearest centroid, and rejected.
 
-    A text below min_cosine, a null one and one without a letter are `und`,
-    the latter two with score 0. Columns of these names are replaced.
+    A rejected text lies beyond the reach of the language that is nearest to
+    it, which lang_pred still names, unless its score is below min_cosine: then
+    it is `und`. A null text and one without a letter are rejected as `und` with
+    score 0. Columns of these names are replaced.
     """
-    own = docs.drop("lang_pred", "score")
+    own = docs.drop("lang_pred", "score", "rejected")
     rest = [f"`{c}`" for c in own.columns if c != "text"]
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def predict(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in in_slices(batches, 500):
             texts = batch["text"].to_pylist()
-            lettered = [row for row, text in enumerate(texts) if text and _LETTER.search(text)]
-            languages, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
+            lettered = [row for row, text in enumerate(texts) if has_letter(text)]
+            languages, scores, rejected = [UNKNOWN] * len(texts), np.zeros(len(texts)), np.ones(len(texts), bool)
             if lettered:
-                names, cosines = shared.value.nearest(np.stack([ngram_counts(texts[row]) for row in lettered]))
-                scores[lettered] = cosines
-                for row, name, cosine in zip(lettered, names, cosines, strict=True):
-                    languages[row] = name if cosine >= min_cosine else UNKNOWN
-            yield pa.RecordBatch.from_arrays([batch["row"], batch["text"], pa.array(languages), pa.array(scores)], ["row", "text", "lang_pred", "score"])
+                names, scores[lettered], rejected[lettered] = shared.value.nearest(np.stack([ngram_counts(texts[row]) for row in lettered]))
+                for row, name in zip(lettered, names, strict=True):
+                    languages[row] = name if scores[row] >= min_cosine else UNKNOWN
+            columns = [batch["row"], batch["text"], pa.array(languages), pa.array(scores), pa.array(rejected)]
+            yield pa.RecordBatch.from_arrays(columns, ["row", "text", "lang_pred", "score", "rejected"])
 
     packed = own.select(F.struct(*rest).alias("row"), "text")
-    schema = f"row {packed.schema['row'].dataType.simpleString()}, text string, lang_pred string, score double"
-    return packed.mapInArrow(predict, schema).select(*("text" if c == "text" else f"row.`{c}`" for c in own.columns), "lang_pred", "score")
+    schema = f"row {packed.schema['row'].dataType.simpleString()}, text string, lang_pred string, score double, rejected boolean"
+    return packed.mapInArrow(predict, schema).select(*("text" if c == "text" else f"row.`{c}`" for c in own.columns), "lang_pred", "score", "rejected")
 
 
 def fold(doc_id: str, folds: int) -> Column:

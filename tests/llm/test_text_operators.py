@@ -167,6 +167,15 @@ def test_languages_are_told_apart(spark):
     tests = spark.createDataFrame([("aa", make("abcde")), ("ee", make("éèàùç").upper()), ("und", "12 !?"), ("und", None), ("und", "")], "lang string, text string")
     assert all(r.lang == r.lang_pred and 0 <= r.score <= 1 for r in language_id.identify_languages(tests, model).collect())
     assert language_id.identify_languages(tests, model, min_cosine=1.01).where("lang_pred != 'und'").count() == 0
+    odd = spark.createDataFrame([(1, rows[0][0], "own"), (1, rows[0][0], "own"), (2, make("vwxyz"), "own"), (3, "² ① ½", "own")], "n int, text string, score string")
+    judged = language_id.identify_languages(odd, model)
+    assert judged.columns == ["n", "text", "lang_pred", "score", "rejected"]
+    assert sorted((r.n, r.rejected, r.lang_pred == "und") for r in judged.collect()) == [(1, False, False), (1, False, False), (2, True, False), (3, True, True)]
+    for text in (make("abfgh"), make("fghéè"), make("abcdefghij")):
+        vector = language_id.ngram_counts(text).astype(float) * model.idf
+        cosines = [sum(a * b for a, b in zip(vector, middle, strict=True)) / sum(a * a for a in vector) ** 0.5 for middle in model.centroids.tolist()]
+        (name,), (cosine,), _ = model.nearest(language_id.ngram_counts(text)[None])
+        assert name == model.languages[cosines.index(max(cosines))] and abs(cosine - max(cosines)) < 1e-5
     nothing = language_id.fit_languages(spark.createDataFrame([], "text string, lang string, order bigint"))
     assert {r.lang_pred for r in language_id.identify_languages(tests, nothing).collect()} == {"und"}
 
