@@ -217,41 +217,37 @@ def promote_valid_rows(
 ) -> JobResult:
     """Writes the rows that pass every silver check to silver, all others to quarantine.
 
-    Tables are judged after those they refer to. A quarantine row carries the
-    reason it was held back and stands for as many equal source rows as its
-    ``copies`` say. Judged tables are kept beside the layers until the run
-    ends, so that a lost executor costs no earlier step.
+    Tables are judged after those they refer to, orders together with their
+    lines, and written at once. A quarantine row carries the reason it was held
+    back and stands for as many equal source rows as its ``copies`` say. Judged
+    tables are kept beside the layers until the run ends, so that a lost
+    executor costs no earlier step.
 
     With a ``branch``, its rows get a column of that name and replace only that
     branch's part of the layers; nations and regions are common to all branches.
     """
     spark = SparkSession.active()
     scratch: list[Staged] = []
-
-    def kept(df: DataFrame, step: str, entity: str) -> DataFrame:
-        scratch.append(lake.stage(df, JUDGED, f"{entity}_{step}"))
-        return lake.read_staged(spark, JUDGED, scratch[-1])
+    silver: list[Staged] = []
+    rejected: list[Staged] = []
 
     def staged(tables: Mapping[str, DataFrame], layer: str) -> list[Staged]:
         own = {e: df.withColumn("branch", F.lit(branch)) for e, df in tables.items() if branch and e not in COMMON}
         return lake.stage_layer({e: df for e, df in tables.items() if e not in own}, layer) + (lake.stage_layer(own, layer, branch) if own else [])
 
-    judged: dict[str, DataFrame] = {}
+    held = F.col("copies") - F.col("reason").isNull().cast("int")
     promoted: dict[str, DataFrame] = {}
     try:
-        for entity in ("region", "nation", "customer", "supplier", "part", "partsupp", "orders", "lineitem"):
-            judged[entity] = kept(quarantine.judge_rows(sources[entity], entity, suite, promoted), "rows", entity)
-            if entity != "orders":  # lines are judged together with their order below
-                promoted[entity] = judged[entity].where("reason IS NULL")
-        for entity, df in zip(("orders", "lineitem"), quarantine.judge_orders(judged["orders"], judged["lineitem"], tolerance), strict=True):
-            judged[entity] = kept(df, "orders", entity)
-
-        silver = staged(conform.conform_layer({e: df.where("reason IS NULL") for e, df in judged.items()}, suite), SILVER)
-        held = F.col("copies") - F.col("reason").isNull().cast("int")
-        rejected = staged(
-            {e: df.withColumns({"copies": held, "reason": F.coalesce("reason", F.lit("repeated row"))}).where("copies > 0") for e, df in judged.items()},
-            QUARANTINE,
-        )
+        for together in (("region",), ("nation",), ("customer",), ("supplier",), ("part",), ("partsupp",), ("orders", "lineitem")):
+            rows = quarantine.judge_rows({e: sources[e] for e in together}, suite, promoted, tolerance)
+            scratch.append(lake.stage(rows, JUDGED, "_".join(together)))
+            judged = {e: quarantine.rows_of(lake.read_staged(spark, JUDGED, scratch[-1]), e) for e in together}
+            promoted |= {e: df.where("reason IS NULL") for e, df in judged.items()}
+            silver += staged(conform.conform_layer({e: promoted[e] for e in together}, suite), SILVER)
+            rejected += staged(
+                {e: df.withColumns({"copies": held, "reason": F.coalesce("reason", F.lit("repeated row"))}).where("copies > 0") for e, df in judged.items()},
+                QUARANTINE,
+            )
     finally:
         lake.discard(spark, JUDGED, scratch)
     lake.publish(spark, QUARANTINE, rejected)
