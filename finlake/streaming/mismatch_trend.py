@@ -3,7 +3,8 @@
 Orders and lines arrive as two unbounded streams, in any order: a line may
 come before its order or long after it. The job keeps, per order key, the
 order rows seen so far and the running rebuilt total of its lines in
-Spark's state store (``transformWithState``). Whenever an order's state
+Spark's state store (``transformWithState``), where orders with neighbouring
+keys share an entry. Whenever an order's state
 changes it emits *deltas*: for each (month, difference) the change in the
 number of its flag rows (its old rows count -1, its new rows +1).
 
@@ -82,7 +83,7 @@ def line_events(lineitem: DataFrame) -> DataFrame:
 def flag_deltas(orders: DataFrame, lineitem: DataFrame) -> DataFrame:
     """Changes in (month, difference) row counts of per-order flags, from the state store."""
     events = order_events(orders).unionByName(line_events(lineitem))
-    return events.groupBy("order_key").transformWithState(
+    return events.withColumn("entry", F.shiftright("order_key", order_state.ENTRY_BITS)).groupBy("entry").transformWithState(
         order_state.OrderFlagChanges(), order_state.DELTA_SCHEMA, outputMode="Append", timeMode="None"
     )
 
@@ -152,18 +153,20 @@ def progress_folder(spark: SparkSession, root: str, feeds: Iterable[str]) -> str
 
     Spark passes over a file whose name it has read before, even if it was
     replaced since. So the size and time of every file are kept, and a stream
-    starts anew once a file that an earlier run saw has changed or is gone.
+    starts anew once a file that an earlier run saw has changed or is gone, or
+    when the per-order state is kept in another form than before.
     """
     listed = [spark.read.format("binaryFile").load(feed).select("path", "length", "modificationTime").collect() for feed in feeds]
     files = {row.path: [row.length, str(row.modificationTime)] for rows in listed for row in rows}
     seen = f"{root}/_files"
     latest = max((name for name in file_names(spark, seen) if name.endswith(".json")), default=None)
     known = json.loads(read_text(spark, f"{seen}/{latest}")) if latest else {"folder": None, "files": {}}
-    unchanged = latest is not None and all(files.get(path) == identity for path, identity in known["files"].items())
+    form = [order_state.STATE_SCHEMA, order_state.ENTRY_BITS]
+    unchanged = known.get("form") == form and all(files.get(path) == identity for path, identity in known["files"].items())
     folder = known["folder"] if unchanged else uuid.uuid4().hex
     if not unchanged or files != known["files"]:
         number = int(latest.split(".")[0]) + 1 if latest else 1
-        create_text(spark, f"{seen}/{number:012d}.json", json.dumps({"folder": folder, "files": files}))
+        create_text(spark, f"{seen}/{number:012d}.json", json.dumps({"folder": folder, "files": files, "form": form}))
     return f"{root}/{folder}"
 
 

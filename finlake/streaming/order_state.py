@@ -1,5 +1,8 @@
 """Per-order state of the streaming mismatch series (runs in Python workers).
 
+Orders with neighbouring keys share one entry of the state store, as each visit
+to the store costs far more than the rows of an order.
+
 State per order key: the running sum of its lines' truncated totals, the
 number of lines that added to it, the number of lines seen and the order
 rows seen, as (stated total, date) with their number of copies. Whenever
@@ -23,9 +26,11 @@ from pyspark.sql import Row
 from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
 STATE_SCHEMA = (
-    "line_sum decimal(38,2), adding_lines bigint, lines bigint, "
-    "orders array<struct<total_price: decimal(38,2), order_date: date, copies: bigint>>"
+    "seen array<struct<order_key: bigint, line_sum: decimal(38,2), adding_lines: bigint, lines: bigint, "
+    "orders: array<struct<total_price: decimal(38,2), order_date: date, copies: bigint>>>>"
 )
+#: Order keys that differ only in so many low bits share an entry of the state store.
+ENTRY_BITS = 7
 DELTA_SCHEMA = "order_year_month string, order_year int, order_month int, difference decimal(38,2), delta bigint"
 FlagChange = Row("order_year_month", "order_year", "order_month", "difference", "delta")
 # Digits kept by running sums: Python's default of 28 is less than decimal(38,2) holds.
@@ -84,6 +89,20 @@ def fold(saved: tuple | None, rows: Iterable[Row]) -> tuple[tuple, list[tuple]]:
     return order.to_state(), [(*flag, change) for flag, change in changes.items() if change]
 
 
+def fold_entry(saved: Iterable[tuple], rows: Iterable[Row]) -> tuple[list[tuple], list[tuple]]:
+    """:func:`fold` for the orders of one entry: their new states, each after its key, and all changes."""
+    # Plain tuples, as the state store does not take back the nested rows that it gives.
+    states = {key: (*sums, [tuple(order) for order in orders]) for key, *sums, orders in saved}
+    arrived: dict[int | None, list[Row]] = {}
+    for row in rows:
+        arrived.setdefault(row.order_key, []).append(row)
+    changes: list[tuple] = []
+    for key, own in arrived.items():
+        states[key], changed = fold(states.get(key), own)
+        changes += changed
+    return [(key, *state) for key, state in states.items()], changes
+
+
 class OrderFlagChanges(StatefulProcessor):
     """Keeps :class:`SeenOrder` per order key and emits how its flag rows change."""
 
@@ -91,6 +110,7 @@ class OrderFlagChanges(StatefulProcessor):
         self._seen = handle.getValueState("seen", STATE_SCHEMA)
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        state, changes = fold(self._seen.get(), rows)
-        self._seen.update(state)
+        saved = self._seen.get()
+        states, changes = fold_entry(saved[0] if saved else (), rows)
+        self._seen.update((states,))
         return iter([FlagChange(*change) for change in changes])

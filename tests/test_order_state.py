@@ -60,3 +60,14 @@ def test_repeated_order_rows_do_not_grow_the_state():
     assert state == (D("0.00"), 0, 0, [(D("1.00"), dt.date(2001, 2, 3), 500)])
     state, changes = order_state.fold(state, [Event(False, None, None, D("0.25"))])
     assert changes == [("2001-02", 2001, 2, D("0.75"), 500)]
+
+
+def test_orders_of_one_entry_are_visited_together_and_kept_apart():
+    keyed = Row("order_key", "is_order", "total_price", "order_date", "line_total")
+    day = dt.date(2001, 2, 3)
+    order, line = (lambda key, price: keyed(key, True, D(price), day, None)), (lambda key, part: keyed(key, False, None, None, D(part)))
+    saved, changes = order_state.fold_entry([], [order(1, "5.00"), line(2, "3.00"), line(1, "4.00")])
+    assert changes == [("2001-02", 2001, 2, D("1.00"), 1)]
+    saved, changes = order_state.fold_entry(saved, [order(2, "3.00"), line(None, "9.00")])
+    assert changes == [("2001-02", 2001, 2, D("0.00"), 1)]
+    assert [(key, total) for key, total, *_ in saved] == [(1, D("4.00")), (2, D("3.00")), (None, D("9.00"))]
