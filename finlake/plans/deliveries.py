@@ -62,10 +62,10 @@ class StoppedRun(RuntimeError):
 
 
 class StoppingLakehouse(Lakehouse):
-    """A lakehouse on which a run ends when it comes to write the silver order lines."""
+    """A lakehouse on which a run ends halfway: customers, suppliers and parts are written, the tables that refer to them are not."""
 
     def stage(self, df, layer, name, *rest, **more):
-        if (layer, name) == (jobs.SILVER, "lineitem"):
+        if (layer, name) == (jobs.SILVER, "partsupp"):
             raise StoppedRun(f"stopped before {layer}.{name}")
         return super().stage(df, layer, name, *rest, **more)
 

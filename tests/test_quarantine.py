@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 
 import micro
+import pytest
 
 from finlake.finance import finance_suite
 from finlake.plans import deliveries, jobs
@@ -55,3 +57,12 @@ def test_each_line_keeps_its_reason(spark):
         (4, 1, 1, "lineitem -> supplier"), (5, 1, 1, "order-total reconciliation"), (6, 1, 1, "lineitem -> orders"),
     ]
     assert [r.o_orderkey for r in lake.read(spark, jobs.SILVER, "orders").collect()] == [1]
+
+
+def test_drill_stops_between_silver_tables_before_orders_are_judged(spark):
+    lake = deliveries.StoppingLakehouse(tempfile.mkdtemp(prefix="finlake-judged-"), register=False)
+    with pytest.raises(deliveries.StoppedRun):
+        jobs.promote_valid_rows(micro.layer(spark), lake, SUITE)
+    written = {path.split("/")[-2] for path in lake.superseded(spark, jobs.SILVER)}
+    assert written == {"region", "nation", "customer", "supplier", "part"} and lake.published(spark, jobs.SILVER) == {}
+    assert not any("order" in name for name in os.listdir(lake.path(jobs.JUDGED, "")))
