@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from decimal import Decimal
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from finlake.finance import ORDER_TOTAL_TOLERANCE
@@ -18,6 +18,9 @@ from finlake.functions.money import line_order_total
 from finlake.functions.rows import literal
 from finlake.model import Reference, Suite
 
+#: Whole rows are sorted while they are judged; so many fit into a task's memory.
+ROWS_PER_TASK = 400_000
+
 
 def _vouched(reference: Reference, others: list[Reference], suite: Suite) -> bool:
     """Whether a parent found by one of ``others`` has itself been checked to have the parent of this reference."""
@@ -60,7 +63,24 @@ def missing_parents(df: DataFrame, entity: str, references: list[Reference], sui
     ).where("lacks.reason IS NOT NULL")
 
 
-def judge_rows(tables: Mapping[str, DataFrame], suite: Suite, promoted: Mapping[str, DataFrame], tolerance: Decimal = ORDER_TOTAL_TOLERANCE) -> DataFrame:
+def partitions_for(spark: SparkSession, rows: int) -> int | None:
+    """In how many partitions to judge ``rows``; None leaves it to the session, as long as one round of tasks can hold them.
+
+    Beyond that, adaptive execution would merge partitions by their compressed
+    size until the sorted rows spill.
+    """
+    if rows <= ROWS_PER_TASK * spark.sparkContext.defaultParallelism:
+        return None
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-rows // ROWS_PER_TASK))
+
+
+def judge_rows(
+    tables: Mapping[str, DataFrame],
+    suite: Suite,
+    promoted: Mapping[str, DataFrame],
+    tolerance: Decimal = ORDER_TOTAL_TOLERANCE,
+    partitions: int | None = None,
+) -> DataFrame:
     """The distinct rows of one table, or of orders and lines, with `copies` and the first `reason` against each.
 
     A row is held back if it breaks a row rule, shares its key with another
@@ -71,7 +91,7 @@ def judge_rows(tables: Mapping[str, DataFrame], suite: Suite, promoted: Mapping[
 
     Whole rows are moved once, to the first column of their key, where all that
     concerns them meets. Each is a struct in the column of its table (see
-    :func:`rows_of`).
+    :func:`rows_of`). For ``partitions`` see :func:`partitions_for`.
     """
     arrived, ids, refers = [], [], []
     for entity, df in tables.items():
@@ -83,7 +103,8 @@ def judge_rows(tables: Mapping[str, DataFrame], suite: Suite, promoted: Mapping[
         if references := [r for r in suite.references if r.child == entity and r.parent in promoted]:
             arrived.append(missing_parents(df, entity, references, suite, promoted))
             refers.append(F.when(F.col("entity") == entity, _as_text(sorted({c for r in references for c in r.child_columns}), f"{entity}.")))
-    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), arrived).repartition("place")
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), arrived)
+    rows = rows.repartition(partitions, "place") if partitions else rows.repartition("place")
     if not refers:
         rows = rows.withColumn("lacks", F.lit(None).cast("struct<id: array<string>, refers: array<string>, reason: string>"))
     rows = rows.withColumn("id", F.coalesce("lacks.id", *ids))

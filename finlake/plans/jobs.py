@@ -235,11 +235,13 @@ def promote_valid_rows(
         own = {e: df.withColumn("branch", F.lit(branch)) for e, df in tables.items() if branch and e not in COMMON}
         return lake.stage_layer({e: df for e, df in tables.items() if e not in own}, layer) + (lake.stage_layer(own, layer, branch) if own else [])
 
+    arrived = {row.table_name: row.row_count for row in reconcile.row_counts(sources).collect()}
     held = F.col("copies") - F.col("reason").isNull().cast("int")
     promoted: dict[str, DataFrame] = {}
     try:
         for together in (("region",), ("nation",), ("customer",), ("supplier",), ("part",), ("partsupp",), ("orders", "lineitem")):
-            rows = quarantine.judge_rows({e: sources[e] for e in together}, suite, promoted, tolerance)
+            partitions = quarantine.partitions_for(spark, sum(arrived[e] for e in together))
+            rows = quarantine.judge_rows({e: sources[e] for e in together}, suite, promoted, tolerance, partitions)
             scratch.append(lake.stage(rows, JUDGED, "_".join(together)))
             judged = {e: quarantine.rows_of(lake.read_staged(spark, JUDGED, scratch[-1]), e) for e in together}
             promoted |= {e: df.where("reason IS NULL") for e, df in judged.items()}
@@ -259,7 +261,7 @@ def promote_valid_rows(
         df.agg(amount.alias("n")).select(F.lit(entity).alias("table_name"), *(F.when(F.lit(x == name), F.col("n")).alias(x) for x in numbers))
         for entity in suite.entity_names
         for name, df, amount in (
-            ("source_count", sources[entity], F.count(F.lit(1))),
+            ("source_count", spark.range(1), F.max(F.lit(arrived[entity]))),
             ("promoted_count", written[SILVER][entity], F.count(F.lit(1))),
             ("rejected_count", written[QUARANTINE][entity], F.sum("copies")),
         )

@@ -9,6 +9,7 @@ import micro
 import pytest
 
 from finlake.finance import finance_suite
+from finlake.operators import quarantine
 from finlake.plans import deliveries, jobs
 from finlake.sources import Lakehouse
 
@@ -38,6 +39,29 @@ def test_whole_lines_are_moved_once(spark):
     assert sum(lake.exchanged) == 1
 
 
+def test_rows_sorted_by_one_task_do_not_grow_with_the_delivery(spark, monkeypatch):
+    monkeypatch.setattr(quarantine, "ROWS_PER_TASK", 20)
+    tasks = spark.sparkContext.defaultParallelism
+    orders = [micro._order(n, 1, micro.dt.date(1998, 1, 1), "10.00") for n in range(40 * tasks)]
+    lines = [micro._line(n, 1, 1, 1, "10.00", "0.00", "0.00") for n in range(40 * tasks)]
+    judged = []
+
+    class JudgedLakehouse(Lakehouse):
+        """Notes how many rows of orders and lines each task judged."""
+
+        def stage(self, df, layer, name, *rest, **more):
+            staged = super().stage(df, layer, name, *rest, **more)
+            if name == "orders_lineitem":
+                files = self.read_staged(spark, layer, staged).groupBy("_metadata.file_path").count()
+                judged.extend(row["count"] for row in files.collect())
+            return staged
+
+    lake = JudgedLakehouse(tempfile.mkdtemp(prefix="finlake-judged-"), register=False)
+    assert jobs.promote_valid_rows(micro.layer(spark, {"orders": orders, "lineitem": lines}), lake, SUITE).passed
+    assert sum(judged) == 80 * tasks and len(judged) > 2 * tasks
+    assert lake.read(spark, jobs.SILVER, "lineitem").count() == 40 * tasks
+
+
 def test_each_line_keeps_its_reason(spark):
     # Made up for the test: a repeated line, two lines of one number, a part, a supplier and an order that do not exist.
     orders = [micro._order(n, 1, micro.dt.date(1998, 1, 1), "10.00") for n in (1, 2, 3, 4, 5)]
